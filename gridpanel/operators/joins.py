@@ -1,0 +1,31 @@
+"""Equi-joins of a large table with a side whose size is bounded but not fixed.
+
+The side is broadcast when a size check proves it small. Otherwise both sides are
+salted: the large side's rows spread over `buckets` sub-keys by a hash of their own
+id, and the side table is replicated once per bucket, so a hot key (one state holding
+a large share of the rows) is split over many tasks instead of landing in one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridpanel.operators.lookups import BROADCAST_ROW_LIMIT
+
+
+def bounded_side_join(big: DataFrame, side: DataFrame, on: Sequence[str], spread_by: Sequence[str],
+                      how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT,
+                      buckets: int = 64) -> DataFrame:
+    """Join `big` with `side` on `on`, broadcasting `side` when it is small enough.
+
+    `spread_by` are columns of `big` that identify its rows (used to salt).
+    """
+    n = side.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return big.join(F.broadcast(side), list(on), how)
+    salted_big = big.withColumn("__salt", F.pmod(F.xxhash64(*spread_by), F.lit(buckets)))
+    salted_side = side.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_big.join(salted_side, [*on, "__salt"], how).drop("__salt")
