@@ -82,8 +82,14 @@ def _z(value: Column, mean: Column, std: Column) -> Column:
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
-    order = [F.bround(F.col("score"), SCORE_DIGITS).desc(), F.col("date").asc()]
-    best = top_k(pairs, ["request_id"], order, k)
+    """Top k candidates per request by score, ties to the earlier date.
+
+    Undefined (NULL) scores sort last and are removed after ranking: a filter placed
+    above the window cannot be pushed down into the staged profile projections, where
+    inlining it would multiply the expression size.
+    """
+    order = [F.bround(F.col("score"), SCORE_DIGITS).desc_nulls_last(), F.col("date").asc()]
+    best = top_k(pairs, ["request_id"], order, k).filter(F.col("score").isNotNull())
     return best.select("request_id", F.col("rank").cast("int").alias("rank"), "date", "score",
                        "state")
 
@@ -112,13 +118,11 @@ def similar_periods(parsed: DataFrame, panel: DataFrame, k: int = 5,
         *[F.stddev_samp(f).alias(f"std_{f}") for f in NUMERIC_FEATURES])
     cand = _with_z(history.join(stats, "state"), "", "z_")
     cand = with_unit_profile(cand, [f"z_{f}" for f in NUMERIC_FEATURES], "c")
-    candidates = cand.select("state", "date", *[f"c{i}" for i in range(n)]) \
-                     .filter(F.col("c0").isNotNull())
+    candidates = cand.select("state", "date", *[f"c{i}" for i in range(n)])
     requests = parsed.filter(F.col("valid")).select("request_id", "state", *NUMERIC_FEATURES)
     req = _with_z(bounded_side_join(requests, stats, ["state"], ["request_id"]), "", "z_")
     req = with_unit_profile(req, [f"z_{f}" for f in NUMERIC_FEATURES], "r")
-    req = req.select("request_id", "state", *[f"r{i}" for i in range(n)]) \
-             .filter(F.col("r0").isNotNull()).repartition("request_id")
+    req = req.select("request_id", "state", *[f"r{i}" for i in range(n)]).repartition("request_id")
     pairs = bounded_side_join(req, candidates, ["state"], ["request_id"])
     scored = pairs.select("request_id", "state", "date",
                           dot([F.col(f"r{i}") for i in range(n)],
@@ -150,8 +154,7 @@ def similar_periods_by_population(parsed: DataFrame, panel: DataFrame, k: int =
     with_stats = with_unit_profile(with_stats, [f"zr_{f}" for f in NUMERIC_FEATURES], "r")
     scored = with_stats.select(
         "request_id", "state", "date",
-        dot([F.col(f"r{i}") for i in range(n)], [F.col(f"c{i}") for i in range(n)]).alias("score")) \
-        .filter(F.col("score").isNotNull())
+        dot([F.col(f"r{i}") for i in range(n)], [F.col(f"c{i}") for i in range(n)]).alias("score"))
     out = _ranked(scored, k)
     return out if with_state else out.drop("state")
 
