@@ -47,25 +47,33 @@ def _line_check(fuel_codes, first_year: int, last_year: int) -> Column:
     return F.when(skipped | ok, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
 
 
-def clean_generation_lines(records: DataFrame, first_year: int = FIRST_YEAR,
+def typed_generation_lines(records: DataFrame, first_year: int = FIRST_YEAR,
                            last_year: int = LAST_YEAR, fuel_codes=FUEL_CODES) -> DataFrame:
-    """Typed, classified generation lines of report years first_year..last_year.
+    """Validated, typed and classified raw lines of report years first_year..last_year,
+    repeats not yet removed. Works on batch and streaming input alike.
 
     Pumped-storage lines are dropped; an unknown or NULL fuel code, or month text that
     is neither `.` nor a decimal number, fails the job. `.` reads as 0 and NULL stays
-    NULL. An exact repeat (same source_file and sheet_row) counts once.
+    NULL.
     """
     selected = records.filter(
         F.col("report_year").between(first_year, last_year)
         & ~F.col("aer_fuel_code").eqNullSafe(STORAGE_CODE))
     checked = selected.filter(_line_check(fuel_codes, first_year, last_year))
-    typed = checked.select(
+    return checked.select(
         "source_file", "sheet_row", "plant_id",
         F.col("plant_state").alias("state"), "aer_fuel_code",
         categorize("aer_fuel_code", fuel_codes).alias("fuel_category"),
         "report_year",
         *[placeholder_number(m).alias(m) for m in MONTH_COLUMNS],
         F.col("net_generation_mwh").cast("double").alias("net_generation_mwh"))
+
+
+def clean_generation_lines(records: DataFrame, first_year: int = FIRST_YEAR,
+                           last_year: int = LAST_YEAR, fuel_codes=FUEL_CODES) -> DataFrame:
+    """The clean lines: `typed_generation_lines` with each exact repeat (same
+    source_file and sheet_row) counted once."""
+    typed = typed_generation_lines(records, first_year, last_year, fuel_codes)
     # Copies agree in every column, so the descriptive columns can join the key: the
     # remaining values are fixed-width and the dedupe runs as a hash aggregate with a
     # map-side combine, which also folds a heavily repeated line before the shuffle.
