@@ -69,19 +69,26 @@ def typed_generation_lines(records: DataFrame, first_year: int = FIRST_YEAR,
         F.col("net_generation_mwh").cast("double").alias("net_generation_mwh"))
 
 
+RAW_LINE_COLUMNS = ("source_file", "sheet_row", "plant_id", "plant_state", "aer_fuel_code",
+                    "report_year", *MONTH_COLUMNS, "net_generation_mwh")
+
+
 def clean_generation_lines(records: DataFrame, first_year: int = FIRST_YEAR,
                            last_year: int = LAST_YEAR, fuel_codes=FUEL_CODES) -> DataFrame:
     """The clean lines: `typed_generation_lines` with each exact repeat (same
-    source_file and sheet_row) counted once."""
-    typed = typed_generation_lines(records, first_year, last_year, fuel_codes)
-    # Copies agree in every column, so the descriptive columns can join the key: the
-    # remaining values are fixed-width and the dedupe runs as a hash aggregate with a
-    # map-side combine, which also folds a heavily repeated line before the shuffle.
-    keys = ["source_file", "sheet_row", "plant_id", "state", "aer_fuel_code",
-            "fuel_category", "report_year"]
-    values = [*MONTH_COLUMNS, "net_generation_mwh"]
-    return (typed.groupBy(*keys).agg(*[F.first(v).alias(v) for v in values])
-            .select(*CLEAN_LINE_COLUMNS))
+    source_file and sheet_row) counted once.
+
+    Copies agree in every column, so the repeats are folded with a distinct over the
+    raw columns the jobs read: a hash aggregate that combines copies on the map side
+    (a heavily repeated line leaves each task once) before the one shuffle. The
+    per-line validation and parsing then run after that shuffle, spread over all
+    reduce tasks whatever the layout of the input files.
+    """
+    selected = records.filter(
+        F.col("report_year").between(first_year, last_year)
+        & ~F.col("aer_fuel_code").eqNullSafe(STORAGE_CODE))
+    distinct = selected.select(*RAW_LINE_COLUMNS).distinct()
+    return typed_generation_lines(distinct, first_year, last_year, fuel_codes)
 
 
 def category_totals(lines: DataFrame) -> DataFrame:
