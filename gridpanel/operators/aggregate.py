@@ -77,30 +77,27 @@ def abs_correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """|Pearson correlation| of every ordered column pair over rows where both exist.
 
     NULL where fewer than two such rows exist or either column is constant on them.
-    One aggregation pass computes the upper triangle; the result is mirrored.
+    Each row is expanded into one (pair, x, y) row per unordered pair, so one grouped
+    aggregate with four functions covers every pair; the result is mirrored.
     """
-    aggs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            x = F.when(F.col(b).isNotNull(), F.col(a).cast("double"))
-            y = F.when(F.col(a).isNotNull(), F.col(b).cast("double"))
-            tag = f"{i}_{columns.index(b)}"
-            aggs += [F.covar_pop(x, y).alias(f"c_{tag}"), F.var_pop(x).alias(f"va_{tag}"),
-                     F.var_pop(y).alias(f"vb_{tag}"), F.count(x).alias(f"n_{tag}")]
-            pairs.append((a, b, tag))
-    stats = df.agg(*aggs)
-    entries = []
-    for a, b, tag in pairs:
-        denom = F.sqrt(F.col(f"va_{tag}") * F.col(f"vb_{tag}"))
-        value = F.when((F.col(f"n_{tag}") >= 2) & (denom > 0),
-                       F.least(F.abs(F.col(f"c_{tag}") / denom), F.lit(1.0)))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                value.alias("abs_corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                    value.alias("abs_corr")))
-    return stats.select(F.inline(F.array(*entries)))
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs])))
+    both = long.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = both.groupBy("col_a", "col_b").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("c"),
+        F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
+    denom = F.sqrt(F.col("vx") * F.col("vy"))
+    value = F.when((F.col("n") >= 2) & (denom > 0), F.least(F.abs(F.col("c") / denom), F.lit(1.0)))
+    upper = stats.select("col_a", "col_b", value.alias("abs_corr"))
+    spark = df.sparkSession
+    grid = spark.createDataFrame([(a, b) for a, b in pairs], "col_a string, col_b string")
+    full = grid.join(upper, ["col_a", "col_b"], "left")
+    mirrored = full.filter(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "abs_corr")
+    return full.unionByName(mirrored)
 
 
 def shared_histogram(df: DataFrame, group: str, value: str, bins: int,
