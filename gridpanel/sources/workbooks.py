@@ -101,6 +101,7 @@ def workbook_cells(content: bytes, sheet: str) -> Iterator[tuple[int, int, str]]
 
 
 def _decode(batches: Iterator[pd.DataFrame], sheet: str) -> Iterator[pd.DataFrame]:
+    """Cells of each file as (path, sheet_row, position, value)."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             rows, cols, values = [], [], []
@@ -115,6 +116,30 @@ def _decode(batches: Iterator[pd.DataFrame], sheet: str) -> Iterator[pd.DataFram
                 yield pd.DataFrame({"path": path, "sheet_row": rows, "position": cols, "value": values})
 
 
+def _decode_with_header(batches: Iterator[pd.DataFrame], sheet: str) -> Iterator[pd.DataFrame]:
+    """Data cells of each file below its header row, labelled with the header text.
+
+    Cells arrive in sheet order, so the header row is seen before any data row;
+    rows above it (the preamble) are skipped.
+    """
+    for batch in batches:
+        for path, content, header_row in zip(batch["path"], batch["content"], batch["header_row"]):
+            header: dict[int, str] = {}
+            rows, heads, values = [], [], []
+            for r, c, v in workbook_cells(bytes(content), sheet):
+                if r == header_row:
+                    header[c] = v
+                elif r > header_row and c in header:
+                    rows.append(r)
+                    heads.append(header[c])
+                    values.append(v)
+                    if len(rows) >= _BATCH_CELLS:
+                        yield pd.DataFrame({"path": path, "sheet_row": rows, "header": heads, "value": values})
+                        rows, heads, values = [], [], []
+            if rows:
+                yield pd.DataFrame({"path": path, "sheet_row": rows, "header": heads, "value": values})
+
+
 def read_cells(spark: SparkSession, path_glob: str, sheet: str = GENERATION_SHEET) -> DataFrame:
     """Every non-empty cell of sheet `sheet` of the `.xlsx` files matching the glob."""
     # The decoder uses only the standard library and pandas; shipping it with the task
@@ -124,6 +149,30 @@ def read_cells(spark: SparkSession, path_glob: str, sheet: str = GENERATION_SHEE
     return files.mapInPandas(lambda it: _decode(it, sheet), CELL_SCHEMA)
 
 
+def _with_year(df: DataFrame) -> DataFrame:
+    named = df.withColumn("source_file", F.regexp_extract("path", r"([^/]+)$", 1))
+    return named.withColumn(
+        "report_year", F.regexp_extract("source_file", r"((?:19|20)[0-9]{2})", 1).cast("int"))
+
+
+def read_labelled_cells(spark: SparkSession, path_glob: str, layouts: DataFrame,
+                        sheet: str = GENERATION_SHEET) -> DataFrame:
+    """Data cells of each workbook with their header text (path, sheet_row, header,
+    value). The header row of each file is its report year's row in `layouts`; a
+    file whose year has no layout fails the job."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    files = _with_year(spark.read.format("binaryFile").load(path_glob).select("path", "content"))
+    header_rows = bounded_broadcast(layouts.select("report_year", "header_row").distinct())
+    located = files.join(header_rows, "report_year", "left")
+    checked = located.withColumn("header_row", F.coalesce(
+        F.when(F.col("header_row").isNull(),
+               F.raise_error(F.concat(F.lit("no sheet layout for "), F.col("source_file")))).cast("int"),
+        F.col("header_row")))
+    return checked.select("path", "content", "header_row").mapInPandas(
+        lambda it: _decode_with_header(it, sheet),
+        "path string, sheet_row int, header string, value string")
+
+
 def _canonical(name):
     """Output column of a kept, normalised header name."""
     label = F.substring_index(name, "_", -1)
@@ -139,36 +188,31 @@ def _canonical(name):
             .when(name == "plant id", F.lit("plant_id")))
 
 
-def generation_lines(cells: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Raw generation lines from workbook cells and the sheet layouts of each year.
+def generation_lines(cells: DataFrame) -> DataFrame:
+    """Raw generation lines from labelled workbook cells (see `read_labelled_cells`).
 
-    The report year is the four-digit year in the file name; rows above the year's
-    header row are preamble. Columns: source_file, report_year, sheet_row, plant_id,
-    plant_state, aer_fuel_code, the twelve month texts and net_generation_mwh.
+    Headers are normalised and the kept ones mapped to line columns; the cells of one
+    sheet row are gathered into a small map (a hash aggregate) and read out per
+    column. Columns: source_file, report_year, sheet_row, plant_id, plant_state,
+    aer_fuel_code, the twelve month texts and net_generation_mwh.
     """
-    cells = cells.withColumn("source_file", F.regexp_extract("path", r"([^/]+)$", 1)) \
-                 .withColumn("report_year", F.regexp_extract("source_file", r"((?:19|20)[0-9]{2})", 1).cast("int"))
-    header_rows = bounded_broadcast(layouts.select("report_year", "header_row").distinct())
-    located = cells.join(header_rows, "report_year", "left")
-    missing = F.when(F.col("header_row").isNull(),
-                     F.raise_error(F.concat(F.lit("no sheet layout for "), F.col("source_file"))))
-    located = located.withColumn("header_row", F.coalesce(missing.cast("int"), F.col("header_row")))
-    headers = located.filter(F.col("sheet_row") == F.col("header_row")).select(
-        "path", "position", normalize_header("value").alias("column_name"))
-    headers = headers.filter(is_kept_header("column_name") | (F.col("column_name") == "plant id")) \
-                     .select("path", "position", _canonical(F.col("column_name")).alias("field"))
-    data = located.filter(F.col("sheet_row") > F.col("header_row"))
-    labelled = data.join(headers, ["path", "position"], "inner")
-    fields = ["plant_id", "plant_state", "aer_fuel_code", *MONTH_COLUMNS, "net_generation_mwh"]
-    wide = labelled.groupBy("source_file", "report_year", "sheet_row").agg(*[
-        F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in fields])
-    return wide.select(
+    named = _with_year(cells).withColumn("column_name", normalize_header("header"))
+    kept = named.filter(is_kept_header("column_name") | (F.col("column_name") == "plant id")) \
+                .withColumn("field", _canonical(F.col("column_name"))) \
+                .filter(F.col("field").isNotNull())
+    rows = kept.groupBy("source_file", "report_year", "sheet_row").agg(
+        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("cells"))
+    def get(field: str):
+        return F.try_element_at(F.col("cells"), F.lit(field))
+
+    return rows.select(
         "source_file", "report_year", "sheet_row",
-        F.col("plant_id").cast("long").alias("plant_id"), "plant_state", "aer_fuel_code",
-        *MONTH_COLUMNS, F.col("net_generation_mwh").cast("double").alias("net_generation_mwh"))
+        get("plant_id").cast("long").alias("plant_id"), get("plant_state").alias("plant_state"),
+        get("aer_fuel_code").alias("aer_fuel_code"), *[get(m).alias(m) for m in MONTH_COLUMNS],
+        get("net_generation_mwh").cast("double").alias("net_generation_mwh"))
 
 
 def ingest_workbooks(spark: SparkSession, path_glob: str, layouts: DataFrame,
                      sheet: str = GENERATION_SHEET) -> DataFrame:
     """Raw generation lines of every `.xlsx` workbook matching `path_glob`."""
-    return generation_lines(read_cells(spark, path_glob, sheet), layouts)
+    return generation_lines(read_labelled_cells(spark, path_glob, layouts, sheet))
