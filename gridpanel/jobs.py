@@ -18,7 +18,7 @@ from gridpanel.plans import audit, cleaning, panels, prices, reports, scenarios,
 from gridpanel.plans import model as price_model
 from gridpanel.sources.model_store import load_model
 from gridpanel.sources.panel_files import load_serving_panels
-from gridpanel.sources.sinks import materialize, require_checkpoint_dir
+from gridpanel.sources.sinks import require_checkpoint_dir, reuse
 from gridpanel.sources.tables import Tables
 
 
@@ -48,8 +48,8 @@ def _training_paths(spark, root) -> workflows.TrainingPaths:
 
 def _fitted(spark, root, seed: str = price_model.DEFAULT_SEED):
     # The training table is read three times (states, moments, predictions); it has one
-    # row per state and month, so it is computed once into the checkpoint folder.
-    table = materialize(_price_panel(spark, root))
+    # row per state and month, so it is computed once and kept.
+    table = reuse(_price_panel(spark, root))
     states = price_model.panel_states(table)
     return table, price_model.fit_price_model(table.filter(~price_model.split_flag(seed)), states)
 

@@ -34,6 +34,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep df for several reads in one job: a reliable checkpoint when the session
+    has a checkpoint folder, otherwise a persisted copy (recomputed from its lineage if
+    an executor is lost)."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def write_table(df: DataFrame, root: str, name: str,
                 partition_by: Sequence[str] | None = None, only_partitions: bool = False) -> None:
     """Overwrite table `name` under `root` (Parquet).
