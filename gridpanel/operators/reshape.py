@@ -43,3 +43,12 @@ def append_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def swap_axes(df: DataFrame, row_key: str, column_key: str, value: str,
+              column_levels: Sequence, prefix: str = "") -> DataFrame:
+    """Turn (column_key, row_key, value) rows into one row per row_key with one
+    column per column level (e.g. a state's rank in each decade); NULL where absent.
+    The levels are declared, so the output columns do not depend on the data."""
+    return pivot_unique(df, [row_key], column_key, value, list(column_levels),
+                        [f"{prefix}{level}" for level in column_levels])

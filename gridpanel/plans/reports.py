@@ -17,7 +17,7 @@ from gridpanel.functions.dates import year_bucket
 from gridpanel.functions.numeric import ratio, row_total, sum_or_zero
 from gridpanel.operators.aggregate import (abs_correlation_matrix, describe_columns,
                                            sum_by, typical_values)
-from gridpanel.operators.reshape import melt
+from gridpanel.operators.reshape import melt, swap_axes
 from gridpanel.operators.windows import dense_rank_within, rank_extremes
 from gridpanel.plans.panels import zero_filled
 
@@ -155,6 +155,11 @@ def price_rank_extremes(ranks: DataFrame, sector: str = "all_sectors",
     return rank_extremes(chosen, "state", "rank", low, high).select("state", "decade", "rank")
 
 
+def price_rank_table(extremes: DataFrame, decades: Sequence[int] = (2000, 2010, 2020)) -> DataFrame:
+    """The rank extremes as one row per state with a `rank_<decade>` column per decade."""
+    return swap_axes(extremes, "state", "decade", "rank", list(decades), prefix="rank_")
+
+
 def describe_price_panel(joined: DataFrame) -> DataFrame:
     """Summary statistics of each measure of the joined table before zero fill."""
     return describe_columns(joined, PANEL_MEASURES)

@@ -137,3 +137,17 @@ def test_salted_join_equals_broadcast_join(spark):
         sorted(map(tuple, salted.select("id", "state", "v").collect()))
     left = bounded_side_join(big, side.filter("state = 'TX'"), ["state"], ["id"], how="left", max_rows=0)
     assert left.count() == 200 * 2 + 100
+
+
+def test_swap_axes_sort_and_preview(spark):
+    from gridpanel.operators.ordering import preview, sort_rows
+    from gridpanel.operators.reshape import swap_axes
+    ranks = spark.createDataFrame([("AK", 2000, 1), ("AK", 2010, 3), ("HI", 2000, 51)],
+                                  "state string, decade int, rank int")
+    wide = {r.state: r for r in swap_axes(ranks, "state", "decade", "rank", [2000, 2010, 2020], "rank_").collect()}
+    assert (wide["AK"].rank_2000, wide["AK"].rank_2010, wide["AK"].rank_2020) == (1, 3, None)
+    assert wide["HI"].rank_2010 is None
+    df = spark.createDataFrame([(1, None), (2, 5.0), (3, 9.0)], "i int, v double")
+    assert [r.i for r in sort_rows(df, ["v"], [True]).collect()] == [3, 2, 1]
+    assert [r.i for r in sort_rows(df, ["v"]).collect()] == [2, 3, 1]
+    assert [r.i for r in preview(df, ["i"], 2).collect()] == [1, 2]
