@@ -88,3 +88,17 @@ def assert_frames_match(ours: pd.DataFrame, ref: pd.DataFrame):
 def test_job_matches_reference_sql(spark, medium, duck, name):
     job, sql = CASES[name]
     assert_frames_match(job(spark, medium).toPandas(), duck.execute(sql).df())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parse_scenarios_matches_reference_sql(spark, data_dir, folder):
+    from gridpanel.plans.scenarios_sql import PARSE_SCENARIOS_SQL
+    root = os.path.join(data_dir, folder)
+    con = duckdb.connect()
+    for t in ("scenario_requests", "state_codes"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t)}.parquet')")
+    ref = con.execute(PARSE_SCENARIOS_SQL).df()
+    ours = jobs.parse_scenarios(spark, root).toPandas()
+    ours["error"] = ours["error"].notna()
+    ref["error"] = ref["error"].notna()
+    assert_frames_match(ours, ref)
