@@ -156,12 +156,18 @@ def _with_year(df: DataFrame) -> DataFrame:
 
 
 def read_labelled_cells(spark: SparkSession, path_glob: str, layouts: DataFrame,
-                        sheet: str = GENERATION_SHEET) -> DataFrame:
+                        sheet: str = GENERATION_SHEET, first_year: int | None = None,
+                        last_year: int | None = None) -> DataFrame:
     """Data cells of each workbook with their header text (path, sheet_row, header,
     value). The header row of each file is its report year's row in `layouts`; a
-    file whose year has no layout fails the job."""
+    file whose year has no layout fails the job. first_year and last_year (inclusive)
+    select files by the year in their name before any file is decoded."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = _with_year(spark.read.format("binaryFile").load(path_glob).select("path", "content"))
+    if first_year is not None:
+        files = files.filter(F.col("report_year") >= first_year)
+    if last_year is not None:
+        files = files.filter(F.col("report_year") <= last_year)
     header_rows = bounded_broadcast(layouts.select("report_year", "header_row").distinct())
     located = files.join(header_rows, "report_year", "left")
     checked = located.withColumn("header_row", F.coalesce(
@@ -213,6 +219,9 @@ def generation_lines(cells: DataFrame) -> DataFrame:
 
 
 def ingest_workbooks(spark: SparkSession, path_glob: str, layouts: DataFrame,
-                     sheet: str = GENERATION_SHEET) -> DataFrame:
-    """Raw generation lines of every `.xlsx` workbook matching `path_glob`."""
-    return generation_lines(read_labelled_cells(spark, path_glob, layouts, sheet))
+                     sheet: str = GENERATION_SHEET, first_year: int | None = None,
+                     last_year: int | None = None) -> DataFrame:
+    """Raw generation lines of the `.xlsx` workbooks matching `path_glob`, optionally
+    only those of report years first_year..last_year."""
+    return generation_lines(read_labelled_cells(spark, path_glob, layouts, sheet,
+                                                first_year, last_year))

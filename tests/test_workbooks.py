@@ -60,3 +60,5 @@ def test_ingest_reads_header_row_and_mixed_cells(spark, tmp_path):
     assert (a.netgen_jan, a.netgen_feb, a.netgen_mar, a.net_generation_mwh) == (" 12.5", ".", None, 12.5)
     b = lines[8]
     assert b.plant_state is None and b.aer_fuel_code == "WND" and b.netgen_jan == "3"
+    assert ingest_workbooks(spark, str(folder / "*.xlsx"), layouts, first_year=2016).count() == 0
+    assert ingest_workbooks(spark, str(folder / "*.xlsx"), layouts, 2001, 2015).count() == 2
