@@ -61,4 +61,4 @@ def test_ingest_reads_header_row_and_mixed_cells(spark, tmp_path):
     b = lines[8]
     assert b.plant_state is None and b.aer_fuel_code == "WND" and b.netgen_jan == "3"
     assert ingest_workbooks(spark, str(folder / "*.xlsx"), layouts, first_year=2016).count() == 0
-    assert ingest_workbooks(spark, str(folder / "*.xlsx"), layouts, 2001, 2015).count() == 2
+    assert ingest_workbooks(spark, str(folder / "*.xlsx"), layouts, first_year=2001, last_year=2015).count() == 2
