@@ -22,9 +22,6 @@ from gridpanel.operators.lookups import categorize
 CLEAN_LINE_COLUMNS = ("source_file", "sheet_row", "plant_id", "state", "aer_fuel_code",
                       "fuel_category", "report_year", *MONTH_COLUMNS, "net_generation_mwh")
 
-WIDE_FUEL_SCHEMA = ", ".join(f"{f} double" for f in FUELS)
-
-
 def _line_check(fuel_codes, first_year: int, last_year: int) -> Column:
     """True for a line that can be cleaned; raises for one that cannot.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.constants import CENSUS_YEARS, FUELS, SECTORS
-from gridpanel.functions.dates import fractional_year, month_start
+from gridpanel.functions.dates import fractional_year
 from gridpanel.operators.guards import value_or_fail
 from gridpanel.operators.lookups import bounded_broadcast, interpolate_knots
 from gridpanel.plans import cleaning, prices
@@ -98,6 +98,3 @@ class PanelInputs:
     def price_panel(self) -> DataFrame:
         return price_panel_from(self.generation_panel(), self.real_prices())
 
-
-def month_key(year: int, month: int) -> Column:
-    return month_start(F.lit(year), F.lit(month))

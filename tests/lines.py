@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from gridpanel.constants import MONTH_COLUMNS
 from gridpanel.schemas import GENERATION_RECORDS_SCHEMA
 
 
@@ -19,4 +18,4 @@ def records(spark, rows):
     return spark.createDataFrame(rows, GENERATION_RECORDS_SCHEMA)
 
 
-__all__ = ["line", "records", "MONTH_COLUMNS"]
+__all__ = ["line", "records"]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gridpanel.operators.aggregate import (abs_correlation_matrix, describe_columns,
                                            shared_histogram, sum_by, typical_values)
-from gridpanel.operators.lookups import (bounded_broadcast, interpolate_knots, keep_known,
-                                         recode, unknown_keys, deflate)
+from gridpanel.operators.lookups import (bounded_broadcast, deflate, keep_known, recode,
+                                         unknown_keys)
 from gridpanel.operators.reshape import append_by_name, melt, pivot_unique
 from gridpanel.operators.windows import (dense_rank_within, rank_extremes, scale_to_max,
                                          share_of_total, standardize, top_k)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridpanel.plans import cleaning, panels, workflows
 from gridpanel.sources.panel_files import load_serving_panels, read_generation_panel
