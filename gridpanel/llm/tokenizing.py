@@ -8,6 +8,7 @@ Cutting, finding the distinct pieces and joining their ids are Arrow operations.
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -39,7 +40,7 @@ class PieceEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encode = getattr(self.tokenizer, "encode_batch_fast", self.tokenizer.encode_batch)
-        return [np.array(e.ids, "<u4").tobytes()
+        return [array("I", e.ids).tobytes()
                 for i in range(0, len(texts), 5000)
                 for e in encode(texts[i:i + 5000], add_special_tokens=False)]
 
