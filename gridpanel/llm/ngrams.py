@@ -32,7 +32,7 @@ from gridpanel.llm.words import NON_BLANK, WordBatch, chunks, find, mix
 
 END = np.uint64(0x5851F42D4C957F2D)
 HOT_SHARE = 1000
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 2_000_000
 
 
 class EliasFano:
@@ -158,7 +158,7 @@ def _count(docs: DataFrame) -> Corpus:
         keys, sums = np.zeros(0, np.uint64), np.zeros((2, 0), np.int64)
         for batch in text_slices(batches):
             learn = batch["learn"].to_numpy(zero_copy_only=False)
-            for first, run in chunks(batch["text"].to_pylist(), 8 << 20):
+            for first, run in chunks(batch["text"].to_pylist(), 4_000_000):
                 h, _, doc = _tokens(run)
                 new, code = np.unique(h, return_inverse=True)
                 seen = [np.bincount(code, minlength=len(new)),
@@ -194,7 +194,7 @@ def _spread(docs: DataFrame, corpus: Corpus, shards: int) -> DataFrame:
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             ids, learn = batch["doc_id"], batch["learn"].to_numpy(zero_copy_only=False)
-            for first, run in chunks(batch["text"].to_pylist(), 8 << 20):
+            for first, run in chunks(batch["text"].to_pylist(), 4_000_000):
                 word, context, doc = _tokens(run)
                 hot = find(corpus.hot, word) < len(corpus.hot)
                 shard = (mix(np.where(hot, word ^ mix(context), word)) % np.uint64(shards)).astype(np.int64)

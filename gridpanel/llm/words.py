@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 2_000_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -90,8 +90,10 @@ class WordBatch:
         ends = self.ends if prefix is None else np.minimum(self.ends, self.starts + prefix)
         n = 1 << max(20, int(len(self.data)).bit_length())
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, n)[: len(self.data)],
-                  out=sums[1:])
+        sums[1:] = self.data
+        sums[1:] += np.uint64(1)
+        sums[1:] *= _powers(_BASE, n)[:len(self.data)]
+        np.cumsum(sums[1:], out=sums[1:])
         return mix((sums[ends] - sums[self.starts]) * _powers(_INVERSE, n)[self.starts])
 
     def shingles(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
