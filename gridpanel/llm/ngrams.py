@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -192,6 +193,7 @@ def _spread(docs: DataFrame, corpus: Corpus, shards: int) -> DataFrame:
     """Token occurrences by shard, as one packed row per shard and run of texts."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in text_slices(batches):
             ids, learn = batch["doc_id"], batch["learn"].to_numpy(zero_copy_only=False)
             for first, run in chunks(batch["text"].to_pylist(), 4_000_000):
@@ -200,24 +202,25 @@ def _spread(docs: DataFrame, corpus: Corpus, shards: int) -> DataFrame:
                 shard = (mix(np.where(hot, word ^ mix(context), word)) % np.uint64(shards)).astype(np.int64)
                 order = np.lexsort((word, shard))
                 word, context, doc, shard = word[order], context[order], doc[order], shard[order]
-                rows = []
+                rows, number = [], number + 1
                 starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
                 for a, b in zip(starts, np.append(starts[1:], len(shard))):
                     start = np.flatnonzero(np.append(True, word[a + 1:b] != word[a:b - 1]))
                     own, code = np.unique(doc[a:b], return_inverse=True)
-                    rows.append((int(shard[a]), ids.take(pa.array(first + own)).to_pylist(), learn[first + own].tolist(),
+                    rows.append((int(shard[a]), number, ids.take(pa.array(first + own)).to_pylist(), learn[first + own].tolist(),
                                  word[a:b][start].tobytes(), _planes(np.diff(np.append(start, b - a))),
                                  context[a:b].astype("<u4").tobytes(), _planes(code)))
-                kinds = [pa.int32(), pa.list_(pa.int64()), pa.list_(pa.bool_()), *[pa.binary()] * 4]
+                kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), *[pa.binary()] * 4]
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                      names=["shard", "docs", "learn", "words", "repeats", "contexts", "owners"])
+                                      names=["shard", "run", "docs", "learn", "words", "repeats", "contexts", "owners"])
 
-    return docs.mapInArrow(spread, "shard int, docs array<bigint>, learn array<boolean>, words binary, "
+    return docs.mapInArrow(spread, "shard int, run long, docs array<bigint>, learn array<boolean>, words binary, "
                                    "repeats binary, contexts binary, owners binary")
 
 
 def _score_shard(table: pa.Table, corpus: Corpus, prior: float) -> pa.RecordBatch:
-    """Sums per document over the tokens of one shard."""
+    """Sums per document over the tokens of one shard, packed in one row per run of texts,
+    so that their number does not grow with documents times shards."""
     rows = table.to_pydict()
     word = np.concatenate([np.repeat(np.frombuffer(w, np.uint64), _unplanes(n))
                            for w, n in zip(rows["words"], rows["repeats"])])
@@ -249,11 +252,33 @@ def _score_shard(table: pa.Table, corpus: Corpus, prior: float) -> pa.RecordBatc
     above = np.where(np.isnan(found), np.log10(prior * share[owner]), found)
     score = above[of_pair] - np.log10(counts + prior)[of_word]
 
-    ids = pa.array([i for d in rows["docs"] for i in d], pa.int64())
-    total = lambda w: pa.array(np.bincount(doc, weights=w, minlength=len(ids)))
-    return pa.record_batch([ids, total(None).cast(pa.int64()), total(counts[of_word] > 0).cast(pa.int64()),
-                            total(np.log10(counts + 0.5)[of_word]), total(score)],
-                           names=["doc_id", "n_tokens", "n_known", "base", "score"])
+    sums = [np.bincount(doc, weights=w, minlength=sum(sizes)) for w in
+            (None, counts[of_word] > 0, np.log10(counts + 0.5)[of_word], score)]
+    ends = np.cumsum(sizes)
+    packed = [b"".join(x[e - n:e].astype(kind).tobytes() for x, kind in zip(sums, _SUMS))
+              for n, e in zip(sizes, ends)]
+    return pa.record_batch([table["run"].combine_chunks(), pa.array(rows["docs"], pa.list_(pa.int64())),
+                            pa.array(packed, pa.binary())], names=["run", "docs", "sums"])
+
+
+_SUMS = ("<u4", "<u4", "<f8", "<f8")
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the packed sums of each run of texts over all shards."""
+    for table in whole_groups(batches, "run"):
+        docs, sums = table["docs"].to_pylist(), [[] for _ in _SUMS]
+        for ids, data in zip(docs, table["sums"].to_pylist()):
+            at = 0
+            for out, kind in zip(sums, _SUMS):
+                out.append(np.frombuffer(data, kind, len(ids), at))
+                at += len(ids) * np.dtype(kind).itemsize
+        # NULL ids are added up apart from all others.
+        ids = pa.array([i for d in docs for i in d], pa.int64()).dictionary_encode("encode")
+        code = ids.indices.to_numpy()
+        added = [np.bincount(code, weights=np.concatenate(x), minlength=len(ids.dictionary)) for x in sums]
+        yield pa.record_batch([ids.dictionary, *(pa.array(x.astype(np.int64)) for x in added[:2]),
+                               *map(pa.array, added[2:])], names=["doc_id", "n_tokens", "n_known", "base", "score"])
 
 
 def language_model_scores(docs: DataFrame, learn: Column, prior: float = 100.0) -> DataFrame:
@@ -276,8 +301,10 @@ def language_model_scores(docs: DataFrame, learn: Column, prior: float = 100.0)
             for a, b in zip(starts, np.append(starts[1:], len(table))):
                 yield _score_shard(table.slice(a, b - a), corpus, prior)
 
-    parts = (_spread(rows, corpus, shards).repartition(shards, "shard").sortWithinPartitions("shard")
-             .mapInArrow(score, "doc_id long, n_tokens long, n_known long, base double, score double"))
+    parts = (_spread(rows, corpus, shards).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard")
+             .mapInArrow(score, "run long, docs array<bigint>, sums binary")
+             .repartition("run").sortWithinPartitions("run")
+             .mapInArrow(_add_up, "doc_id long, n_tokens long, n_known long, base double, score double"))
     unit = float(np.log10(corpus.tokens + 0.5 * (corpus.distinct + 1)))
     return parts.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
