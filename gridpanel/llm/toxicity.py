@@ -88,15 +88,22 @@ class ClassifierChain:
     def fit(cls, texts: Sequence[str], labels: np.ndarray, categories: Sequence[str]) -> ClassifierChain:
         """labels: (texts, categories) of 0 and 1. Without texts all scores are one half."""
         found, first = [np.zeros(0, np.uint64)], 0
-        owners = [np.zeros(0, np.int64)]
+        owners = [np.zeros(0, np.int32)]
         for first, run in chunks(texts):
             hashes, doc = _features(run)
             order = np.lexsort((hashes, doc))
             hashes, doc = hashes[order], doc[order]
             new = np.append(True, (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1]))[:len(doc)]
             found.append(hashes[new])
-            owners.append(doc[new] + first)
+            owners.append((doc[new] + first).astype(np.int32))
         hashes, doc = np.concatenate(found), np.concatenate(owners)
+        del found, owners
+        # Features of fewer than five texts are never used; most are that rare.
+        ordered = np.sort(hashes)
+        common = np.unique(ordered[4:][ordered[4:] == ordered[:-4]])
+        del ordered
+        used = np.flatnonzero(find(common, hashes) < len(common))
+        hashes, doc = hashes[used], doc[used]
         odds, links = np.zeros((len(texts), 0)), []
         fold = np.arange(len(texts)) % FOLDS
         for y in np.asarray(labels, float).reshape(len(texts), len(categories)).T:
