@@ -60,7 +60,7 @@ def dart_signatures(keys: np.ndarray, weights: np.ndarray, doc: np.ndarray, n: i
     for i, table in enumerate(_COUNTS):
         if not len(strip):
             break
-        seed = mix(strip ^ np.uint64(i + 1) * _GOLD)
+        seed = mix(strip ^ np.uint64((i + 1) * int(_GOLD) % (1 << 64)))
         darts = np.searchsorted(table, _unit(seed), side="right")
         at = np.repeat(np.arange(len(strip)), darts)
         number = np.arange(len(at)) - np.repeat(np.cumsum(darts) - darts, darts)
