@@ -1,9 +1,8 @@
 """Ready-to-run jobs over a folder of input tables.
 
 Every function takes a SparkSession and the folder holding the input tables
-(`<root>/<table>.parquet`) and returns a DataFrame. Jobs that write output put it in
-a folder under the session's checkpoint directory (`spark.checkpoint.dir`, which a
-cluster points at shared storage), one folder per input root.
+(`<root>/<table>.parquet`) and returns a DataFrame. Jobs that write output put it under
+`output_root`, one folder per input root, where later applications find it.
 """
 
 from __future__ import annotations
@@ -18,14 +17,18 @@ from gridpanel.plans import audit, cleaning, panels, prices, reports, scenarios,
 from gridpanel.plans import model as price_model
 from gridpanel.sources.model_store import load_model
 from gridpanel.sources.panel_files import load_serving_panels
-from gridpanel.sources.sinks import require_checkpoint_dir, reuse
+from gridpanel.sources.sinks import reuse, write_tables
 from gridpanel.sources.tables import Tables
 
 
 def output_root(spark: SparkSession, root: str) -> str:
-    """Output folder of the jobs reading `root`, under the session's checkpoint dir."""
+    """Output folder of the jobs reading `root`, the same for every application.
+
+    It lies under `spark.gridpanel.outputDir`, or under the warehouse folder if that is
+    not set."""
+    base = spark.conf.get("spark.gridpanel.outputDir", None) or spark.conf.get("spark.sql.warehouse.dir")
     key = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
-    return os.path.join(require_checkpoint_dir(spark), "gridpanel-output", key)
+    return os.path.join(base, "gridpanel-output", key)
 
 
 def _inputs(spark: SparkSession, root: str) -> panels.PanelInputs:
@@ -42,8 +45,8 @@ def _price_panel(spark, root):
     return _inputs(spark, root).price_panel()
 
 
-def _training_paths(spark, root) -> workflows.TrainingPaths:
-    return workflows.TrainingPaths(os.path.join(output_root(spark, root), "training"))
+def _training_root(spark, root) -> str:
+    return os.path.join(output_root(spark, root), "training")
 
 
 def _fitted(spark, root, seed: str = price_model.DEFAULT_SEED):
@@ -54,17 +57,25 @@ def _fitted(spark, root, seed: str = price_model.DEFAULT_SEED):
     return table, price_model.fit_price_model(table.filter(~price_model.split_flag(seed)), states)
 
 
-def _saved_model_and_panels(spark, root):
-    """The saved model and serving panels, training first if nothing is saved yet."""
-    paths = _training_paths(spark, root)
-    try:
-        fitted = load_model(spark, paths.model)
-        served = load_serving_panels(spark, paths.generation_panel, paths.price_panel)
-    except Exception:
-        workflows.run_training(_inputs(spark, root), paths).collect()
-        fitted = load_model(spark, paths.model)
-        served = load_serving_panels(spark, paths.generation_panel, paths.price_panel)
-    return paths, fitted, served
+def _saved_training(spark, root) -> workflows.TrainingPaths:
+    """The newest training run, training first only if there has never been one."""
+    saved = workflows.saved_training(spark, _training_root(spark, root))
+    if saved is None:
+        workflows.run_training(_inputs(spark, root), _training_root(spark, root))
+        saved = workflows.saved_training(spark, _training_root(spark, root))
+    return saved
+
+
+def saved_model(spark, root) -> price_model.PriceModel:
+    """The price model of the newest training run."""
+    return load_model(spark, _saved_training(spark, root).model)
+
+
+def search_tables(spark, root) -> tuple[DataFrame, DataFrame]:
+    """(history, price panel) that similar months are searched in, from the current tables."""
+    panel = reuse(_panel(spark, root))
+    return (scenarios.search_history(panel),
+            panels.price_panel_from(panel, _inputs(spark, root).real_prices()))
 
 
 # Cleaning.
@@ -185,7 +196,10 @@ def price_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def load_serving_panels_job(spark: SparkSession, root: str) -> DataFrame:
     """Read the written panel files with declared schemas; zero-filled history."""
-    _, _, served = _saved_model_and_panels(spark, root)
+    saved = _saved_training(spark, root)
+    served = load_serving_panels(spark, saved.generation_panel, saved.price_panel)
+    # Reads every value, so that a price file that does not fit fails here.
+    served["price_panel"].write.format("noop").mode("overwrite").save()
     return served["history"]
 
 
@@ -237,8 +251,11 @@ def fuel_mix_change(spark, root):
 
 
 def dashboard_series(spark, root):
-    """Per-fuel series of every state-month (the seasonal profile is seasonality_of_peak)."""
-    return reports.dashboard(_panel(spark, root))["series"]
+    """Per-fuel series of every state-month; the seasonal profile is written beside it."""
+    tables = reports.dashboard(reuse(_panel(spark, root)))
+    write_tables({"seasonality_of_peak": tables["seasonality_of_peak"]},
+                 os.path.join(output_root(spark, root), "dashboard"))
+    return tables["series"]
 
 
 def national_fuel_share_annual(spark, root):
@@ -268,6 +285,12 @@ def price_rank_extremes_residential(spark, root):
     return reports.price_rank_extremes(ranks, "residential")
 
 
+def price_rank_table(spark, root):
+    """Rank of each state and sector in each decade side by side, and its change."""
+    ranks = reports.price_decade_ranks(reports.price_decade_means(_price_panel(spark, root)))
+    return reports.price_rank_table(ranks)
+
+
 def describe_price_panel(spark, root):
     """Summary statistics of the joined table before zero fill."""
     return reports.describe_price_panel(_inputs(spark, root).joined())
@@ -297,7 +320,7 @@ def feature_matrix(spark, root):
 
 def train_price_model(spark, root):
     """Fit and save the price model and panels; hold-out accuracy per target."""
-    return workflows.run_training(_inputs(spark, root), _training_paths(spark, root))
+    return workflows.run_training(_inputs(spark, root), _training_root(spark, root))
 
 
 def model_coefficients(spark, root):
@@ -341,10 +364,16 @@ def parse_scenarios(spark, root):
     return scenarios.parse_scenarios(t.scenario_requests, t.state_codes)
 
 
+def scenario_answer_errors(spark, root):
+    """Invalid what-if requests counted by kind of error and state typed."""
+    t = Tables(spark, root)
+    return scenarios.scenario_answer_errors(t.scenario_requests, t.state_codes)
+
+
 def scenario_predictions(spark, root):
     """Predicted prices of every valid request from the saved model."""
     t = Tables(spark, root)
-    _, fitted, _ = _saved_model_and_panels(spark, root)
+    fitted = saved_model(spark, root)
     return scenarios.scenario_predictions(
         scenarios.parse_scenarios(t.scenario_requests, t.state_codes), fitted)
 
@@ -352,39 +381,40 @@ def scenario_predictions(spark, root):
 def similar_periods(spark, root):
     """Five best-correlated historical months per valid request."""
     t = Tables(spark, root)
-    _, _, served = _saved_model_and_panels(spark, root)
+    history, price_panel = search_tables(spark, root)
     return scenarios.similar_periods(
-        scenarios.parse_scenarios(t.scenario_requests, t.state_codes), served["history"])
+        scenarios.parse_scenarios(t.scenario_requests, t.state_codes), history)
 
 
 def similar_periods_by_population(spark, root):
     """Five best-correlated months among the ten nearest in population."""
     t = Tables(spark, root)
-    _, _, served = _saved_model_and_panels(spark, root)
+    history, price_panel = search_tables(spark, root)
     return scenarios.similar_periods_by_population(
-        scenarios.parse_scenarios(t.scenario_requests, t.state_codes), served["history"])
+        scenarios.parse_scenarios(t.scenario_requests, t.state_codes), history)
 
 
 def scenario_matched_prices(spark, root):
     """Observed values and prices of each request's matched months."""
     t = Tables(spark, root)
-    _, _, served = _saved_model_and_panels(spark, root)
+    history, price_panel = search_tables(spark, root)
     parsed = scenarios.parse_scenarios(t.scenario_requests, t.state_codes)
-    matches = scenarios.similar_periods(parsed, served["history"], with_state=True)
-    return scenarios.scenario_matched_prices(matches, served["price_panel"])
+    matches = scenarios.similar_periods(parsed, history, with_state=True)
+    return scenarios.scenario_matched_prices(matches, price_panel)
 
 
 def scenario_typical_values(spark, root):
     """Typical values of the state of each valid request."""
     t = Tables(spark, root)
-    _, _, served = _saved_model_and_panels(spark, root)
+    history, price_panel = search_tables(spark, root)
     return scenarios.scenario_typical_values(
-        scenarios.parse_scenarios(t.scenario_requests, t.state_codes), served["history"])
+        scenarios.parse_scenarios(t.scenario_requests, t.state_codes), history)
 
 
 def scenario_report(spark, root):
     """Answer every request with the saved model; side tables written per request."""
     t = Tables(spark, root)
-    paths, _, _ = _saved_model_and_panels(spark, root)
-    return workflows.run_scenario_report(spark, t.scenario_requests, t.state_codes, paths,
+    history, price_panel = search_tables(spark, root)
+    return workflows.run_scenario_report(t.scenario_requests, t.state_codes, saved_model(spark, root),
+                                         history, price_panel,
                                          os.path.join(output_root(spark, root), "scenario_report"))

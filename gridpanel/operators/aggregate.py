@@ -43,8 +43,9 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.max("v").alias("max"),
     )
-    return stats.select(
-        "column_name", "count", "mean",
+    listed = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return listed.join(stats, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0).cast("long")).alias("count"), "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
         F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
         "max")

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.operators.lookups import BROADCAST_ROW_LIMIT
+# Largest side table (rows) that is broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def bounded_side_join(big: DataFrame, side: DataFrame, on: Sequence[str], spread_by: Sequence[str],

@@ -1,8 +1,7 @@
 """Lookups against small dimension tables: codes, inflation factors, census counts.
 
-Dimension tables are broadcast only after their size has been checked; a table above
-the bound is joined with a regular shuffle join instead, so correctness never depends
-on the table being small.
+Joins carry no broadcast hint: Spark broadcasts a dimension table when its measured size
+is below `spark.sql.autoBroadcastJoinThreshold` and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -13,22 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.functions.numeric import ratio
-from gridpanel.operators.guards import value_or_fail
-
-# Largest dimension table (rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`broadcast(df)` when df has at most `max_rows` rows, else df unchanged.
-
-    The check reads at most max_rows + 1 rows, so it stays cheap on a large table.
-    Use it on file-backed dimension tables; derived small sides are left to adaptive
-    execution, which converts a join to broadcast from measured shuffle sizes.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
+from gridpanel.operators.guards import fail_when
 
 def categorize(code: str | Column, mapping: Mapping[str, Sequence[str]]) -> Column:
     """Category of a code by exact match, NULL for an unknown or NULL code."""
@@ -42,13 +26,13 @@ def categorize(code: str | Column, mapping: Mapping[str, Sequence[str]]) -> Colu
 
 def keep_known(df: DataFrame, dim: DataFrame, on: str, dim_key: str) -> DataFrame:
     """Rows of df whose `on` value equals some `dim_key` value exactly (semi-join)."""
-    keys = bounded_broadcast(dim.select(F.col(dim_key).alias(on)).distinct())
+    keys = dim.select(F.col(dim_key).alias(on)).distinct()
     return df.join(keys, on=on, how="left_semi")
 
 
 def unknown_keys(df: DataFrame, on: str, dim: DataFrame, dim_key: str) -> DataFrame:
     """Distinct `on` values of df that equal no `dim_key` value (anti-join)."""
-    keys = bounded_broadcast(dim.select(F.col(dim_key).alias(on)))
+    keys = dim.select(F.col(dim_key).alias(on))
     return df.select(on).distinct().join(keys, on=on, how="left_anti")
 
 
@@ -59,8 +43,8 @@ def recode(df: DataFrame, column: str, dim: DataFrame, dim_key: str, dim_value:
     With keep_unmatched=False the lookup is an inner join and unmatched rows go.
     """
     out = out or column
-    lookup = bounded_broadcast(dim.select(F.col(dim_key).alias("__key"),
-                                          F.col(dim_value).alias("__value")))
+    lookup = dim.select(F.col(dim_key).alias("__key"),
+                                          F.col(dim_value).alias("__value"))
     joined = df.join(lookup, F.col(column) == F.col("__key"),
                      "left" if keep_unmatched else "inner")
     value = F.coalesce(F.col("__value"), F.col(column)) if keep_unmatched else F.col("__value")
@@ -70,14 +54,12 @@ def recode(df: DataFrame, column: str, dim: DataFrame, dim_key: str, dim_value:
 def deflate(df: DataFrame, factors: DataFrame, year: Column, price: str, out: str,
             factor_year: str = "year", factor: str = "adj") -> DataFrame:
     """Real price = price / factor of the price's year; a missing year fails the job."""
-    lookup = bounded_broadcast(factors.select(F.col(factor_year).alias("__fy"),
-                                              F.col(factor).alias("__adj")))
+    lookup = factors.select(F.col(factor_year).alias("__fy"),
+                                              F.col(factor).alias("__adj"))
     joined = df.withColumn("__y", year).join(lookup, F.col("__y") == F.col("__fy"), "left")
-    real = value_or_fail(
-        ratio(F.col(price), F.col("__adj")),
-        F.col("__fy").isNull(),
-        F.concat(F.lit("no inflation factor for year "), F.col("__y").cast("string")))
-    return joined.withColumn(out, real).drop("__y", "__fy", "__adj")
+    missing = F.when(F.col("__fy").isNull(),
+                     F.concat(F.lit("no inflation factor for year "), F.coalesce(F.col("__y").cast("string"), F.lit("?"))))
+    return fail_when(joined, missing).withColumn(out, ratio(F.col(price), F.col("__adj"))).drop("__y", "__fy", "__adj")
 
 
 def interpolate_knots(t: Column, knots: Sequence[tuple[float, Column]]) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpanel.operators.guards import value_or_fail
+from gridpanel.operators.guards import fail_when
 
 
 def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str],
@@ -24,15 +24,16 @@ def pivot_unique(df: DataFrame, index: Sequence[str], column: str, value: str,
     not depend on the data. Two rows for one cell fail the job.
     """
     names = list(names or levels)
-    aggs = []
-    for level, name in zip(levels, names):
+    values, repeated = [], []
+    for i, (level, name) in enumerate(zip(levels, names)):
         hit = F.col(column) == F.lit(level)
-        n = F.count(F.when(hit, F.lit(1)))
-        aggs.append(value_or_fail(
-            F.max(F.when(hit, F.col(value))), n > 1,
-            F.concat(F.lit(f"duplicate value for {name} at "),
-                     F.concat_ws("/", *[F.col(k).cast("string") for k in index]))).alias(name))
-    return df.groupBy(*index).agg(*aggs)
+        values.append(F.max(F.when(hit, F.col(value))).alias(name))
+        repeated.append(F.when(F.count_if(hit) > 1, F.lit(name)))
+    wide = df.groupBy(*index).agg(*values, F.coalesce(*repeated).alias("__repeated"))
+    message = F.when(F.col("__repeated").isNotNull(), F.concat(
+        F.lit("duplicate value for "), F.col("__repeated"), F.lit(" at "),
+        F.concat_ws("/", *[F.col(k).cast("string") for k in index])))
+    return fail_when(wide, message).drop("__repeated")
 
 
 def append_by_name(frames: Sequence[DataFrame]) -> DataFrame:

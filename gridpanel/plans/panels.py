@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from gridpanel.constants import CENSUS_YEARS, FUELS, SECTORS
 from gridpanel.functions.dates import fractional_year
-from gridpanel.operators.guards import value_or_fail
-from gridpanel.operators.lookups import bounded_broadcast, interpolate_knots
+from gridpanel.operators.guards import fail_when
+from gridpanel.operators.lookups import interpolate_knots
 from gridpanel.plans import cleaning, prices
 
 GENERATION_PANEL_COLUMNS = ("state", "date", *FUELS, "population")
@@ -49,12 +49,12 @@ def with_population(state_monthly: DataFrame, census: DataFrame) -> DataFrame:
 
     A state without census counts fails the job.
     """
-    lookup = bounded_broadcast(census.select(F.col("state").alias("__cstate"), *CENSUS_COLUMNS))
+    lookup = census.select(F.col("state").alias("__cstate"), *CENSUS_COLUMNS)
     joined = state_monthly.join(lookup, F.col("state") == F.col("__cstate"), "left")
-    population = value_or_fail(
-        census_population_at(F.col("date")), F.col("__cstate").isNull(),
-        F.concat(F.lit("no census counts for state "), F.col("state")))
-    return joined.select("state", "date", *FUELS, population.alias("population"))
+    missing = F.when(F.col("__cstate").isNull(),
+                     F.concat(F.lit("no census counts for state "), F.coalesce("state", F.lit("?"))))
+    return fail_when(joined, missing).select(
+        "state", "date", *FUELS, census_population_at(F.col("date")).alias("population"))
 
 
 def generation_panel(records: DataFrame, census: DataFrame, **years) -> DataFrame:

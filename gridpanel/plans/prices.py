@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.constants import PRICE_END_YEAR, SECTOR_NAMES
 from gridpanel.functions.dates import month_start
-from gridpanel.operators.lookups import bounded_broadcast, deflate, unknown_keys
+from gridpanel.operators.lookups import deflate, unknown_keys
 from gridpanel.operators.reshape import pivot_unique
 
 CLEAN_PRICE_COLUMNS = ("state", "date", "sector", "customers", "price", "revenue", "sales")
@@ -27,8 +27,8 @@ def clean_prices(retail: DataFrame, codes: DataFrame, end_year: int = PRICE_END_
     Keeps rows whose area equals a state name exactly (regional roll-ups and the
     national total go) and whose year is below end_year. Prices stay nominal.
     """
-    lookup = bounded_broadcast(codes.select(F.col("State").alias("stateDescription"),
-                                            F.col("shorthand").alias("state")))
+    lookup = codes.select(F.col("State").alias("stateDescription"),
+                                            F.col("shorthand").alias("state"))
     return (retail.filter(F.col("year") < end_year)
             .join(lookup, "stateDescription", "inner")
             .select("state", month_start("year", "month").alias("date"),
@@ -62,7 +62,7 @@ def price_series(prices: DataFrame, codes: DataFrame, state: str = "New York",
     The name is resolved through the code table as exact text; an unknown state gives
     no rows.
     """
-    lookup = bounded_broadcast(codes.select("State", "shorthand"))
+    lookup = codes.select("State", "shorthand")
     wanted = lookup.filter((F.col("shorthand") == state) | (F.col("State") == state)) \
                    .select(F.col("shorthand").alias("state"))
     return (prices.filter(F.col("sector").isin(*sectors))

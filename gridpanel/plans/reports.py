@@ -17,7 +17,7 @@ from gridpanel.functions.dates import year_bucket
 from gridpanel.functions.numeric import ratio, row_total, sum_or_zero
 from gridpanel.operators.aggregate import (abs_correlation_matrix, describe_columns,
                                            sum_by, typical_values)
-from gridpanel.operators.reshape import melt, swap_axes
+from gridpanel.operators.reshape import melt, pivot_unique
 from gridpanel.operators.windows import dense_rank_within, rank_extremes
 from gridpanel.plans.panels import zero_filled
 
@@ -155,9 +155,12 @@ def price_rank_extremes(ranks: DataFrame, sector: str = "all_sectors",
     return rank_extremes(chosen, "state", "rank", low, high).select("state", "decade", "rank")
 
 
-def price_rank_table(extremes: DataFrame, decades: Sequence[int] = (2000, 2010, 2020)) -> DataFrame:
-    """The rank extremes as one row per state with a `rank_<decade>` column per decade."""
-    return swap_axes(extremes, "state", "decade", "rank", list(decades), prefix="rank_")
+def price_rank_table(ranks: DataFrame, decades: Sequence[int] = (2000, 2010, 2020)) -> DataFrame:
+    """One row per state and sector with its rank in each decade (`rank_<decade>`) and
+    rank_change from the first to the last; positive: dearer compared with the others."""
+    names = [f"rank_{d}" for d in decades]
+    wide = pivot_unique(ranks, ["state", "sector"], "decade", "rank", list(decades), names)
+    return wide.withColumn("rank_change", F.col(names[-1]) - F.col(names[0]))
 
 
 def describe_price_panel(joined: DataFrame) -> DataFrame:

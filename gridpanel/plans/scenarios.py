@@ -21,7 +21,6 @@ from gridpanel.functions.text import request_fields
 from gridpanel.operators.aggregate import typical_values
 from gridpanel.operators.guards import first_message
 from gridpanel.operators.joins import bounded_side_join
-from gridpanel.operators.lookups import bounded_broadcast
 from gridpanel.operators.windows import top_k
 from gridpanel.plans.model import PriceModel, score_scenarios
 from gridpanel.plans.panels import PRICE_PANEL_COLUMNS, zero_filled
@@ -41,7 +40,7 @@ def parse_scenarios(requests: DataFrame, codes: DataFrame) -> DataFrame:
     `error`) instead of failing the job. Identical texts are parsed independently.
     """
     fields = request_fields(F.col("query"))
-    lookup = bounded_broadcast(codes.select(F.col("shorthand").alias("__code")).distinct())
+    lookup = codes.select(F.col("shorthand").alias("__code")).distinct()
     split = requests.select("request_id", "query", fields.alias("__f"))
     state_field = F.try_element_at(F.col("__f"), F.lit(9))
     joined = split.join(lookup, state_field == F.col("__code"), "left")
@@ -65,6 +64,19 @@ def parse_scenarios(requests: DataFrame, codes: DataFrame) -> DataFrame:
                          F.when(valid, state_field).alias("state"), error.alias("error"))
 
 
+def scenario_answer_errors(requests: DataFrame, codes: DataFrame) -> DataFrame:
+    """Requests that cannot be answered, counted by error_kind (no_text, field_count, number
+    or state, the first that applies) and state_typed, the last field of the text."""
+    fields = requests.select("request_id", F.element_at(request_fields(F.col("query")), -1).alias("state_typed"))
+    error = F.col("error")
+    kind = (F.when(error == "empty request", "no_text").when(error.startswith("expected "), "field_count")
+            .when(error.startswith("unknown state "), "state").otherwise("number"))
+    invalid = parse_scenarios(requests, codes).filter(~F.col("valid")).select("request_id", kind.alias("error_kind"))
+    typed = F.when(F.col("error_kind") != "no_text", F.col("state_typed")).alias("state_typed")
+    return (invalid.join(fields, "request_id").select("error_kind", typed)
+            .groupBy("error_kind", "state_typed").agg(F.count("*").alias("requests")))
+
+
 def scenario_predictions(parsed: DataFrame, model: PriceModel) -> DataFrame:
     """Predicted real price per sector of every valid request, rounded to cents/100."""
     valid = parsed.filter(F.col("valid"))

@@ -1,6 +1,6 @@
 """The three entry points that write output: cleaning, training and what-if scoring.
 
-Each one replaces its earlier output as a unit (see `gridpanel.sources.sinks`), so a
+Each one publishes its output as a unit (see `gridpanel.sources.sinks`), so a
 rerun, also after a stop part-way, leaves the same tables.
 """
 
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from gridpanel.constants import FIRST_YEAR, LAST_YEAR, SECTORS
 from gridpanel.plans import cleaning, model as price_model, panels, prices, scenarios
-from gridpanel.sources.model_store import load_model, save_model
-from gridpanel.sources.panel_files import load_serving_panels, write_panel_csv
-from gridpanel.sources.sinks import materialize, read_output, write_tables
+from gridpanel.sources.model_store import save_model
+from gridpanel.sources.panel_files import write_panel_csv
+from gridpanel.sources.sinks import materialize, new_version, publish, published, read_output, write_tables
 
 # Names of the written tables.
 FUEL_MONTHLY = "fuel_monthly"
@@ -57,15 +57,21 @@ def run_cleaning(records: DataFrame, retail: DataFrame, codes: DataFrame, out_ro
 def reload_years(records: DataFrame, out_root: str, first_year: int, last_year: int) -> DataFrame:
     """Rebuild the generation tables for report years first_year..last_year only.
 
-    The chosen years' partitions of state_monthly, state_annual and fuel_monthly are
-    replaced, all other years stay. Returns the new state_monthly rows of those years.
+    A new version of the tables is published with the chosen years as computed, also where
+    they are empty now, and all other years as they were. Returns the new state_monthly
+    rows of the chosen years.
     """
     if not (FIRST_YEAR <= first_year <= last_year <= LAST_YEAR):
         raise ValueError(f"years must lie within {FIRST_YEAR}..{LAST_YEAR}")
-    tables = _generation_tables(records, first_year, last_year)
-    write_tables(tables, out_root, YEAR_PARTITION, only_partitions=True)
-    return read_output(records.sparkSession, out_root, STATE_MONTHLY) \
-        .filter(F.col("year").between(first_year, last_year)).drop("year")
+    spark = records.sparkSession
+    new = tables = _generation_tables(records, first_year, last_year)
+    if published(spark, out_root):
+        tables = {PRICES: read_output(spark, out_root, PRICES)}
+        for name, rows in new.items():
+            others = read_output(spark, out_root, name).filter(~F.col("year").between(first_year, last_year))
+            tables[name] = rows.unionByName(others)
+    write_tables(tables, out_root, YEAR_PARTITION)
+    return new[STATE_MONTHLY].drop("year")
 
 
 class TrainingPaths:
@@ -78,32 +84,39 @@ class TrainingPaths:
         self.price_panel = os.path.join(root, "price_panel.csv")
 
 
-def run_training(inputs: panels.PanelInputs, paths: TrainingPaths,
+def saved_training(spark: SparkSession, root: str) -> TrainingPaths | None:
+    """Files of the newest complete training run under `root`, None if there is none."""
+    version = published(spark, root)
+    return TrainingPaths(version) if version else None
+
+
+def run_training(inputs: panels.PanelInputs, root: str,
                  seed: str = price_model.DEFAULT_SEED) -> DataFrame:
     """Build the training table, fit the four price models on the training split, save
-    the model and both panels, and return hold-out accuracy per target."""
+    the model and both panels under `root` as one version, and return hold-out accuracy
+    per target."""
     panel = materialize(inputs.generation_panel())
     table = materialize(panels.price_panel_from(panel, inputs.real_prices()))
     states = price_model.panel_states(table)
     train = table.filter(~price_model.split_flag(seed))
     fitted = price_model.fit_price_model(train, states)
+    paths = TrainingPaths(new_version(root))
     save_model(fitted, table.sparkSession, paths.model)
     write_panel_csv(panel, paths.generation_panel)
     write_panel_csv(table, paths.price_panel)
+    publish(table.sparkSession, paths.root)
     return price_model.evaluate(price_model.predictions_long(table, fitted, seed), SECTORS)
 
 
-def run_scenario_report(spark: SparkSession, requests: DataFrame, codes: DataFrame,
-                        paths: TrainingPaths, out_root: str) -> DataFrame:
-    """Answer a batch of what-if requests with the saved model and panels.
+def run_scenario_report(requests: DataFrame, codes: DataFrame, model: price_model.PriceModel,
+                        history: DataFrame, price_panel: DataFrame, out_root: str) -> DataFrame:
+    """Answer a batch of what-if requests with a fitted model and the current panels.
 
     Writes similar_periods, matched_prices and typical_values keyed by request_id
     under `out_root` and returns one answer row per request.
     """
-    fitted = load_model(spark, paths.model)
-    served = load_serving_panels(spark, paths.generation_panel, paths.price_panel)
     parsed = materialize(scenarios.parse_scenarios(requests, codes))
-    report = scenarios.scenario_report(parsed, served["history"], served["price_panel"], fitted)
+    report = scenarios.scenario_report(parsed, history, price_panel, model)
     side = {name: report[name] for name in ("similar_periods", "matched_prices", "typical_values")}
     write_tables(side, out_root)
     return report["answers"]

@@ -20,6 +20,7 @@ PRICE_PANEL_SCHEMA = (GENERATION_PANEL_SCHEMA + ", "
 def write_panel_csv(df: DataFrame, path: str) -> None:
     """Write a panel as UTF-8 CSV with a header, replacing earlier output at `path`."""
     (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 

@@ -1,22 +1,21 @@
-"""Writing named output tables under a root folder.
+"""Writing named output tables under a root folder, one complete version at a time.
 
-A set of tables is replaced as a unit: every table is first computed and saved as a
-reliable checkpoint (which also runs every validation), and only then are the
-targets overwritten from those checkpoints. A failed validation therefore replaces
-nothing, and a rerun after a stop rewrites the same tables from scratch; output is
-never appended.
+Every run writes its tables to a new version folder and then adds the version's name to the
+list of published ones; readers take the newest on that list. A run that fails or stops
+part-way is never read, and nothing that is in use is overwritten or deleted. Old versions
+stay until someone removes them.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
-
-def table_location(root: str, name: str) -> str:
-    return os.path.join(root, name)
+from pyspark.sql import functions as F
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
@@ -43,36 +42,46 @@ def reuse(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
-def write_table(df: DataFrame, root: str, name: str,
-                partition_by: Sequence[str] | None = None, only_partitions: bool = False) -> None:
-    """Overwrite table `name` under `root` (Parquet).
+def new_version(root: str) -> str:
+    """Folder for a new version; later versions sort after earlier ones."""
+    return os.path.join(root, f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Make a completely written version the one that readers see."""
+    root, name = os.path.split(version)
+    (spark.createDataFrame([(name,)], "version string").coalesce(1)
+     .write.mode("append").parquet(os.path.join(root, "published")))
+
 
-    With only_partitions=True only the partitions present in df are replaced and the
-    other partitions stay as they are.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-        if only_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-    else:
-        if only_partitions:
-            raise ValueError("replacing single partitions needs partition columns")
-    writer.parquet(table_location(root, name))
+def published(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest published version under `root`, None if there is none."""
+    try:
+        names = spark.read.schema("version string").parquet(os.path.join(root, "published"))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    newest = names.agg(F.max("version")).first()[0]
+    return newest and os.path.join(root, newest)
 
 
 def write_tables(tables: Mapping[str, DataFrame], root: str,
-                 partition_by: Mapping[str, Sequence[str]] | None = None,
-                 only_partitions: bool = False) -> dict[str, int]:
-    """Replace a set of tables as a unit; returns the row count written per table."""
-    partition_by = partition_by or {}
-    staged = {name: materialize(df) for name, df in tables.items()}
-    counts = {}
-    for name, df in staged.items():
-        write_table(df, root, name, partition_by.get(name), only_partitions)
-        counts[name] = df.count()
+                 partition_by: Mapping[str, Sequence[str]] | None = None) -> dict[str, int]:
+    """Write a set of tables and publish them together; returns the rows of each."""
+    version, counts = new_version(root), {}
+    for name, df in tables.items():
+        path = os.path.join(version, name)
+        df.write.partitionBy(*(partition_by or {}).get(name, ())).parquet(path)
+        counts[name] = df.sparkSession.read.schema(df.schema).parquet(path).count()
+        spark = df.sparkSession
+    publish(spark, version)
     return counts
 
 
 def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_location(root, name))
+    """A table of the newest published version."""
+    version = published(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"nothing has been published under {root}")
+    return spark.read.parquet(os.path.join(version, name))

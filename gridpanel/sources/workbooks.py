@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from gridpanel.constants import MONTH_ABBREVIATIONS, MONTH_COLUMNS
 from gridpanel.functions.dates import month_number
 from gridpanel.functions.text import is_kept_header, normalize_header
-from gridpanel.operators.lookups import bounded_broadcast
 
 GENERATION_SHEET = "Page 1 Generation and Fuel Data"
 
@@ -168,7 +167,7 @@ def read_labelled_cells(spark: SparkSession, path_glob: str, layouts: DataFrame,
         files = files.filter(F.col("report_year") >= first_year)
     if last_year is not None:
         files = files.filter(F.col("report_year") <= last_year)
-    header_rows = bounded_broadcast(layouts.select("report_year", "header_row").distinct())
+    header_rows = layouts.select("report_year", "header_row").distinct()
     located = files.join(header_rows, "report_year", "left")
     checked = located.withColumn("header_row", F.coalesce(
         F.when(F.col("header_row").isNull(),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.operators.aggregate import (abs_correlation_matrix, describe_columns,
                                            shared_histogram, sum_by, typical_values)
-from gridpanel.operators.lookups import (bounded_broadcast, deflate, keep_known, recode,
+from gridpanel.operators.lookups import (deflate, keep_known, recode,
                                          unknown_keys)
 from gridpanel.operators.reshape import append_by_name, melt, pivot_unique
 from gridpanel.operators.windows import (dense_rank_within, rank_extremes, scale_to_max,
@@ -45,7 +45,6 @@ def test_lookups(spark):
     assert [r[0] for r in keep_known(areas, codes, "area", "State").collect()] == ["Iowa"]
     assert [r[0] for r in unknown_keys(areas, "area", codes, "State").collect()] == ["New England"]
     assert sorted(r[0] for r in recode(areas, "area", codes, "State", "shorthand").collect()) == ["IA", "New England"]
-    assert bounded_broadcast(codes, max_rows=0) is codes
 
 
 def test_deflate_and_missing_year(spark):

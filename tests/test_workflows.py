@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from gridpanel.plans import cleaning, panels, workflows
+from gridpanel.plans import cleaning, model, panels, reports, workflows
+from gridpanel.sources import sinks
 from gridpanel.sources.panel_files import load_serving_panels, read_generation_panel
 from gridpanel.sources.sinks import read_output
 from gridpanel.sources.tables import Tables
@@ -51,12 +52,53 @@ def test_reload_years_keeps_other_years(spark, small, tmp_path):
     assert again == len(reloaded)
 
 
+def test_reload_removes_an_emptied_year(spark, small, tmp_path):
+    t = Tables(spark, small)
+    out = str(tmp_path / "cleaned")
+    workflows.run_cleaning(t.generation_records, t.retail_prices, t.state_codes, out)
+    before = {n: read_output(spark, out, n).filter("year <> 2016").count() for n in workflows.GENERATION_TABLES}
+    without = t.generation_records.filter("report_year <> 2016")
+    assert workflows.reload_years(without, out, 2016, 2016).count() == 0
+    for name, rows in before.items():
+        assert read_output(spark, out, name).filter("year = 2016").count() == 0
+        assert read_output(spark, out, name).count() == rows
+    assert read_output(spark, out, "prices").count() > 0
+
+
+def test_a_version_is_seen_only_when_published(spark, tmp_path):
+    root = str(tmp_path)
+    sinks.write_tables({"t": spark.range(3)}, root)
+    unfinished = sinks.new_version(root)
+    spark.range(9).write.parquet(f"{unfinished}/t")
+    assert read_output(spark, root, "t").count() == 3
+    sinks.publish(spark, unfinished)
+    assert read_output(spark, root, "t").count() == 9
+
+
+@pytest.mark.parametrize("report", [reports.total_generation, reports.annual_by_fuel, reports.fuel_mix_by_period])
+def test_reports_fail_without_census_counts(spark, small, report):
+    t = Tables(spark, small)
+    panel = panels.generation_panel(t.generation_records, t.census_population.filter("state <> 'TX'"))
+    with pytest.raises(Exception, match="no census counts for state TX"):
+        report(panel).collect()
+
+
+def test_training_table_fails_without_an_inflation_factor(spark, small):
+    t = Tables(spark, small)
+    inputs = panels.PanelInputs(t.generation_records, t.census_population, t.retail_prices,
+                                t.state_codes, t.inflation_factors.filter("year <> 2015"))
+    with pytest.raises(Exception, match="no inflation factor for year 2015"):
+        model.split_assignment(inputs.price_panel()).collect()
+
+
 def test_training_writes_model_and_panels(spark, small, tmp_path):
     t = Tables(spark, small)
     inputs = panels.PanelInputs(t.generation_records, t.census_population, t.retail_prices,
                                 t.state_codes, t.inflation_factors)
-    paths = workflows.TrainingPaths(str(tmp_path / "training"))
-    metrics = {r.target: r for r in workflows.run_training(inputs, paths).collect()}
+    root = str(tmp_path / "training")
+    assert workflows.saved_training(spark, root) is None
+    metrics = {r.target: r for r in workflows.run_training(inputs, root).collect()}
+    paths = workflows.saved_training(spark, root)
     assert set(metrics) == {"all_sectors", "commercial", "industrial", "residential", "overall"}
     served = load_serving_panels(spark, paths.generation_panel, paths.price_panel)
     history = served["history"]
