@@ -13,11 +13,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridpanel.plans import audit, cleaning, panels, prices, reports, scenarios, workflows
+from gridpanel.plans import audit, cleaning, panels, prices, quarantine, reports, scenarios, studies, workflows
 from gridpanel.plans import model as price_model
 from gridpanel.sources.model_store import load_model
 from gridpanel.sources.panel_files import load_serving_panels
-from gridpanel.sources.sinks import reuse, write_tables
+from gridpanel.sources.sinks import read_output, reuse, write_tables
 from gridpanel.sources.tables import Tables
 
 
@@ -151,6 +151,17 @@ def reload_years(spark: SparkSession, root: str, first_year: int = 2015,
                                   first_year, last_year)
 
 
+def quarantine_generation_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Write loadable and faulty lines apart, the faulty ones with reasons; counts per file."""
+    return quarantine.quarantine_generation_lines(
+        Tables(spark, root).generation_records, os.path.join(output_root(spark, root), "quarantine"))
+
+
+def plant_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Years, output, peak and main fuels of every plant, to find closures and conversions."""
+    return studies.plant_histories(clean_generation_records(spark, root))
+
+
 # Prices.
 
 def clean_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -306,6 +317,20 @@ def typical_values(spark, root):
     return reports.state_typical_values(_panel(spark, root))
 
 
+def state_yearbook(spark, root):
+    """Generation, population and real price per state and year, written sorted."""
+    t, out = Tables(spark, root), os.path.join(output_root(spark, root), "yearbook")
+    book = studies.state_yearbook(_panel(spark, root), prices.clean_prices(t.retail_prices, t.state_codes),
+                                  t.inflation_factors)
+    write_tables({"state_yearbook": book.orderBy("state", "year")}, out)
+    return read_output(spark, out, "state_yearbook")
+
+
+def nonfossil_growth_and_price(spark, root):
+    """Growth of non-fossil generation since the early 2000s beside the change in price."""
+    return studies.nonfossil_growth_and_price(state_monthly(spark, root), real_prices(spark, root))
+
+
 # Model.
 
 def split_assignment(spark, root):
@@ -315,7 +340,7 @@ def split_assignment(spark, root):
 
 def feature_matrix(spark, root):
     """Model inputs of every training-table row in long form."""
-    return price_model.feature_matrix(_price_panel(spark, root))
+    return price_model.feature_matrix(reuse(_price_panel(spark, root)))
 
 
 def train_price_model(spark, root):
@@ -323,6 +348,23 @@ def train_price_model(spark, root):
     return workflows.run_training(_inputs(spark, root), _training_root(spark, root))
 
 
+def train_on_observed_prices(spark, root):
+    """Fit and save models without rows that lack a price; accuracy beside zero labels."""
+    return workflows.compare_label_policies(
+        _inputs(spark, root), os.path.join(output_root(spark, root), "training-observed"))
+
+
+def price_model_backtest(spark, root, first_test_year: int = 2011):
+    """Accuracy on each year of models fitted on all years before it."""
+    return price_model.backtest(reuse(_price_panel(spark, root)), first_test_year)
+
+
+def state_price_elasticity(spark, root):
+    """Effect of more generation of each fuel on each state's predicted prices."""
+    table, fitted = _fitted(spark, root)
+    return price_model.price_elasticity(table, fitted)
+
+
 def model_coefficients(spark, root):
     """Fitted weights per target and term."""
     _, fitted = _fitted(spark, root)

@@ -14,15 +14,15 @@ inside whole-stage code generation with no join and no Python worker.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.constants import NUMERIC_FEATURES, SECTORS
-from gridpanel.functions.numeric import log10_positive, relative_error
+from gridpanel.constants import FUELS, NUMERIC_FEATURES, SECTORS
+from gridpanel.functions.numeric import log10_positive, ratio, relative_error
 from gridpanel.operators.aggregate import shared_histogram
 
 DEFAULT_SEED = "42"
@@ -120,14 +120,40 @@ class PriceModel:
                    + tuple(t for t in targets if t not in SECTORS), weights)
 
 
-def _state_moments(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
+@dataclass
+class Moments:
+    """Row count, means and population covariances of the model's variables."""
+
+    n: float
+    mean: np.ndarray
+    cov: np.ndarray
+
+    @classmethod
+    def merged(cls, parts: Sequence[Moments]) -> Moments:
+        """Moments of all the parts' rows together."""
+        n = sum(p.n for p in parts)
+        mean = sum(p.n * p.mean for p in parts) / n
+        cov = sum(p.n * (p.cov + np.outer(p.mean - mean, p.mean - mean)) for p in parts) / n
+        return cls(n, mean, cov)
+
+
+def collect_moments(rows: DataFrame, variables: Sequence[str], keys: Sequence[str]) -> dict[tuple, Moments]:
+    """Moments per combination of `keys`, which must be few (states, or states and years)."""
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(F.col(v).cast("double")).alias(f"m{i}") for i, v in enumerate(variables)]
     for i, a in enumerate(variables):
         for j in range(i, len(variables)):
             aggs.append(F.covar_pop(F.col(a).cast("double"), F.col(variables[j]).cast("double"))
                         .alias(f"c{i}_{j}"))
-    return rows.groupBy("state").agg(*aggs)
+    found, nv = {}, len(variables)
+    for r in rows.groupBy(*keys).agg(*aggs).collect():
+        cov = np.zeros((nv, nv))
+        for i in range(nv):
+            for j in range(i, nv):
+                cov[i, j] = cov[j, i] = r[f"c{i}_{j}"]
+        found[tuple(r[k] for k in keys)] = Moments(
+            float(r["n"]), np.array([r[f"m{i}"] for i in range(nv)], dtype=float), cov)
+    return found
 
 
 def min_norm_solve(gram: np.ndarray, rhs: np.ndarray, live: np.ndarray,
@@ -167,40 +193,34 @@ def fit_price_model(train: DataFrame, states: Sequence[str],
     features, states without training rows) the minimum-norm weights for centred
     features and targets are taken; intercept = mean(y) - mean(x) . w.
     """
-    variables = [*features, *targets]
+    moments = collect_moments(train, [*features, *targets], ["state"])
+    return fit_moments({state: m for (state,), m in moments.items()}, states, features, targets)
+
+
+def fit_moments(by_state: dict[str, Moments], states: Sequence[str],
+                features: Sequence[str] = NUMERIC_FEATURES,
+                targets: Sequence[str] = SECTORS) -> PriceModel:
+    """The model of `fit_price_model`, from the moments of each state's training rows."""
     nf, nt = len(features), len(targets)
-    moments = _state_moments(train, variables).collect()
-    nv = len(variables)
-    by_state = {}
-    for r in moments:
-        mean = np.array([r[f"m{i}"] for i in range(nv)], dtype=float)
-        cov = np.zeros((nv, nv))
-        for i in range(nv):
-            for j in range(i, nv):
-                cov[i, j] = cov[j, i] = r[f"c{i}_{j}"]
-        by_state[r["state"]] = (float(r["n"]), mean, cov)
     present = [s for s in states if s in by_state]
-    n = sum(v[0] for v in by_state.values())
+    n = sum(m.n for m in by_state.values())
     weights: dict[str, dict[str, float]] = {t: {} for t in targets}
     if n == 0:
         for t in targets:
             weights[t] = {term: 0.0 for term in [*features, *[indicator_name(s) for s in states]]}
             weights[t]["intercept"] = 0.0
         return PriceModel(tuple(features), tuple(states), tuple(targets), weights)
-    grand = sum(v[0] * v[1] for v in by_state.values()) / n
-    scatter = np.zeros((nv, nv))
-    for cnt, mean, cov in by_state.values():
-        dev = mean - grand
-        scatter += cnt * (cov + np.outer(dev, dev))
+    whole = Moments.merged(list(by_state.values()))
+    grand, scatter = whole.mean, n * whole.cov
     zs, ys = slice(0, nf), slice(nf, nf + nt)
     k = nf + len(present)
     gram = np.zeros((k, k))
     rhs = np.zeros((k, nt))
     gram[:nf, :nf] = scatter[zs, zs]
     rhs[:nf] = scatter[zs, ys]
-    counts = np.array([by_state[s][0] for s in present])
+    counts = np.array([by_state[s].n for s in present])
     for a, s in enumerate(present):
-        cnt, mean, _ = by_state[s]
+        cnt, mean = by_state[s].n, by_state[s].mean
         gram[nf + a, :nf] = gram[:nf, nf + a] = cnt * (mean[zs] - grand[zs])
         rhs[nf + a] = cnt * (mean[ys] - grand[ys])
     gram[nf:, nf:] = np.diag(counts) - np.outer(counts, counts) / n
@@ -240,23 +260,75 @@ def predictions_long(price_panel: DataFrame, model: PriceModel,
                        rel.alias("rel_error"), log10_positive(rel).alias("log_error"))
 
 
-def evaluate(predictions: DataFrame, targets: Iterable[str] = SECTORS) -> DataFrame:
-    """Hold-out accuracy per target plus an 'overall' row, over the test rows."""
+def evaluate(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Accuracy over the test rows per target, plus an 'overall' row; one such set for each
+    combination of the `by` columns."""
     test = predictions.filter(F.col("in_test"))
     err = F.col("actual") - F.col("predicted")
-    per = test.groupBy("target").agg(
+    per = test.groupBy(*by, "target").agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(err * err).alias("mse"),
         F.sum(err * err).alias("sse"),
         (F.var_pop("actual") * F.count(F.lit(1))).alias("sst"))
-    per = per.select("target", "test_rows", "mse",
-                     F.sqrt("mse").alias("rmse"),
+    per = per.select(*by, "target", "test_rows", "mse", F.sqrt("mse").alias("rmse"),
                      F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).alias("r2"))
-    overall = per.agg(F.lit("overall").alias("target"),
-                      F.sum("test_rows").cast("long").alias("test_rows"),
-                      F.sqrt(F.avg("mse")).alias("rmse"), F.avg("r2").alias("r2"))
-    return per.select("target", F.col("test_rows").cast("long").alias("test_rows"), "rmse", "r2") \
-              .unionByName(overall)
+    overall = per.groupBy(*by).agg(F.max("test_rows").alias("test_rows"),
+                                   F.sqrt(F.avg("mse")).alias("rmse"), F.avg("r2").alias("r2"))
+    return per.drop("mse").unionByName(overall.withColumn("target", F.lit("overall")))
+
+
+def backtest(price_panel: DataFrame, first_test_year: int = 2011) -> DataFrame:
+    """Accuracy on each year from `first_test_year` on of models fitted on all earlier years.
+
+    One pass over the panel gives the moments of each state and year; every model is fitted
+    from their sums. A second pass scores all test years with the weights joined to the rows.
+    """
+    table = price_panel.withColumn("test_year", F.year("date"))
+    moments = collect_moments(table, [*NUMERIC_FEATURES, *SECTORS], ["test_year", "state"])
+    years = sorted({year for year, _ in moments})
+    weights = []
+    for test_year in [y for y in years[1:] if y >= first_test_year]:
+        parts: dict[str, list[Moments]] = {}
+        for (year, state), m in moments.items():
+            if year < test_year:
+                parts.setdefault(state, []).append(m)
+        by_state = {state: Moments.merged(p) for state, p in parts.items()}
+        fitted = fit_moments(by_state, sorted(by_state))
+        rows = int(sum(m.n for m in by_state.values()))
+        for target, w in fitted.weights.items():
+            weights.append((test_year, target, rows, w["intercept"], [w[f] for f in fitted.features],
+                            {s: w[indicator_name(s)] for s in fitted.states}))
+    weights = price_panel.sparkSession.createDataFrame(
+        weights, "test_year int, target string, train_rows bigint, intercept double, "
+                 "slopes array<double>, effects map<string,double>")
+    targets = F.inline(F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("actual")) for t in SECTORS]))
+    predicted = F.col("intercept") + F.coalesce(F.try_element_at("effects", F.col("state")), F.lit(0.0))
+    for i, f in enumerate(NUMERIC_FEATURES):
+        predicted = predicted + F.col("slopes")[i] * F.col(f).cast("double")
+    scored = (table.select("test_year", "state", *NUMERIC_FEATURES, targets).join(weights, ["test_year", "target"])
+              .withColumns({"predicted": predicted, "in_test": F.lit(True)}))
+    return evaluate(scored, ["test_year", "train_rows"]).select(
+        "test_year", "target", "train_rows", "test_rows", "rmse", "r2")
+
+
+def price_elasticity(price_panel: DataFrame, model: PriceModel) -> DataFrame:
+    """What more generation of each fuel does to each state's predicted prices.
+
+    change_per_gwh is in real cents per kWh for one more GWh a month and, by the model's
+    form, the same in every state. elasticity is the percent change in price per percent
+    more of the fuel at the state's mean generation and mean predicted price.
+    """
+    means = price_panel.groupBy("state").agg(
+        *[F.avg(f).alias(f) for f in FUELS], *[F.avg(model.prediction(t)).alias(t) for t in model.targets])
+    entries = []
+    for t in model.targets:
+        for f in FUELS:
+            w = model.weights[t][f]
+            entries.append(F.struct(
+                F.lit(t).alias("target"), F.lit(f).alias("fuel"), F.lit(1000.0 * w).alias("change_per_gwh"),
+                F.col(f).alias("mean_mwh"), F.col(t).alias("mean_price"),
+                ratio(F.lit(w) * F.col(f), F.col(t)).alias("elasticity")))
+    return means.select("state", F.inline(F.array(*entries)))
 
 
 def error_distribution(predictions: DataFrame, bins: int, test_only: bool,

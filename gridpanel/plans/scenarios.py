@@ -3,10 +3,9 @@
 A batch of typed requests goes in; per-request tables come out. Parsing and scoring
 are column expressions. The search joins each request to its state's history: the
 history is one row per state and month, so each request meets a bounded number of
-candidate months and the join output grows linearly with the requests. The history
-side is broadcast after a size check (salted join otherwise), and the requests are
-hash-partitioned by request id first, so the per-request top-k needs no further
-shuffle of the candidate pairs.
+candidate months and the join output grows linearly with the requests. These joins carry
+no hint: adaptive execution measures the history (about a megabyte, whatever the number of
+generation lines) and broadcasts it, and splits a hot state's requests where it cannot.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from gridpanel.functions.similarity import dot, with_unit_profile
 from gridpanel.functions.text import request_fields
 from gridpanel.operators.aggregate import typical_values
 from gridpanel.operators.guards import first_message
-from gridpanel.operators.joins import bounded_side_join
 from gridpanel.operators.windows import top_k
 from gridpanel.plans.model import PriceModel, score_scenarios
 from gridpanel.plans.panels import PRICE_PANEL_COLUMNS, zero_filled
@@ -114,28 +112,34 @@ def _with_z(df: DataFrame, value_prefix: str, out_prefix: str) -> DataFrame:
         for f in NUMERIC_FEATURES})
 
 
+def search_profiles(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(statistics per state, unit profile per state and month) of the history searched in."""
+    history = search_history(panel)
+    stats = history.groupBy("state").agg(
+        *[F.avg(f).alias(f"mean_{f}") for f in NUMERIC_FEATURES],
+        *[F.stddev_samp(f).alias(f"std_{f}") for f in NUMERIC_FEATURES])
+    profiles = with_unit_profile(_with_z(history.join(stats, "state"), "", "z_"),
+                                 [f"z_{f}" for f in NUMERIC_FEATURES], "c")
+    return stats, profiles.select("state", "date", *[f"c{i}" for i in range(len(NUMERIC_FEATURES))])
+
+
 def similar_periods(parsed: DataFrame, panel: DataFrame, k: int = 5,
-                    with_state: bool = False) -> DataFrame:
+                    with_state: bool = False,
+                    profiles: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The k months of each valid request's state whose z-scored profile of the eight
     features correlates best with the request's; ties go to the earlier month.
 
     Means and sample stds come from all the state's months; a feature with std 0 or
     undefined has z = 0 on both sides; months whose correlation is undefined are left
-    out.
+    out. `profiles` are those of `search_profiles(panel)`, for callers that search often.
     """
     n = len(NUMERIC_FEATURES)
-    history = search_history(panel)
-    stats = history.groupBy("state").agg(
-        *[F.avg(f).alias(f"mean_{f}") for f in NUMERIC_FEATURES],
-        *[F.stddev_samp(f).alias(f"std_{f}") for f in NUMERIC_FEATURES])
-    cand = _with_z(history.join(stats, "state"), "", "z_")
-    cand = with_unit_profile(cand, [f"z_{f}" for f in NUMERIC_FEATURES], "c")
-    candidates = cand.select("state", "date", *[f"c{i}" for i in range(n)])
+    stats, candidates = profiles or search_profiles(panel)
     requests = parsed.filter(F.col("valid")).select("request_id", "state", *NUMERIC_FEATURES)
-    req = _with_z(bounded_side_join(requests, stats, ["state"], ["request_id"]), "", "z_")
+    req = _with_z(requests.join(stats, "state"), "", "z_")
     req = with_unit_profile(req, [f"z_{f}" for f in NUMERIC_FEATURES], "r")
     req = req.select("request_id", "state", *[f"r{i}" for i in range(n)]).repartition("request_id")
-    pairs = bounded_side_join(req, candidates, ["state"], ["request_id"])
+    pairs = req.join(candidates, "state")
     scored = pairs.select("request_id", "state", "date",
                           dot([F.col(f"r{i}") for i in range(n)],
                               [F.col(f"c{i}") for i in range(n)]).alias("score"))
@@ -153,7 +157,7 @@ def similar_periods_by_population(parsed: DataFrame, panel: DataFrame, k: int =
     requests = parsed.filter(F.col("valid")).select(
         "request_id", "state", *[F.col(f).alias(f"q_{f}") for f in NUMERIC_FEATURES]) \
         .repartition("request_id")
-    pairs = bounded_side_join(requests, history, ["state"], ["request_id"])
+    pairs = requests.join(history, "state")
     near = top_k(pairs.withColumn("__gap", F.abs(F.col("population").cast("double")
                                                   - F.col("q_population"))),
                  ["request_id"], [F.col("__gap").asc(), F.col("date").asc()], pool, "__near")
@@ -185,7 +189,7 @@ def scenario_typical_values(parsed: DataFrame, panel: DataFrame) -> DataFrame:
     """The 'mean' and 'std' typical values of each valid request's state."""
     typical = typical_values(zero_filled(panel, FUELS), "state", NUMERIC_FEATURES)
     requests = parsed.filter(F.col("valid")).select("request_id", "state")
-    joined = bounded_side_join(requests, typical, ["state"], ["request_id"])
+    joined = requests.join(typical, "state")
     return joined.select("request_id", "stat", *NUMERIC_FEATURES)
 
 
@@ -197,12 +201,11 @@ def scenario_answers(parsed: DataFrame, model: PriceModel) -> DataFrame:
                          *[F.when(F.col("valid"), F.col(t)).alias(t) for t in model.targets])
 
 
-def scenario_report(parsed: DataFrame, panel: DataFrame, price_panel: DataFrame,
-                    model: PriceModel, k: int = 5) -> dict[str, DataFrame]:
-    """All answers to a batch of requests: the per-request answer and its side tables."""
-    matches = similar_periods(parsed, panel, k, with_state=True)
+def side_tables(parsed: DataFrame, matches: DataFrame, panel: DataFrame,
+                price_panel: DataFrame) -> dict[str, DataFrame]:
+    """The tables delivered beside the answers, from the requests' similar months
+    (similar_periods(..., with_state=True))."""
     return {
-        "answers": scenario_answers(parsed, model),
         "similar_periods": matches.drop("state"),
         "matched_prices": scenario_matched_prices(matches, price_panel),
         "typical_values": scenario_typical_values(parsed, panel),

@@ -7,11 +7,13 @@ rerun, also after a stop part-way, leaves the same tables.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.constants import FIRST_YEAR, LAST_YEAR, SECTORS
+from gridpanel.constants import FIRST_YEAR, FUELS, LAST_YEAR, SECTORS
 from gridpanel.plans import cleaning, model as price_model, panels, prices, scenarios
 from gridpanel.sources.model_store import save_model
 from gridpanel.sources.panel_files import write_panel_csv
@@ -105,7 +107,33 @@ def run_training(inputs: panels.PanelInputs, root: str,
     write_panel_csv(panel, paths.generation_panel)
     write_panel_csv(table, paths.price_panel)
     publish(table.sparkSession, paths.root)
-    return price_model.evaluate(price_model.predictions_long(table, fitted, seed), SECTORS)
+    return price_model.evaluate(price_model.predictions_long(table, fitted, seed))
+
+
+def compare_label_policies(inputs: panels.PanelInputs, root: str,
+                           seed: str = price_model.DEFAULT_SEED) -> DataFrame:
+    """Fit the price models without the rows that lack a price, save them under `root`, and
+    compare them with models that read a missing price as 0.
+
+    Policy 'observed' is fitted on the training rows with all four prices, 'zero_labels' on
+    all training rows. Both are judged on the test rows with all four prices.
+    """
+    complete = reduce(and_, [F.col(s).isNotNull() for s in SECTORS])
+    joined = inputs.joined().withColumn("complete", complete)
+    table = materialize(panels.zero_filled(joined, [*FUELS, *SECTORS]))
+    spark, states = table.sparkSession, price_model.panel_states(table)
+    train = table.filter(~price_model.split_flag(seed))
+    results = []
+    for policy, rows in (("observed", train.filter("complete")), ("zero_labels", train)):
+        fitted = price_model.fit_price_model(rows, states)
+        if policy == "observed":
+            paths = TrainingPaths(new_version(root))
+            save_model(fitted, spark, paths.model)
+            publish(spark, paths.root)
+        scores = price_model.evaluate(price_model.predictions_long(table.filter("complete"), fitted, seed))
+        results.append(scores.select(F.lit(policy).alias("policy"), "target",
+                                     F.lit(rows.count()).cast("long").alias("train_rows"), "test_rows", "rmse", "r2"))
+    return results[0].unionByName(results[1])
 
 
 def run_scenario_report(requests: DataFrame, codes: DataFrame, model: price_model.PriceModel,
@@ -115,8 +143,8 @@ def run_scenario_report(requests: DataFrame, codes: DataFrame, model: price_mode
     Writes similar_periods, matched_prices and typical_values keyed by request_id
     under `out_root` and returns one answer row per request.
     """
-    parsed = materialize(scenarios.parse_scenarios(requests, codes))
-    report = scenarios.scenario_report(parsed, history, price_panel, model)
-    side = {name: report[name] for name in ("similar_periods", "matched_prices", "typical_values")}
-    write_tables(side, out_root)
-    return report["answers"]
+    parsed = scenarios.parse_scenarios(requests, codes)
+    matches = scenarios.similar_periods(parsed, history, with_state=True).persist()
+    write_tables(scenarios.side_tables(parsed, matches, history, price_panel), out_root)
+    matches.unpersist()
+    return scenarios.scenario_answers(parsed, model)

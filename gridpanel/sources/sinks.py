@@ -54,14 +54,19 @@ def publish(spark: SparkSession, version: str) -> None:
      .write.mode("append").parquet(os.path.join(root, "published")))
 
 
-def published(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest published version under `root`, None if there is none."""
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, without rows if nothing has been written there yet."""
     try:
-        names = spark.read.schema("version string").parquet(os.path.join(root, "published"))
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
-            return None
+            return spark.createDataFrame([], schema)
         raise
+
+
+def published(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest published version under `root`, None if there is none."""
+    names = read_if_present(spark, os.path.join(root, "published"), "version string")
     newest = names.agg(F.max("version")).first()[0]
     return newest and os.path.join(root, newest)
 

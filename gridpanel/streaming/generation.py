@@ -2,17 +2,16 @@
 
 Plan: a file stream of raw lines -> the batch validation and typing -> stateful
 `dropDuplicates(source_file, sheet_row)` (no watermark: a copy may arrive years
-later, so every key is kept in the state store) -> a streaming aggregation per
+later, so every key is kept in the state store, on disk) -> a streaming aggregation per
 (state, report_year, fuel_category) in update mode. Each micro-batch therefore
-carries the *current full totals* of the groups it touched, never deltas, and the
-sink merges them into the stored totals of the affected years and rebuilds those
-years of state_monthly. Re-applying a micro-batch after a restart writes the same
-rows again, so together with the checkpointed offsets and state each line counts
-exactly once. A validation failure raises inside the micro-batch and stops the
-query.
+carries the *current full totals* of the groups it touched, never deltas.
 
-Stored tables under `table_root`, partitioned by year so that a micro-batch
-rewrites only the years it touched: `category_totals` and `state_monthly`.
+The sink stores each micro-batch's totals in a folder of its own; the newest row of a group
+holds. Nothing stored earlier is overwritten, and a micro-batch replayed after a stop
+replaces only its own rows, so together with the checkpointed offsets and state each line
+counts exactly once. From time to time the totals of all groups are stored as a snapshot,
+from which readers start. A validation failure raises inside the micro-batch and stops the
+query.
 """
 
 from __future__ import annotations
@@ -26,51 +25,47 @@ from pyspark.sql.streaming import StreamingQuery
 from gridpanel.constants import FIRST_YEAR, LAST_YEAR, MONTH_COLUMNS
 from gridpanel.plans.cleaning import state_monthly_from_totals, typed_generation_lines
 from gridpanel.schemas import GENERATION_RECORDS_SCHEMA
-from gridpanel.sources.sinks import materialize
+from gridpanel.sources.sinks import read_if_present
 
 TOTALS = "category_totals"
-STATE_MONTHLY = "state_monthly"
-TOTAL_COLUMNS = ("state", "report_year", "fuel_category", "lines", *MONTH_COLUMNS, "annual_mwh")
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-class StateMonthlySink:
-    """foreachBatch sink that merges updated group totals and rebuilds their years."""
-
-    def __init__(self, table_root: str):
-        self.totals_path = os.path.join(table_root, TOTALS)
-        self.monthly_path = os.path.join(table_root, STATE_MONTHLY)
+SNAPSHOTS = "category_totals_snapshots"
+GROUP = ("state", "report_year", "fuel_category")
+VALUES = ("lines", *MONTH_COLUMNS, "annual_mwh")
+TOTALS_SCHEMA = ("state string, report_year int, fuel_category string, lines bigint, "
+                 + ", ".join(f"{m} double" for m in (*MONTH_COLUMNS, "annual_mwh")) + ", batch_id bigint")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def current_totals(spark: SparkSession, table_root: str, snapshots_before: int | None = None) -> DataFrame:
+    """The newest totals of every group, from the newest snapshot (optionally the newest one
+    before a given micro-batch) and what came after it."""
+    snapshots = read_if_present(spark, os.path.join(table_root, SNAPSHOTS), TOTALS_SCHEMA)
+    if snapshots_before is not None:
+        snapshots = snapshots.filter(F.col("batch_id") < snapshots_before)
+    start = snapshots.agg(F.max("batch_id")).first()[0]
+    rows = read_if_present(spark, os.path.join(table_root, TOTALS), TOTALS_SCHEMA)
+    if start is not None:
+        rows = rows.filter(F.col("batch_id") > start).unionByName(snapshots.filter(F.col("batch_id") == start))
+    newest = rows.groupBy(*GROUP).agg(F.max_by(F.struct(*VALUES), "batch_id").alias("newest"))
+    return newest.select(*GROUP, "newest.*")
+
+
+class TotalsSink:
+    """foreachBatch sink that stores the totals each micro-batch updated."""
+
+    def __init__(self, table_root: str, snapshot_every: int = 100):
+        self.table_root, self.snapshot_every = table_root, snapshot_every
+
+    def _write(self, totals: DataFrame, name: str, batch_id: int) -> None:
+        # One file, bounded by states, years and categories: it appears as a whole.
+        (totals.select(*GROUP, *VALUES).repartition(1).write.mode("overwrite")
+         .parquet(os.path.join(self.table_root, name, f"batch_id={batch_id}")))
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        updates = materialize(updates.select(*TOTAL_COLUMNS))
-        years = [r[0] for r in updates.select("report_year").distinct().collect()]
-        if not years:
-            return
-        merged = updates
-        if _path_exists(spark, self.totals_path):
-            stored = (spark.read.parquet(self.totals_path)
-                      .filter(F.col("report_year").isin(*years))
-                      .select(*TOTAL_COLUMNS))
-            kept = stored.join(updates.select("state", "report_year", "fuel_category"),
-                               [stored["state"].eqNullSafe(updates["state"]),
-                                stored["report_year"] == updates["report_year"],
-                                stored["fuel_category"] == updates["fuel_category"]],
-                               "left_anti")
-            merged = kept.unionByName(updates)
-        # Cut the lineage to the stored files before they are overwritten.
-        merged = materialize(merged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("report_year").parquet(self.totals_path))
-        monthly = state_monthly_from_totals(merged).withColumn("year", F.year("date"))
-        (monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year").parquet(self.monthly_path))
+        self._write(updates, TOTALS, batch_id)
+        if batch_id % self.snapshot_every == self.snapshot_every - 1:
+            self._write(current_totals(updates.sparkSession, self.table_root, batch_id), SNAPSHOTS, batch_id)
 
 
 def generation_updates(lines: DataFrame, first_year: int = FIRST_YEAR,
@@ -78,7 +73,7 @@ def generation_updates(lines: DataFrame, first_year: int = FIRST_YEAR,
     """Streaming totals per (state, report_year, fuel_category) over distinct lines."""
     typed = typed_generation_lines(lines, first_year, last_year)
     distinct = typed.dropDuplicates(["source_file", "sheet_row"])
-    return distinct.groupBy("state", "report_year", "fuel_category").agg(
+    return distinct.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("lines"),
         *[F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in MONTH_COLUMNS],
         F.coalesce(F.sum("net_generation_mwh"), F.lit(0.0)).alias("annual_mwh"))
@@ -87,7 +82,8 @@ def generation_updates(lines: DataFrame, first_year: int = FIRST_YEAR,
 def start_generation_ingest(spark: SparkSession, source_dir: str, table_root: str,
                             checkpoint: str, available_now: bool = False,
                             processing_time: str = "1 minute",
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None,
+                            snapshot_every: int = 100) -> StreamingQuery:
     """Start the ingest of raw line files arriving under `source_dir`.
 
     `checkpoint` holds offsets and state; restart with the same folder to resume.
@@ -98,13 +94,19 @@ def start_generation_ingest(spark: SparkSession, source_dir: str, table_root: st
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(source_dir)
     writer = (generation_updates(lines).writeStream.outputMode("update")
-              .foreachBatch(StateMonthlySink(table_root))
+              .foreachBatch(TotalsSink(table_root, snapshot_every))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time)
-    return writer.start()
+    # A query keeps the settings it was started with, so the session gets its own back.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def read_state_monthly(spark: SparkSession, table_root: str) -> DataFrame:
-    """The state_monthly table kept current by the ingest."""
-    return spark.read.parquet(os.path.join(table_root, STATE_MONTHLY)).drop("year")
+    """The state_monthly table as of the last finished micro-batch of the ingest."""
+    return state_monthly_from_totals(current_totals(spark, table_root))

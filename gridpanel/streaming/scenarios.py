@@ -19,10 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from gridpanel.plans import scenarios
 from gridpanel.plans.model import PriceModel
 from gridpanel.schemas import SCENARIO_REQUESTS_SCHEMA
-from gridpanel.sources.sinks import materialize
+from gridpanel.sources.sinks import reuse
 
 ANSWERS = "answers"
-SIDE_TABLES = ("similar_periods", "matched_prices", "typical_values")
 
 
 class ScenarioSink:
@@ -32,15 +31,19 @@ class ScenarioSink:
                  model: PriceModel, out_root: str):
         self.codes, self.history, self.price_panel = codes, history, price_panel
         self.model, self.out_root = model, out_root
+        self.profiles = tuple(reuse(df) for df in scenarios.search_profiles(history))
 
     def __call__(self, requests: DataFrame, batch_id: int) -> None:
-        parsed = materialize(scenarios.parse_scenarios(requests, self.codes))
-        report = scenarios.scenario_report(parsed, self.history, self.price_panel, self.model)
-        outputs = {ANSWERS: report["answers"], **{n: report[n] for n in SIDE_TABLES}}
+        parsed = scenarios.parse_scenarios(requests, self.codes).persist()
+        matches = scenarios.similar_periods(parsed, self.history, with_state=True, profiles=self.profiles).persist()
+        outputs = {ANSWERS: scenarios.scenario_answers(parsed, self.model),
+                   **scenarios.side_tables(parsed, matches, self.history, self.price_panel)}
         for name, df in outputs.items():
             (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
              .parquet(os.path.join(self.out_root, name)))
+        matches.unpersist()
+        parsed.unpersist()
 
 
 def start_scenario_scoring(spark: SparkSession, source_dir: str, codes: DataFrame,

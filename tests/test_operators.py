@@ -124,20 +124,6 @@ def test_append_by_name(spark):
     assert sorted(map(tuple, append_by_name([a, b]).collect())) == [(1, "x"), (2, None)]
 
 
-def test_salted_join_equals_broadcast_join(spark):
-    from gridpanel.operators.joins import bounded_side_join
-    # One hot key holding most rows, as a skewed state would.
-    big = spark.createDataFrame([(i, "TX" if i % 3 else "CA") for i in range(300)], "id long, state string")
-    side = spark.createDataFrame([("TX", 1.0), ("TX", 2.0), ("CA", 3.0), ("NY", 4.0)], "state string, v double")
-    broadcast = bounded_side_join(big, side, ["state"], ["id"])
-    salted = bounded_side_join(big, side, ["state"], ["id"], max_rows=0, buckets=7)
-    assert "__salt" not in salted.columns
-    assert sorted(map(tuple, broadcast.select("id", "state", "v").collect())) == \
-        sorted(map(tuple, salted.select("id", "state", "v").collect()))
-    left = bounded_side_join(big, side.filter("state = 'TX'"), ["state"], ["id"], how="left", max_rows=0)
-    assert left.count() == 200 * 2 + 100
-
-
 def test_swap_axes_sort_and_preview(spark):
     from gridpanel.operators.ordering import preview, sort_rows
     from gridpanel.operators.reshape import swap_axes
