@@ -190,7 +190,11 @@ def _unplanes(data: bytes) -> np.ndarray:
 
 
 def _spread(docs: DataFrame, corpus: Corpus, shards: int) -> DataFrame:
-    """Token occurrences by shard, as one packed row per shard and run of texts."""
+    """Token occurrences by shard, as one packed row per shard and run of texts.
+
+    An owner is twice the text's number in its run, plus one for a learning text. Only the
+    first row of a run carries its document ids and token counts.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -203,32 +207,33 @@ def _spread(docs: DataFrame, corpus: Corpus, shards: int) -> DataFrame:
                 order = np.lexsort((word, shard))
                 word, context, doc, shard = word[order], context[order], doc[order], shard[order]
                 rows, number = [], number + 1
+                owner = 2 * doc + learn[first + doc]
+                about = ids.slice(first, len(run)).to_pylist(), np.bincount(doc).tolist()
                 starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
                 for a, b in zip(starts, np.append(starts[1:], len(shard))):
                     start = np.flatnonzero(np.append(True, word[a + 1:b] != word[a:b - 1]))
-                    own, code = np.unique(doc[a:b], return_inverse=True)
-                    rows.append((int(shard[a]), number, ids.take(pa.array(first + own)).to_pylist(), learn[first + own].tolist(),
+                    rows.append((int(shard[a]), number, *(about if a == 0 else (None, None)),
                                  word[a:b][start].tobytes(), _planes(np.diff(np.append(start, b - a))),
-                                 context[a:b].astype("<u4").tobytes(), _planes(code)))
-                kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), *[pa.binary()] * 4]
+                                 context[a:b].astype("<u4").tobytes(), _planes(owner[a:b])))
+                kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 4]
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                      names=["shard", "run", "docs", "learn", "words", "repeats", "contexts", "owners"])
+                                      names=["shard", "run", "docs", "lengths", "words", "repeats", "contexts", "owners"])
 
-    return docs.mapInArrow(spread, "shard int, run long, docs array<bigint>, learn array<boolean>, words binary, "
+    return docs.mapInArrow(spread, "shard int, run long, docs array<bigint>, lengths array<bigint>, words binary, "
                                    "repeats binary, contexts binary, owners binary")
 
 
 def _score_shard(table: pa.Table, corpus: Corpus, prior: float) -> pa.RecordBatch:
-    """Sums per document over the tokens of one shard, packed in one row per run of texts,
-    so that their number does not grow with documents times shards."""
-    rows = table.to_pydict()
+    """Sums per text over the tokens of one shard, packed in one row per run of texts."""
+    rows = table.select(["words", "repeats", "contexts", "owners"]).to_pydict()
     word = np.concatenate([np.repeat(np.frombuffer(w, np.uint64), _unplanes(n))
                            for w, n in zip(rows["words"], rows["repeats"])])
     context = np.frombuffer(b"".join(rows["contexts"]), "<u4").astype(np.uint64)
-    sizes = [len(d) for d in rows["docs"]]
-    doc = np.concatenate([_unplanes(o).astype(np.int64) + at
-                          for o, at in zip(rows["owners"], np.cumsum([0, *sizes]))])
-    learn = np.concatenate([np.array(x, bool) for x in rows["learn"]])[doc]
+    owners = [_unplanes(o) for o in rows["owners"]]
+    texts, codes = zip(*(np.unique(o >> 1, return_inverse=True) for o in owners))
+    sizes = [len(t) for t in texts]
+    doc = np.concatenate([code + at for code, at in zip(codes, np.cumsum([0, *sizes]))])
+    learn = np.concatenate(owners) & 1
     order = np.lexsort((context, word))
     word, context, doc, learn = word[order], context[order], doc[order], learn[order]
 
@@ -253,30 +258,42 @@ def _score_shard(table: pa.Table, corpus: Corpus, prior: float) -> pa.RecordBatc
     score = above[of_pair] - np.log10(counts + prior)[of_word]
 
     sums = [np.bincount(doc, weights=w, minlength=sum(sizes)) for w in
-            (None, counts[of_word] > 0, np.log10(counts + 0.5)[of_word], score)]
+            (counts[of_word] > 0, np.log10(counts + 0.5)[of_word], score)]
     ends = np.cumsum(sizes)
     packed = [b"".join(x[e - n:e].astype(kind).tobytes() for x, kind in zip(sums, _SUMS))
               for n, e in zip(sizes, ends)]
-    return pa.record_batch([table["run"].combine_chunks(), pa.array(rows["docs"], pa.list_(pa.int64())),
-                            pa.array(packed, pa.binary())], names=["run", "docs", "sums"])
+    gaps = [_planes(np.diff(t, prepend=0)) for t in texts]
+    return pa.record_batch([*(table[c].combine_chunks() for c in ("run", "docs", "lengths")),
+                            pa.array(gaps, pa.binary()), pa.array(packed, pa.binary())],
+                           names=["run", "docs", "lengths", "gaps", "sums"])
 
 
-_SUMS = ("<u4", "<u4", "<f8", "<f8")
+# Known tokens, unigram score and model score, whose stored logarithms have three decimals.
+_SUMS = ("<u4", "<f8", "<f4")
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add the packed sums of each run of texts over all shards."""
     for table in whole_groups(batches, "run"):
-        docs, sums = table["docs"].to_pylist(), [[] for _ in _SUMS]
-        for ids, data in zip(docs, table["sums"].to_pylist()):
+        rows, first, ids, lengths = table.to_pydict(), {}, [], []
+        for run, docs, n in zip(rows["run"], rows["docs"], rows["lengths"]):
+            if docs is not None:
+                first[run] = len(ids)
+                ids += docs
+                lengths += n
+        texts, sums = [], [[] for _ in _SUMS]
+        for run, gaps, data in zip(rows["run"], rows["gaps"], rows["sums"]):
+            texts.append(np.cumsum(_unplanes(gaps), dtype=np.int64) + first[run])
             at = 0
             for out, kind in zip(sums, _SUMS):
-                out.append(np.frombuffer(data, kind, len(ids), at))
-                at += len(ids) * np.dtype(kind).itemsize
+                out.append(np.frombuffer(data, kind, len(texts[-1]), at))
+                at += len(texts[-1]) * np.dtype(kind).itemsize
         # NULL ids are added up apart from all others.
-        ids = pa.array([i for d in docs for i in d], pa.int64()).dictionary_encode("encode")
+        ids = pa.array(ids, pa.int64()).dictionary_encode("encode")
         code = ids.indices.to_numpy()
-        added = [np.bincount(code, weights=np.concatenate(x), minlength=len(ids.dictionary)) for x in sums]
+        own = code[np.concatenate(texts)]
+        added = [np.bincount(code, weights=lengths, minlength=len(ids.dictionary)),
+                 *(np.bincount(own, weights=np.concatenate(x), minlength=len(ids.dictionary)) for x in sums)]
         yield pa.record_batch([ids.dictionary, *(pa.array(x.astype(np.int64)) for x in added[:2]),
                                *map(pa.array, added[2:])], names=["doc_id", "n_tokens", "n_known", "base", "score"])
 
@@ -302,7 +319,7 @@ def language_model_scores(docs: DataFrame, learn: Column, prior: float = 100.0)
                 yield _score_shard(table.slice(a, b - a), corpus, prior)
 
     parts = (_spread(rows, corpus, shards).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard")
-             .mapInArrow(score, "run long, docs array<bigint>, sums binary")
+             .mapInArrow(score, "run long, docs array<bigint>, lengths array<bigint>, gaps binary, sums binary")
              .repartition("run").sortWithinPartitions("run")
              .mapInArrow(_add_up, "doc_id long, n_tokens long, n_known long, base double, score double"))
     unit = float(np.log10(corpus.tokens + 0.5 * (corpus.distinct + 1)))
