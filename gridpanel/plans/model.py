@@ -260,10 +260,10 @@ def predictions_long(price_panel: DataFrame, model: PriceModel,
                        rel.alias("rel_error"), log10_positive(rel).alias("log_error"))
 
 
-def evaluate(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def evaluate(predictions: DataFrame, targets: Sequence[str] = SECTORS, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy over the test rows per target, plus an 'overall' row; one such set for each
     combination of the `by` columns."""
-    test = predictions.filter(F.col("in_test"))
+    test = predictions.filter(F.col("in_test") & F.col("target").isin(*targets))
     err = F.col("actual") - F.col("predicted")
     per = test.groupBy(*by, "target").agg(
         F.count(F.lit(1)).alias("test_rows"),
@@ -307,7 +307,7 @@ def backtest(price_panel: DataFrame, first_test_year: int = 2011) -> DataFrame:
         predicted = predicted + F.col("slopes")[i] * F.col(f).cast("double")
     scored = (table.select("test_year", "state", *NUMERIC_FEATURES, targets).join(weights, ["test_year", "target"])
               .withColumns({"predicted": predicted, "in_test": F.lit(True)}))
-    return evaluate(scored, ["test_year", "train_rows"]).select(
+    return evaluate(scored, by=["test_year", "train_rows"]).select(
         "test_year", "target", "train_rows", "test_rows", "rmse", "r2")
 
 

@@ -212,6 +212,13 @@ def side_tables(parsed: DataFrame, matches: DataFrame, panel: DataFrame,
     }
 
 
+def scenario_report(parsed: DataFrame, panel: DataFrame, price_panel: DataFrame,
+                    model: PriceModel, k: int = 5) -> dict[str, DataFrame]:
+    """All answers to a batch of requests: the per-request answer and its side tables."""
+    matches = similar_periods(parsed, panel, k, with_state=True)
+    return {"answers": scenario_answers(parsed, model), **side_tables(parsed, matches, panel, price_panel)}
+
+
 def what_if_from_history(price_panel: DataFrame, model: PriceModel, month, factor: float,
                          digits: int = 2) -> DataFrame:
     """Each state's month scored as is and with its seven fuels scaled by `factor`.

@@ -83,6 +83,8 @@ def workbook_cells(content: bytes, sheet: str) -> Iterator[tuple[int, int, str]]
         strings = _shared_strings(archive)
         with archive.open(_sheet_member(archive, sheet)) as fh:
             for _, elem in ET.iterparse(fh):
+                if elem.tag == f"{{{_NS['m']}}}row":
+                    elem.clear()
                 if elem.tag != f"{{{_NS['m']}}}c":
                     continue
                 ref = _CELL_REF.match(elem.get("r", ""))
