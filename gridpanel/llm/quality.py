@@ -69,12 +69,13 @@ class ByteConvolution:
         tables, bias = np.zeros_like(self.tables), np.zeros_like(self.bias)
         ends = np.append(starts[1:], starts[-1] + HALF)
         half, used = np.nonzero((to_half != 0) & (top > 0))
-        for h in np.unique(half):
-            f = used[half == h] if len(half) < 2 else used[np.searchsorted(half, h):np.searchsorted(half, h, "right")]
-            at = starts[h] + out[starts[h]:ends[h]][:, f].argmax(0)
-            bias[f] += to_half[h, f]
-            for j in range(WIDTH):
-                tables[j][data[at + j], f] += to_half[h, f]
+        rows, first_used = np.unique(half, return_index=True)
+        at = np.empty(len(half), np.int64)
+        for h, i, k in zip(rows, first_used, np.append(first_used[1:], len(half))):
+            at[i:k] = starts[h] + out[starts[h]:ends[h]][:, used[i:k]].argmax(0)
+        np.add.at(bias, used, to_half[half, used])
+        for j in range(WIDTH):
+            np.add.at(tables[j], (data[at + j], used), to_half[half, used])
         return [tables, bias, head]
 
     def fit(self, texts: Sequence[bytes], labels: Sequence[int], epochs: int = 8, batch: int = 32,
