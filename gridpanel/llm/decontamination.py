@@ -4,7 +4,8 @@ Every benchmark item is cut into windows of `window` words. A document contains
 only if it contains all shingles of the window, so one necessary shingle is enough to find
 all candidates, and the rarest over the whole corpus gives the fewest. Its place in the
 window fixes where the window must begin, which the text's length can rule out; what is
-left is compared word for word.
+left is compared word for word. A window shorter than a shingle is looked up among all runs
+of as many words.
 
 The benchmark side is read in blocks of at most `block_bytes` of text, so what goes to each
 task is bounded; the documents are never shuffled.
@@ -30,8 +31,9 @@ class WindowIndex:
     """The distinct windows of a block of items and their shingles.
 
     windows: the words of each window joined by blanks; items: ids with that window;
-    sizes: words per window; keys: hash of every shingle; of, offset: its window and the
-    word where it begins.
+    sizes: words per window; short: the sizes below SHINGLE that occur; keys: hash of every
+    shingle, or of the whole window if that is short; of, offset: its window and the word
+    where it begins.
     """
 
     def __init__(self, items: list[tuple[str, str | None]], window: int):
@@ -44,7 +46,12 @@ class WindowIndex:
         self.items = [sorted(found[w]) for w in self.windows]
         self.sizes = np.array([w.count(b" ") + 1 for w in self.windows], np.int64)
         batch = WordBatch(self.windows, ALPHANUMERIC)
-        self.keys, self.of = batch.shingles(batch.hashes(), SHINGLE)
+        hashes = batch.hashes()
+        self.keys, self.of = batch.shingles(hashes, SHINGLE)
+        self.short = np.unique(self.sizes[self.sizes < SHINGLE]).tolist()
+        for size in self.short:
+            whole, of = batch.shingles(hashes, size)
+            self.keys[self.sizes[self.of] == size] = whole[self.sizes[of] == size]
         starts = np.searchsorted(self.of, np.arange(len(self.windows)))
         self.offset = np.arange(len(self.of)) - starts[self.of]
 
@@ -65,7 +72,10 @@ def word_list(text: str | None) -> list[bytes]:
 
 
 def _shingle_counts(docs: DataFrame, keys: np.ndarray) -> dict[int, int]:
-    """How often each of the shingles (sorted distinct hashes) occurs in all documents."""
+    """How often each of the shingles (sorted distinct hashes) occurs in all documents.
+
+    Short windows are not counted: they have one key only, so there is none to choose.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(keys) + 1, np.int64)
@@ -86,19 +96,23 @@ def _shingle_counts(docs: DataFrame, keys: np.ndarray) -> dict[int, int]:
 def _verified(index: WindowIndex, words: WordBatch) -> tuple[np.ndarray, np.ndarray]:
     """(first word, window) of every occurrence of a window in a batch of texts."""
     hashes = words.hashes()
-    found, doc = words.shingles(hashes, SHINGLE)
-    first = np.searchsorted(doc, np.arange(len(words.counts)))
     keys, begin = np.unique(index.keys, return_index=True)
     end = np.append(begin[1:], len(index.keys))
-    at = find(keys, found)
-    hit = np.flatnonzero(at < len(keys))
-    n = (end - begin)[at[hit]]
-    entry = np.repeat(begin[at[hit]], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    shingle, window = np.repeat(hit, n), index.of[entry]
-    text = doc[shingle]
-    start = words.first[text] + shingle - first[text] - index.offset[entry]
-    fits = (start >= words.first[text]) & (start + index.sizes[window] <= words.first[text + 1])
-    start, window = start[fits], window[fits]
+    starts, windows = [], []
+    for size in (SHINGLE, *index.short):
+        found, doc = words.shingles(hashes, size)
+        first = np.searchsorted(doc, np.arange(len(words.counts)))
+        at = find(keys, found)
+        hit = np.flatnonzero(at < len(keys))
+        n = (end - begin)[at[hit]]
+        entry = np.repeat(begin[at[hit]], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        shingle, window = np.repeat(hit, n), index.of[entry]
+        text = doc[shingle]
+        start = words.first[text] + shingle - first[text] - index.offset[entry]
+        fits = (start >= words.first[text]) & (start + index.sizes[window] <= words.first[text + 1])
+        starts.append(start[fits])
+        windows.append(window[fits])
+    start, window = np.concatenate(starts), np.concatenate(windows)
     data, a, b = words.data.tobytes(), words.starts.tolist(), words.ends.tolist()
     same = np.fromiter((
         data[a[s]:b[s + n - 1]] == w or b" ".join(data[a[i]:b[i]] for i in range(s, s + n)) == w

@@ -133,6 +133,18 @@ def test_benchmark_overlap(spark, docs, texts, block_bytes):
         assert r.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
 
 
+def test_benchmark_items_shorter_than_a_shingle(spark):
+    """They are found inside longer texts, at their ends and in texts of the same length."""
+    texts = ["we met Paris in may", "in new york and york new", "paris new", "new york", "york", "Paris"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([("p", "paris"), ("n", "New York"), ("m", "york and york new")],
+                                  "item_id string, text string")
+    found = {r.document.doc_id: ([tuple(h) for h in r.hits], r["items"], r.contaminated) for r in
+             decontamination.contamination(decontamination.benchmark_overlap(docs, items)).collect()}
+    assert found == {0: ([(2, 3)], ["p"], True), 1: ([(1, 6)], ["m", "n"], True), 2: ([(0, 1)], ["p"], True),
+                     3: ([(0, 2)], ["n"], True), 4: ([], [], False), 5: ([(0, 1)], ["p"], True)}
+
+
 @pytest.mark.parametrize("size", [16, 1])
 def test_exact_copies(docs, texts, size):
     """One-byte identifiers collide and must be replaced by longer ones."""
