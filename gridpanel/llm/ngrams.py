@@ -8,9 +8,12 @@ Its logarithm is a part that depends on the pair and is found where w is, and a
 depends on the context's count only and is found where v itself is a word. So all of a
 text's score, and its unigram score, can be read from tables that are split by word, and
 each word occurrence travels once: to the shard of its word, which counts the learning
-texts, builds its part of the trie and scores all texts with it. Words that make up more
-than a thousandth of the corpus are spread over all shards by their context; there are at
-most a thousand of them, and their counts are sent to every task.
+texts, builds its part of the trie and scores all texts with it. Repeats of a pair within a
+text travel as one row with their number.
+
+No shard has to hold a common word or pair whole. Words that make up more than a thousandth
+of the corpus, or than a shard should hold, are spread over all shards by their context, and
+pairs as common as that by run of texts. They are few, and their counts are sent to every task.
 
 The trie is stored in Elias-Fano form: words, pointers to their contexts, and contexts are
 non-decreasing sequences whose low bits are stored as bytes and whose high bits in unary.
@@ -18,7 +21,7 @@ non-decreasing sequences whose low bits are stored as bytes and whose high bits
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -127,14 +130,16 @@ class Trie:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Counts over the learning texts: tokens, distinct tokens, and the words that are more
-    than a thousandth of all texts' tokens (sorted hashes) with their learning counts."""
+    """Counts over the learning texts: tokens, distinct tokens, and the words and pairs that
+    are common in all texts (sorted hashes) with their learning counts."""
 
     tokens: int
     distinct: int
     everywhere: int
     hot: np.ndarray
     hot_counts: np.ndarray
+    hot_pairs: np.ndarray
+    hot_pair_counts: np.ndarray
 
     def unigram(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
@@ -154,30 +159,65 @@ def _tokens(run: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return h, np.append(END, h[:-1]), doc
 
 
-def _count(docs: DataFrame) -> Corpus:
+def _pair(word: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """Hash of each word with the 32 bits of its context that the trie keeps."""
+    return mix(word ^ mix(context & np.uint64(0xFFFFFFFF)))
+
+
+def _totals(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """How often each key occurs in all texts (n) and in the learning texts (c).
+
+    keys gets the words and contexts of a run of texts and returns hashes and the tokens
+    that they belong to.
+    """
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sums = np.zeros(0, np.uint64), np.zeros((2, 0), np.int64)
+        known, sums = np.zeros(0, np.uint64), np.zeros((2, 0), np.int64)
         for batch in text_slices(batches):
             learn = batch["learn"].to_numpy(zero_copy_only=False)
             for first, run in chunks(batch["text"].to_pylist(), 4_000_000):
-                h, _, doc = _tokens(run)
-                new, code = np.unique(h, return_inverse=True)
+                word, context, doc = _tokens(run)
+                key, at = keys(word, context)
+                new, code = np.unique(key, return_inverse=True)
                 seen = [np.bincount(code, minlength=len(new)),
-                        np.bincount(code[learn[first + doc]], minlength=len(new))]
-                keys, code = np.unique(np.append(keys, new), return_inverse=True)
-                sums = np.stack([np.bincount(code, weights=np.append(s, n)).astype(np.int64)
+                        np.bincount(code[learn[first + doc[at]]], minlength=len(new))]
+                known, code = np.unique(np.append(known, new), return_inverse=True)
+                sums = np.stack([np.bincount(code, weights=np.append(s, n), minlength=len(known)).astype(np.int64)
                                  for s, n in zip(sums, seen)])
-        yield pa.record_batch([pa.array(keys.view(np.int64)), *map(pa.array, sums)], names=["word", "n", "c"])
+        yield pa.record_batch([pa.array(known.view(np.int64)), *map(pa.array, sums)], names=["key", "n", "c"])
 
-    counts = docs.mapInArrow(count, "word long, n long, c long").groupBy("word").agg(
+    return docs.mapInArrow(count, "key long, n long, c long").groupBy("key").agg(
         F.sum("n").alias("n"), F.sum("c").alias("c"))
-    counts = staged(counts)
+
+
+def _common(totals: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and learning counts of the keys that occur more than `most` times."""
+    rows = totals.filter(F.col("n") > most).collect()
+    keys = np.array([r.key for r in rows], np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], np.array([r.c for r in rows], np.int64)[order]
+
+
+def _count(docs: DataFrame) -> Corpus:
+    counts = staged(_totals(docs, lambda word, context: (word, np.arange(len(word)))))
     total, learnt, distinct = counts.agg(F.sum("n"), F.sum("c"), F.count_if(F.col("c") > 0)).first()
-    hot = counts.filter(F.col("n") * HOT_SHARE > (total or 0)).orderBy("n").collect()
-    words = np.array([r.word for r in hot], np.int64).view(np.uint64)
-    order = np.argsort(words)
-    return Corpus(learnt or 0, distinct or 0, total or 0, words[order],
-                  np.array([r.c for r in hot], np.int64)[order])
+    most = min((total or 0) // HOT_SHARE, SHARD_TOKENS)
+    hot, hot_counts = _common(counts, most)
+
+    def common_pairs(word: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Both words of a common pair are common themselves.
+        common = find(hot, word) < len(hot)
+        at = np.flatnonzero(common & np.append(common[-1:], common[:-1]))
+        return _pair(word[at], context[at]), at
+
+    return Corpus(learnt or 0, distinct or 0, total or 0, hot, hot_counts,
+                  *_common(_totals(docs, common_pairs), most))
+
+
+def _with_common(counts: np.ndarray, keys: np.ndarray, common: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """A shard's own counts, replaced by the totals where a key is common."""
+    at = find(common, keys)
+    return np.where(at < len(common), np.append(totals, 0)[at], counts)
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -192,7 +232,7 @@ def _unplanes(data: bytes) -> np.ndarray:
 def _spread(docs: DataFrame, corpus: Corpus, shards: int) -> DataFrame:
     """Token occurrences by shard, as one packed row per shard and run of texts.
 
-    An owner is twice the text's number in its run, plus one for a learning text. Only the
+    Equal pairs of a text are one entry with the number of times it occurs. An owner is twice the text's number in its run, plus one for a learning text. Only the
     first row of a run carries its document ids and token counts.
     """
 
@@ -202,30 +242,39 @@ def _spread(docs: DataFrame, corpus: Corpus, shards: int) -> DataFrame:
             ids, learn = batch["doc_id"], batch["learn"].to_numpy(zero_copy_only=False)
             for first, run in chunks(batch["text"].to_pylist(), 4_000_000):
                 word, context, doc = _tokens(run)
-                hot = find(corpus.hot, word) < len(corpus.hot)
-                shard = (mix(np.where(hot, word ^ mix(context), word)) % np.uint64(shards)).astype(np.int64)
-                order = np.lexsort((word, shard))
-                word, context, doc, shard = word[order], context[order], doc[order], shard[order]
                 rows, number = [], number + 1
-                owner = 2 * doc + learn[first + doc]
                 about = ids.slice(first, len(run)).to_pylist(), np.bincount(doc).tolist()
+                key = mix(word)
+                hot = np.flatnonzero(find(corpus.hot, word) < len(corpus.hot))
+                pair = _pair(word[hot], context[hot])
+                common = find(corpus.hot_pairs, pair) < len(corpus.hot_pairs)
+                key[hot] = np.where(common, mix(pair ^ mix(np.array([number], np.uint64))), pair)
+                shard = (key % np.uint64(shards)).astype(np.int64)
+                place = (doc.astype(np.uint64) << np.uint64(32)) | (context & np.uint64(0xFFFFFFFF))
+                order = np.lexsort((place, word, shard))
+                word, place, shard = word[order], place[order], shard[order]
+                new = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (place[1:] != place[:-1])))
+                times = np.diff(np.append(new, len(word)))
+                word, context, shard, doc = word[new], place[new], shard[new], doc[order[new]]
+                owner = 2 * doc + learn[first + doc]
                 starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
                 for a, b in zip(starts, np.append(starts[1:], len(shard))):
                     start = np.flatnonzero(np.append(True, word[a + 1:b] != word[a:b - 1]))
                     rows.append((int(shard[a]), number, *(about if a == 0 else (None, None)),
                                  word[a:b][start].tobytes(), _planes(np.diff(np.append(start, b - a))),
-                                 context[a:b].astype("<u4").tobytes(), _planes(owner[a:b])))
-                kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 4]
+                                 context[a:b].astype("<u4").tobytes(), _planes(owner[a:b]), _planes(times[a:b])))
+                kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 5]
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                      names=["shard", "run", "docs", "lengths", "words", "repeats", "contexts", "owners"])
+                                      names=["shard", "run", "docs", "lengths", "words", "repeats", "contexts", "owners",
+                                             "times"])
 
     return docs.mapInArrow(spread, "shard int, run long, docs array<bigint>, lengths array<bigint>, words binary, "
-                                   "repeats binary, contexts binary, owners binary")
+                                   "repeats binary, contexts binary, owners binary, times binary")
 
 
 def _score_shard(table: pa.Table, corpus: Corpus, prior: float) -> pa.RecordBatch:
     """Sums per text over the tokens of one shard, packed in one row per run of texts."""
-    rows = table.select(["words", "repeats", "contexts", "owners"]).to_pydict()
+    rows = table.select(["words", "repeats", "contexts", "owners", "times"]).to_pydict()
     word = np.concatenate([np.repeat(np.frombuffer(w, np.uint64), _unplanes(n))
                            for w, n in zip(rows["words"], rows["repeats"])])
     context = np.frombuffer(b"".join(rows["contexts"]), "<u4").astype(np.uint64)
@@ -233,21 +282,21 @@ def _score_shard(table: pa.Table, corpus: Corpus, prior: float) -> pa.RecordBatc
     texts, codes = zip(*(np.unique(o >> 1, return_inverse=True) for o in owners))
     sizes = [len(t) for t in texts]
     doc = np.concatenate([code + at for code, at in zip(codes, np.cumsum([0, *sizes]))])
-    learn = np.concatenate(owners) & 1
+    times = np.concatenate([_unplanes(n) for n in rows["times"]])
+    learn = times * (np.concatenate(owners) & 1)
     order = np.lexsort((context, word))
-    word, context, doc, learn = word[order], context[order], doc[order], learn[order]
+    word, context, doc, times, learn = word[order], context[order], doc[order], times[order], learn[order]
 
     new_word = np.append(True, word[1:] != word[:-1])
     new_pair = new_word | np.append(True, context[1:] != context[:-1])
     of_word, of_pair = np.cumsum(new_word) - 1, np.cumsum(new_pair) - 1
     words = word[new_word]
-    counts = np.bincount(of_word, weights=learn)
-    hot = find(corpus.hot, words)
-    counts = np.where(hot < len(corpus.hot), np.append(corpus.hot_counts, 0)[hot], counts)
+    counts = _with_common(np.bincount(of_word, weights=learn), words, corpus.hot, corpus.hot_counts)
     share = corpus.unigram(counts)
 
-    pairs = np.bincount(of_pair, weights=learn)
     owner = of_word[new_pair]
+    pairs = _with_common(np.bincount(of_pair, weights=learn), _pair(words[owner], context[new_pair]),
+                         corpus.hot_pairs, corpus.hot_pair_counts)
     kept = pairs > 0
     has = np.bincount(owner[kept], minlength=len(words)) > 0
     pointers = np.append(0, np.cumsum(np.bincount(owner[kept], minlength=len(words))[has]))
@@ -257,7 +306,7 @@ def _score_shard(table: pa.Table, corpus: Corpus, prior: float) -> pa.RecordBatc
     above = np.where(np.isnan(found), np.log10(prior * share[owner]), found)
     score = above[of_pair] - np.log10(counts + prior)[of_word]
 
-    sums = [np.bincount(doc, weights=w, minlength=sum(sizes)) for w in
+    sums = [np.bincount(doc, weights=times * w, minlength=sum(sizes)) for w in
             (counts[of_word] > 0, np.log10(counts + 0.5)[of_word], score)]
     ends = np.cumsum(sizes)
     packed = [b"".join(x[e - n:e].astype(kind).tobytes() for x, kind in zip(sums, _SUMS))

@@ -199,7 +199,9 @@ def test_connected_components(spark):
     assert {r.node: r.component for r in found} == {**{i: 0 for i in range(31)}, 40: 40, 41: 40, 50: 40}
 
 
-def test_language_model(docs, texts):
+@pytest.mark.parametrize("shard_tokens", [ngrams.SHARD_TOKENS, 300])
+def test_language_model(docs, texts, monkeypatch, shard_tokens):
+    monkeypatch.setattr(ngrams, "SHARD_TOKENS", shard_tokens)
     tokens = {i: [*re.findall("[^\x20\x09-\x0D]+", lower(t)), None] for i, t in texts.items()}
     learn = {i for i in texts if i % 2 == 0}
     one = Counter(w for i in learn for w in tokens[i])
@@ -215,6 +217,17 @@ def test_language_model(docs, texts):
         assert abs(r.score - exact) <= 0.001 * len(mine)
 
 
+def test_no_shard_holds_a_common_word_pair_whole(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "SHARD_TOKENS", 2000)
+    docs = spark.range(0, 800, 1, 16).select(
+        F.col("id").alias("doc_id"), F.lit(True).alias("learn"),
+        F.concat(F.repeat(F.lit("again "), 50), F.lit("and over "), F.col("id")).alias("text"))
+    corpus = ngrams._count(docs)
+    shards = ngrams._spread(docs, corpus, 22).groupBy("shard").agg(F.sum(F.octet_length("contexts") / 4).alias("n"))
+    assert corpus.everywhere == 800 * 54
+    assert max(r.n for r in shards.collect()) < 800
+
+
 def test_trie_reads_a_memory_map(tmp_path):
     words = np.sort(np.random.default_rng(0).integers(0, 1 << 63, 50, dtype=np.uint64))
     contexts = np.concatenate([np.arange(i + 1) * 7 for i in range(50)]).astype(np.uint64)
