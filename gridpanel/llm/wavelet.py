@@ -114,6 +114,26 @@ class WaveletMatrix:
             at = low
         return at
 
+    def places(self, value: int, block: int = 1 << 16) -> np.ndarray:
+        """Positions of all occurrences of value, selected `block` at a time."""
+        start, stop = self._range(value, self.n)
+        found = [np.zeros(0, np.int64)]
+        for first in range(start, stop, block):
+            at = np.arange(first, min(first + block, stop))
+            for level in reversed(range(self.bits)):
+                one = value >> (self.bits - 1 - level) & 1
+                before = self.before[level]
+                if one:
+                    at = at - self.zeros[level]
+                else:
+                    before = 64 * np.arange(len(before)) - before
+                word = np.searchsorted(before, at, side="right") - 1
+                same = np.unpackbits(self.planes[level].reshape(-1, 8)[word], axis=1, bitorder="little") == one
+                rank = np.cumsum(same, axis=1, dtype=np.uint8)
+                at = 64 * word + np.argmax(rank > (at - before[word])[:, None], axis=1)
+            found.append(at)
+        return np.concatenate(found)
+
     def decode(self) -> np.ndarray:
         """All values in order, by undoing the planes from the last to the first."""
         order = np.zeros(self.n, np.uint32 if self.bits > 16 else np.uint16)
@@ -169,12 +189,44 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     token_shards(docs, vocabulary, end_id).write.option("compression", "zstd").parquet(path)
 
 
+def _part_starts(shards: DataFrame) -> dict[int, int]:
+    """How many ids lie before each part."""
+    totals = shards.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
+    return dict(zip([r.part for r in totals], np.cumsum([0, *[r.n for r in totals]]).tolist()))
+
+
+def find_tokens(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """Where token ids occur in written token files, read from the planes without decoding.
+
+    One row per shard and distinct id that occurs in it: part, shard, token, n and positions,
+    which count the ids before each occurrence as `start` of `read_documents` does.
+    """
+    shards = spark.read.schema(SHARD).parquet(path)
+    before, wanted = _part_starts(shards), sorted(set(tokens))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                part, shard, start, planes = (batch[c][row].as_py() for c in ("part", "shard", "start", "planes"))
+                matrix = WaveletMatrix.from_bytes(planes)
+                for token in wanted:
+                    places = matrix.places(token)
+                    if len(places):
+                        yield pa.record_batch(
+                            [pa.array([part], pa.int32()), pa.array([shard], pa.int32()), pa.array([token], pa.int64()),
+                             pa.array([len(places)], pa.int64()),
+                             pa.array([places + before[part] + start], pa.list_(pa.int64()))],
+                            names=["part", "shard", "token", "n", "positions"])
+
+    return shards.select("part", "shard", "start", "planes").mapInArrow(
+        search, "part int, shard int, token long, n long, positions array<bigint>")
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Documents of written token files: doc_id, start (ids of all earlier documents),
     n_tokens and ids_crc32 (of the ids as little-endian unsigned 32-bit integers)."""
     shards = spark.read.schema(SHARD).parquet(path)
-    totals = shards.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
-    before = dict(zip([r.part for r in totals], np.cumsum([0, *[r.n for r in totals]]).tolist()))
+    before = _part_starts(shards)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

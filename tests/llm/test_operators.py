@@ -78,6 +78,20 @@ def test_token_files_round_trip(spark, docs, texts, tmp_path):
         at += len(ids)
 
 
+def test_tokens_are_found_in_written_files(spark, docs, texts, tmp_path):
+    model, path = Tokenizer.from_file(vocabulary("word_bpe_49k.json")), str(tmp_path / "tokens")
+    wavelet.token_shards(docs, vocabulary("word_bpe_49k.json"), shard_tokens=500).write.parquet(path)
+    ids = np.array([t for text in texts.values() for t in [*model.encode(text, add_special_tokens=False).ids, 2]])
+    common = Counter(ids.tolist()).most_common(5)
+    found = defaultdict(list)
+    for r in wavelet.find_tokens(spark, path, [2, 2, 1 << 20, *[t for t, _ in common]]).collect():
+        assert r.n == len(r.positions) > 0
+        found[r.token] += r.positions
+    assert found.keys() == {2, *[t for t, _ in common]}
+    for token, places in found.items():
+        assert sorted(places) == np.flatnonzero(ids == token).tolist()
+
+
 def test_wavelet_matrix_rank_select_access():
     ids = np.random.default_rng(1).integers(0, 300, 1000)
     shard = wavelet.WaveletMatrix.from_bytes(wavelet.WaveletMatrix.build(ids).to_bytes())
@@ -85,6 +99,7 @@ def test_wavelet_matrix_rank_select_access():
     for value in (0, 7, 299):
         places = np.flatnonzero(ids == value)
         assert [shard.select(value, k) for k in range(len(places) + 1)] == [*places, -1]
+        assert shard.places(value, 2).tolist() == places.tolist()
         assert shard.rank(value, 500) == (places < 500).sum()
     assert [shard.access(i) for i in range(20)] == ids[:20].tolist()
     assert shard.rank(100_000, 1000) == 0
