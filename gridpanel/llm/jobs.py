@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.llm import (chat, chunking, decontamination, neardup, ngrams, packing, quality, samples,
-                           staging, tokencounts, toxicity, wavelet)
+from gridpanel.llm import (chat, chunking, decontamination, negatives, neardup, ngrams, packing,
+                           quality, samples, sharding, spelling, staging, tokencounts, toxicity, wavelet)
 from gridpanel.sources.tables import read_table
 
 
@@ -102,3 +102,18 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Class of near copies of every document, with the class's size."""
     return neardup.near_copies(read_table(spark, root, "documents"))
+
+
+def labelled_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector."""
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents written into 16 shards of nearly equal bytes, and each one's place there."""
+    placed = sharding.shard_documents(read_table(spark, root, "documents"), staging.new_folder(spark))
+    text = F.coalesce("document.text", F.lit(""))
+    return placed.select("document.doc_id", sharding.size_in_bytes("document.text").alias("size"),
+                         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard",
+                         F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+                         F.col("slot").alias("virtual_slot"))
