@@ -135,7 +135,8 @@ def read_shards(spark: SparkSession, path: str, document: StructType) -> DataFra
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = written.groupBy("shard", "part").agg(F.count("*").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    return (written.select("shard", "slot", "document", "part", "_metadata.row_index").join(parts, "part")
+    # One small row per file of file_bytes, so even the parts of 100 TB fit into every task.
+    return (written.select("shard", "slot", "document", "part", "_metadata.row_index").join(F.broadcast(parts), "part")
             .select("shard", "slot", "document", (F.col("start") + F.col("row_index")).alias("position")))
 
 
