@@ -17,7 +17,8 @@ from gridpanel.plans import audit, cleaning, panels, prices, quarantine, reports
 from gridpanel.plans import model as price_model
 from gridpanel.sources.model_store import load_model
 from gridpanel.sources.panel_files import load_serving_panels
-from gridpanel.sources.sinks import read_output, reuse, write_tables
+from gridpanel.sources.published import read_output, write_tables
+from gridpanel.sources.sinks import reuse
 from gridpanel.sources.tables import Tables
 
 

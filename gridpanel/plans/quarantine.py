@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridpanel.constants import FUEL_CODES, MONTH_COLUMNS, STORAGE_CODE
 from gridpanel.functions.numeric import placeholder_or_decimal
 from gridpanel.operators.lookups import categorize
-from gridpanel.sources.sinks import read_output, write_tables
+from gridpanel.sources.published import read_output, write_tables
 
 ACCEPTED = "accepted_lines"
 QUARANTINED = "quarantined_lines"

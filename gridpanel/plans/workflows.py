@@ -1,6 +1,6 @@
 """The three entry points that write output: cleaning, training and what-if scoring.
 
-Each one publishes its output as a unit (see `gridpanel.sources.sinks`), so a
+Each one publishes its output as a unit (see `gridpanel.sources.published`), so a
 rerun, also after a stop part-way, leaves the same tables.
 """
 
@@ -17,7 +17,8 @@ from gridpanel.constants import FIRST_YEAR, FUELS, LAST_YEAR, SECTORS
 from gridpanel.plans import cleaning, model as price_model, panels, prices, scenarios
 from gridpanel.sources.model_store import save_model
 from gridpanel.sources.panel_files import write_panel_csv
-from gridpanel.sources.sinks import materialize, new_version, publish, published, read_output, write_tables
+from gridpanel.sources.published import Table, change, current, new_folder, write_tables, written
+from gridpanel.sources.sinks import materialize
 
 # Names of the written tables.
 FUEL_MONTHLY = "fuel_monthly"
@@ -26,17 +27,17 @@ STATE_MONTHLY = "state_monthly"
 PRICES = "prices"
 GENERATION_TABLES = (FUEL_MONTHLY, STATE_ANNUAL, STATE_MONTHLY)
 
-# Generation tables are stored by year, so that a range of years can be replaced.
-YEAR_PARTITION = {FUEL_MONTHLY: ["year"], STATE_ANNUAL: ["year"], STATE_MONTHLY: ["year"]}
+# Generation tables are stored in parts by year, so that a range of years can be replaced.
+YEARS = {FUEL_MONTHLY: "year(date)", STATE_ANNUAL: "year", STATE_MONTHLY: "year(date)"}
 
 
 def _generation_tables(records: DataFrame, first_year: int, last_year: int) -> dict[str, DataFrame]:
     lines = cleaning.clean_generation_lines(records, first_year, last_year)
     totals = materialize(cleaning.category_totals(lines))
     return {
-        FUEL_MONTHLY: cleaning.fuel_monthly_from_totals(totals).withColumn("year", F.year("date")),
+        FUEL_MONTHLY: cleaning.fuel_monthly_from_totals(totals),
         STATE_ANNUAL: cleaning.state_annual_from_totals(totals),
-        STATE_MONTHLY: cleaning.state_monthly_from_totals(totals).withColumn("year", F.year("date")),
+        STATE_MONTHLY: cleaning.state_monthly_from_totals(totals),
     }
 
 
@@ -50,7 +51,7 @@ def run_cleaning(records: DataFrame, retail: DataFrame, codes: DataFrame, out_ro
     """
     tables = _generation_tables(records, first_year, last_year)
     tables[PRICES] = prices.clean_prices(retail, codes)
-    counts = write_tables(tables, out_root, YEAR_PARTITION)
+    counts = write_tables(tables, out_root, YEARS)
     spark = records.sparkSession
     return spark.createDataFrame([(name, int(counts[name])) for name in tables],
                                  "table_name string, row_count bigint")
@@ -60,20 +61,17 @@ def reload_years(records: DataFrame, out_root: str, first_year: int, last_year:
     """Rebuild the generation tables for report years first_year..last_year only.
 
     A new version of the tables is published with the chosen years as computed, also where
-    they are empty now, and all other years as they were. Returns the new state_monthly
-    rows of the chosen years.
+    they are empty now. All other years stay as they are, also those that an overlapping run
+    publishes meanwhile. Returns the new state_monthly rows of the chosen years.
     """
     if not (FIRST_YEAR <= first_year <= last_year <= LAST_YEAR):
         raise ValueError(f"years must lie within {FIRST_YEAR}..{LAST_YEAR}")
-    spark = records.sparkSession
-    new = tables = _generation_tables(records, first_year, last_year)
-    if published(spark, out_root):
-        tables = {PRICES: read_output(spark, out_root, PRICES)}
-        for name, rows in new.items():
-            others = read_output(spark, out_root, name).filter(~F.col("year").between(first_year, last_year))
-            tables[name] = rows.unionByName(others)
-    write_tables(tables, out_root, YEAR_PARTITION)
-    return new[STATE_MONTHLY].drop("year")
+    tables = _generation_tables(records, first_year, last_year)
+    new = {name: written(rows, out_root, name, YEARS[name]) for name, rows in tables.items()}
+    chosen = lambda year: first_year <= int(year) <= last_year
+    change(records.sparkSession, out_root, lambda catalog: catalog.updated(
+        {name: catalog.tables.get(name, table).with_parts(table, chosen) for name, table in new.items()}))
+    return tables[STATE_MONTHLY]
 
 
 class TrainingPaths:
@@ -86,10 +84,17 @@ class TrainingPaths:
         self.price_panel = os.path.join(root, "price_panel.csv")
 
 
+MODEL = "training"
+
+
 def saved_training(spark: SparkSession, root: str) -> TrainingPaths | None:
     """Files of the newest complete training run under `root`, None if there is none."""
-    version = published(spark, root)
-    return TrainingPaths(version) if version else None
+    run = current(spark, root).tables.get(MODEL)
+    return TrainingPaths(os.path.join(root, run.parts[""])) if run else None
+
+
+def _publish_training(spark: SparkSession, root: str, folder: str) -> None:
+    change(spark, root, lambda catalog: catalog.updated({MODEL: Table("", {"": folder})}))
 
 
 def run_training(inputs: panels.PanelInputs, root: str,
@@ -102,11 +107,12 @@ def run_training(inputs: panels.PanelInputs, root: str,
     states = price_model.panel_states(table)
     train = table.filter(~price_model.split_flag(seed))
     fitted = price_model.fit_price_model(train, states)
-    paths = TrainingPaths(new_version(root))
+    folder = new_folder()
+    paths = TrainingPaths(os.path.join(root, folder))
     save_model(fitted, table.sparkSession, paths.model)
     write_panel_csv(panel, paths.generation_panel)
     write_panel_csv(table, paths.price_panel)
-    publish(table.sparkSession, paths.root)
+    _publish_training(table.sparkSession, root, folder)
     return price_model.evaluate(price_model.predictions_long(table, fitted, seed))
 
 
@@ -127,9 +133,9 @@ def compare_label_policies(inputs: panels.PanelInputs, root: str,
     for policy, rows in (("observed", train.filter("complete")), ("zero_labels", train)):
         fitted = price_model.fit_price_model(rows, states)
         if policy == "observed":
-            paths = TrainingPaths(new_version(root))
-            save_model(fitted, spark, paths.model)
-            publish(spark, paths.root)
+            folder = new_folder()
+            save_model(fitted, spark, TrainingPaths(os.path.join(root, folder)).model)
+            _publish_training(spark, root, folder)
         scores = price_model.evaluate(price_model.predictions_long(table.filter("complete"), fitted, seed))
         results.append(scores.select(F.lit(policy).alias("policy"), "target",
                                      F.lit(rows.count()).cast("long").alias("train_rows"), "test_rows", "rmse", "r2"))

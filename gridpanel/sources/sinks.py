@@ -1,21 +1,8 @@
-"""Writing named output tables under a root folder, one complete version at a time.
-
-Every run writes its tables to a new version folder and then adds the version's name to the
-list of published ones; readers take the newest on that list. A run that fails or stops
-part-way is never read, and nothing that is in use is overwritten or deleted. Old versions
-stay until someone removes them.
-"""
+"""Computing a table once for several readers within a job."""
 
 from __future__ import annotations
 
-import os
-import time
-import uuid
-from collections.abc import Mapping, Sequence
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
@@ -40,53 +27,3 @@ def reuse(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist()
-
-
-def new_version(root: str) -> str:
-    """Folder for a new version; later versions sort after earlier ones."""
-    return os.path.join(root, f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
-
-
-def publish(spark: SparkSession, version: str) -> None:
-    """Make a completely written version the one that readers see."""
-    root, name = os.path.split(version)
-    (spark.createDataFrame([(name,)], "version string").coalesce(1)
-     .write.mode("append").parquet(os.path.join(root, "published")))
-
-
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet table, without rows if nothing has been written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def published(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest published version under `root`, None if there is none."""
-    names = read_if_present(spark, os.path.join(root, "published"), "version string")
-    newest = names.agg(F.max("version")).first()[0]
-    return newest and os.path.join(root, newest)
-
-
-def write_tables(tables: Mapping[str, DataFrame], root: str,
-                 partition_by: Mapping[str, Sequence[str]] | None = None) -> dict[str, int]:
-    """Write a set of tables and publish them together; returns the rows of each."""
-    version, counts = new_version(root), {}
-    for name, df in tables.items():
-        path = os.path.join(version, name)
-        df.write.partitionBy(*(partition_by or {}).get(name, ())).parquet(path)
-        counts[name] = df.sparkSession.read.schema(df.schema).parquet(path).count()
-        spark = df.sparkSession
-    publish(spark, version)
-    return counts
-
-
-def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of the newest published version."""
-    version = published(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"nothing has been published under {root}")
-    return spark.read.parquet(os.path.join(version, name))

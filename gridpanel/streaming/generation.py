@@ -6,66 +6,59 @@ later, so every key is kept in the state store, on disk) -> a streaming aggregat
 (state, report_year, fuel_category) in update mode. Each micro-batch therefore
 carries the *current full totals* of the groups it touched, never deltas.
 
-The sink stores each micro-batch's totals in a folder of its own; the newest row of a group
-holds. Nothing stored earlier is overwritten, and a micro-batch replayed after a stop
-replaces only its own rows, so together with the checkpointed offsets and state each line
-counts exactly once. From time to time the totals of all groups are stored as a snapshot,
-from which readers start. A validation failure raises inside the micro-batch and stops the
-query.
+The sink updates the stored state_monthly table: it rewrites only the years that the
+micro-batch touched and publishes them together with the micro-batch's number, so a replay
+after a stop changes nothing, and together with the checkpointed offsets and state each line
+counts exactly once. A validation failure raises inside the micro-batch and stops the query.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridpanel.constants import FIRST_YEAR, LAST_YEAR, MONTH_COLUMNS
+from gridpanel.constants import FIRST_YEAR, FUELS, LAST_YEAR, MONTH_COLUMNS
 from gridpanel.plans.cleaning import state_monthly_from_totals, typed_generation_lines
 from gridpanel.schemas import GENERATION_RECORDS_SCHEMA
-from gridpanel.sources.sinks import read_if_present
+from gridpanel.sources.published import Catalog, change, read_output, read_table_parts, written
 
-TOTALS = "category_totals"
-SNAPSHOTS = "category_totals_snapshots"
+STATE_MONTHLY = "state_monthly"
 GROUP = ("state", "report_year", "fuel_category")
-VALUES = ("lines", *MONTH_COLUMNS, "annual_mwh")
-TOTALS_SCHEMA = ("state string, report_year int, fuel_category string, lines bigint, "
-                 + ", ".join(f"{m} double" for m in (*MONTH_COLUMNS, "annual_mwh")) + ", batch_id bigint")
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def current_totals(spark: SparkSession, table_root: str, snapshots_before: int | None = None) -> DataFrame:
-    """The newest totals of every group, from the newest snapshot (optionally the newest one
-    before a given micro-batch) and what came after it."""
-    snapshots = read_if_present(spark, os.path.join(table_root, SNAPSHOTS), TOTALS_SCHEMA)
-    if snapshots_before is not None:
-        snapshots = snapshots.filter(F.col("batch_id") < snapshots_before)
-    start = snapshots.agg(F.max("batch_id")).first()[0]
-    rows = read_if_present(spark, os.path.join(table_root, TOTALS), TOTALS_SCHEMA)
-    if start is not None:
-        rows = rows.filter(F.col("batch_id") > start).unionByName(snapshots.filter(F.col("batch_id") == start))
-    newest = rows.groupBy(*GROUP).agg(F.max_by(F.struct(*VALUES), "batch_id").alias("newest"))
-    return newest.select(*GROUP, "newest.*")
+class StateMonthlySink:
+    """foreachBatch sink that replaces the state-months whose totals changed.
 
+    query names the stream, so that its micro-batch numbers are told from those of others.
+    """
 
-class TotalsSink:
-    """foreachBatch sink that stores the totals each micro-batch updated."""
+    def __init__(self, table_root: str, query: str):
+        self.table_root, self.query = table_root, query
 
-    def __init__(self, table_root: str, snapshot_every: int = 100):
-        self.table_root, self.snapshot_every = table_root, snapshot_every
+    def __call__(self, totals: DataFrame, batch_id: int) -> None:
+        spark = totals.sparkSession
+        changed = state_monthly_from_totals(totals).persist()
+        years = [str(r.year) for r in changed.select(F.year("date").alias("year")).distinct().collect()]
 
-    def _write(self, totals: DataFrame, name: str, batch_id: int) -> None:
-        # One file, bounded by states, years and categories: it appears as a whole.
-        (totals.select(*GROUP, *VALUES).repartition(1).write.mode("overwrite")
-         .parquet(os.path.join(self.table_root, name, f"batch_id={batch_id}")))
+        def edit(catalog: Catalog) -> Catalog:
+            if not years or catalog.marks.get(self.query, -1) >= batch_id:
+                return catalog
+            table, rows = catalog.tables.get(STATE_MONTHLY), changed
+            if table:
+                # A total that is missing here did not change.
+                stored = read_table_parts(spark, self.table_root, table, years).alias("s")
+                rows = changed.alias("c").join(stored, ["state", "date"], "full").select(
+                    "state", "date", *[F.coalesce(f"c.{f}", f"s.{f}").alias(f) for f in FUELS])
+            # At most one row per state and month of these years.
+            new = written(rows.coalesce(1), self.table_root, STATE_MONTHLY, "year(date)")
+            merged = table.with_parts(new, years.__contains__) if table else new
+            return catalog.updated({STATE_MONTHLY: merged}, **{self.query: batch_id})
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        self._write(updates, TOTALS, batch_id)
-        if batch_id % self.snapshot_every == self.snapshot_every - 1:
-            self._write(current_totals(updates.sparkSession, self.table_root, batch_id), SNAPSHOTS, batch_id)
+        change(spark, self.table_root, edit)
+        changed.unpersist()
 
 
 def generation_updates(lines: DataFrame, first_year: int = FIRST_YEAR,
@@ -82,8 +75,7 @@ def generation_updates(lines: DataFrame, first_year: int = FIRST_YEAR,
 def start_generation_ingest(spark: SparkSession, source_dir: str, table_root: str,
                             checkpoint: str, available_now: bool = False,
                             processing_time: str = "1 minute",
-                            max_files_per_trigger: int | None = None,
-                            snapshot_every: int = 100) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the ingest of raw line files arriving under `source_dir`.
 
     `checkpoint` holds offsets and state; restart with the same folder to resume.
@@ -94,7 +86,7 @@ def start_generation_ingest(spark: SparkSession, source_dir: str, table_root: st
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(source_dir)
     writer = (generation_updates(lines).writeStream.outputMode("update")
-              .foreachBatch(TotalsSink(table_root, snapshot_every))
+              .foreachBatch(StateMonthlySink(table_root, checkpoint))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time)
@@ -109,4 +101,4 @@ def start_generation_ingest(spark: SparkSession, source_dir: str, table_root: st
 
 def read_state_monthly(spark: SparkSession, table_root: str) -> DataFrame:
     """The state_monthly table as of the last finished micro-batch of the ingest."""
-    return state_monthly_from_totals(current_totals(spark, table_root))
+    return read_output(spark, table_root, STATE_MONTHLY)

@@ -1,10 +1,11 @@
-"""The generation ingest: stops, replays, re-delivered lines and snapshots."""
+"""The generation ingest: stops, replays and re-delivered lines."""
 
 from __future__ import annotations
 
 import os
 
 from gridpanel.plans import cleaning
+from gridpanel.sources.published import current
 from gridpanel.sources.tables import Tables
 from gridpanel.streaming import generation as stream
 
@@ -14,23 +15,20 @@ def test_replay_after_a_stop_gives_the_batch_result(spark, small, tmp_path):
     landing, tables, checkpoint = (str(tmp_path / n) for n in ("landing", "tables", "checkpoint"))
 
     def ingest():
-        stream.start_generation_ingest(spark, landing, tables, checkpoint, available_now=True,
-                                       snapshot_every=2).awaitTermination()
+        stream.start_generation_ingest(spark, landing, tables, checkpoint, available_now=True).awaitTermination()
 
     parts = [given.filter("sheet_row % 3 = 0"), given.filter("sheet_row % 3 = 1"),
              given.filter("sheet_row % 3 < 1 or sheet_row % 3 = 2")]
     for part in parts:
         part.coalesce(1).write.mode("append").parquet(landing)
         ingest()
-    # As after a stop in the middle of the last micro-batch: not committed, and its folder empty.
+    # As after a stop between publishing and the commit of the last micro-batch.
     last = max(int(n) for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit())
     for name in (str(last), f".{last}.crc"):
         os.remove(os.path.join(checkpoint, "commits", name))
-    folder = os.path.join(tables, stream.TOTALS, f"batch_id={last}")
-    for name in os.listdir(folder):
-        os.remove(os.path.join(folder, name))
+    version = current(spark, tables).number
     ingest()
-    assert os.path.isdir(os.path.join(tables, stream.SNAPSHOTS))
+    assert current(spark, tables).number == version > 1
     key = ["state", "date"]
     got = stream.read_state_monthly(spark, tables).toPandas().sort_values(key).reset_index(drop=True)
     expected = cleaning.state_monthly(given).toPandas().sort_values(key).reset_index(drop=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridpanel import jobs
 from gridpanel.constants import FUELS, NUMERIC_FEATURES, SECTORS
 from gridpanel.plans import cleaning, model, panels, quarantine, scenarios, studies, workflows
-from gridpanel.sources.sinks import read_output
+from gridpanel.sources.published import read_output
 from gridpanel.sources.tables import Tables
 from tests.lines import line, records
 
