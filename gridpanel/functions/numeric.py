@@ -18,11 +18,8 @@ DECIMAL_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 # Decimal text that may carry surrounding blanks, as typed into a workbook cell.
 PADDED_DECIMAL = r"^\s*" + DECIMAL_PATTERN + r"\s*$"
 
-# The workbook placeholder for "nothing reported".
-PLACEHOLDER = r"^\s*\.\s*$"
-
-# Either of the two above, checked with one regular expression.
-PLACEHOLDER_OR_DECIMAL = r"^\s*(\.|" + DECIMAL_PATTERN + r")\s*$"
+# The workbook text for "nothing reported".
+PLACEHOLDER = "."
 
 
 def _col(c: str | Column) -> Column:
@@ -30,20 +27,19 @@ def _col(c: str | Column) -> Column:
 
 
 def placeholder_or_decimal(c: str | Column) -> Column:
-    """True when the text is NULL, the `.` placeholder or a decimal number."""
+    """True when the text is NULL, the `.` placeholder or a decimal number, which may have
+    white space around it."""
     c = _col(c)
-    return c.isNull() | c.rlike(PLACEHOLDER_OR_DECIMAL)
+    return c.isNull() | (c == PLACEHOLDER) | c.rlike(PADDED_DECIMAL)
 
 
 def placeholder_number(c: str | Column) -> Column:
     """Workbook text to double: `.` is 0, NULL stays NULL, numbers are read as is.
 
-    Call it only on text that passed `placeholder_or_decimal`: there the only text
-    that does not read as a number is the placeholder, so no second pattern match is
-    needed.
+    Call it only on text that passed `placeholder_or_decimal`.
     """
     c = _col(c)
-    return F.when(c.isNotNull(), F.coalesce(c.try_cast("double"), F.lit(0.0)))
+    return F.when(c == PLACEHOLDER, 0.0).otherwise(c.try_cast("double"))
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:

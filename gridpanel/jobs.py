@@ -13,7 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridpanel.plans import audit, cleaning, panels, prices, quarantine, reports, scenarios, studies, workflows
+from gridpanel.plans import (audit, cleaning, markets, panels, prices, quarantine, releases, reports, scenarios,
+                             studies, workflows)
 from gridpanel.plans import model as price_model
 from gridpanel.sources.model_store import load_model
 from gridpanel.sources.panel_files import load_serving_panels
@@ -163,6 +164,18 @@ def plant_histories(spark: SparkSession, root: str) -> DataFrame:
     return studies.plant_histories(clean_generation_records(spark, root))
 
 
+def publish_releases(spark: SparkSession, root: str, keep: int = 5) -> DataFrame:
+    """Publish state_monthly as known at each year's end; figures and revisions per release."""
+    return releases.publish_releases(Tables(spark, root).generation_records,
+                                     os.path.join(output_root(spark, root), "releases"), keep)
+
+
+def market_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """How few operators dominate each state's generation, per year."""
+    return markets.market_concentration(
+        cleaning.clean_generation_lines(Tables(spark, root).generation_records, also=("operator_name",)))
+
+
 # Prices.
 
 def clean_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -189,6 +202,24 @@ def price_series(spark: SparkSession, root: str, state: str = "New York") -> Dat
                                t.state_codes, state)
 
 
+def power_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Generation against sales per state and year."""
+    return markets.power_balance(state_monthly(spark, root), clean_prices(spark, root))
+
+
+def sector_yearbook(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, their yearly change and the average bill per customer sector."""
+    return markets.sector_yearbook(clean_prices(spark, root), Tables(spark, root).inflation_factors)
+
+
+def repair_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Prices with missing ones recovered; the repaired training table is written."""
+    repaired = reuse(markets.repaired_prices(clean_prices(spark, root), Tables(spark, root).inflation_factors))
+    write_tables({"repaired_price_panel": markets.repaired_price_panel(_panel(spark, root), repaired)},
+                 os.path.join(output_root(spark, root), "repaired"))
+    return repaired
+
+
 # Panels.
 
 def population_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -355,6 +386,24 @@ def train_on_observed_prices(spark, root):
         _inputs(spark, root), os.path.join(output_root(spark, root), "training-observed"))
 
 
+def train_nonlinear_price_model(spark, root):
+    """Fit and save curved price models per state; test predictions beside the linear ones."""
+    table, fitted = _fitted(spark, root)
+    return workflows.train_state_models(table, fitted, os.path.join(output_root(spark, root), "training-by-state"))
+
+
+def price_outlook(spark, root):
+    """Generation, population and prices until 2030 if the last ten years' trends continue."""
+    _, fitted = _fitted(spark, root)
+    return markets.price_outlook(_panel(spark, root), Tables(spark, root).census_population, fitted)
+
+
+def new_plant_revenue(spark, root, year: int = 2023):
+    """Revenue of one more typical plant per state and non-fossil fuel."""
+    table, fitted = _fitted(spark, root)
+    return markets.new_plant_revenue(clean_generation_records(spark, root), table, fitted, year)
+
+
 def price_model_backtest(spark, root, first_test_year: int = 2011):
     """Accuracy on each year of models fitted on all years before it."""
     return price_model.backtest(reuse(_price_panel(spark, root)), first_test_year)

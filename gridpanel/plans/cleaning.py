@@ -1,14 +1,16 @@
 """Cleaning of the plant-level generation lines into the monthly state tables.
 
 Plan shape: one scan of the raw lines (year filter and pumped-storage filter pushed
-into Parquet), validation and parsing on the map side, one shuffle on
-(source_file, sheet_row) to count exact repeats once, then one small aggregate on
+into Parquet), validation and parsing on the map side, one shuffle of the typed columns in
+use to count exact repeats once, then one small aggregate on
 (state, year, category) that every output is derived from. That aggregate has at most
 states x years x 7 rows whatever the input size, so the reshaping after it is cheap.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +47,11 @@ def _line_check(fuel_codes, first_year: int, last_year: int) -> Column:
 
 
 def typed_generation_lines(records: DataFrame, first_year: int = FIRST_YEAR,
-                           last_year: int = LAST_YEAR, fuel_codes=FUEL_CODES) -> DataFrame:
+                           last_year: int = LAST_YEAR, fuel_codes=FUEL_CODES,
+                           also: Sequence[str] = ()) -> DataFrame:
     """Validated, typed and classified raw lines of report years first_year..last_year,
-    repeats not yet removed. Works on batch and streaming input alike.
+    repeats not yet removed. Works on batch and streaming input alike. `also` names further
+    input columns to keep.
 
     Pumped-storage lines are dropped; an unknown or NULL fuel code, or month text that
     is neither `.` nor a decimal number, fails the job. `.` reads as 0 and NULL stays
@@ -63,38 +67,33 @@ def typed_generation_lines(records: DataFrame, first_year: int = FIRST_YEAR,
         categorize("aer_fuel_code", fuel_codes).alias("fuel_category"),
         "report_year",
         *[placeholder_number(m).alias(m) for m in MONTH_COLUMNS],
-        F.col("net_generation_mwh").cast("double").alias("net_generation_mwh"))
-
-
-RAW_LINE_COLUMNS = ("source_file", "sheet_row", "plant_id", "plant_state", "aer_fuel_code",
-                    "report_year", *MONTH_COLUMNS, "net_generation_mwh")
+        F.col("net_generation_mwh").cast("double").alias("net_generation_mwh"), *also)
 
 
 def clean_generation_lines(records: DataFrame, first_year: int = FIRST_YEAR,
-                           last_year: int = LAST_YEAR, fuel_codes=FUEL_CODES) -> DataFrame:
+                           last_year: int = LAST_YEAR, fuel_codes=FUEL_CODES,
+                           also: Sequence[str] = ()) -> DataFrame:
     """The clean lines: `typed_generation_lines` with each exact repeat (same
     source_file and sheet_row) counted once.
 
-    Copies agree in every column, so the repeats are folded with a distinct over the
-    raw columns the jobs read: a hash aggregate that combines copies on the map side
-    (a heavily repeated line leaves each task once) before the one shuffle. The
-    per-line validation and parsing then run after that shuffle, spread over all
-    reduce tasks whatever the layout of the input files.
+    Copies agree in every column, so any of them will do. Lines are validated and typed where
+    they are read; the hash aggregate then folds copies before the one shuffle, and numbers
+    that the caller does not use are pruned from it.
     """
-    selected = records.filter(
-        F.col("report_year").between(first_year, last_year)
-        & ~F.col("aer_fuel_code").eqNullSafe(STORAGE_CODE))
-    distinct = selected.select(*RAW_LINE_COLUMNS).distinct()
-    return typed_generation_lines(distinct, first_year, last_year, fuel_codes)
+    typed = typed_generation_lines(records, first_year, last_year, fuel_codes, also)
+    numbers = ("plant_id", "report_year", *MONTH_COLUMNS, "net_generation_mwh")
+    return typed.groupBy("source_file", "sheet_row", "state", "aer_fuel_code", *also).agg(
+        *[F.first(c).alias(c) for c in numbers]).withColumn(
+        "fuel_category", categorize("aer_fuel_code", fuel_codes)).select(*CLEAN_LINE_COLUMNS, *also)
 
 
-def category_totals(lines: DataFrame) -> DataFrame:
-    """Sums per (state, report_year, fuel_category), the state possibly NULL.
+def category_totals(lines: DataFrame, *also: str) -> DataFrame:
+    """Sums per (state, report_year, fuel_category, *also), the state possibly NULL.
 
     Columns: the keys, `lines` (line count), one sum per month column and
     `annual_mwh` (reported annual column); sums skip NULLs and are 0 without values.
     """
-    return lines.groupBy("state", "report_year", "fuel_category").agg(
+    return lines.groupBy("state", "report_year", "fuel_category", *also).agg(
         F.count(F.lit(1)).alias("lines"),
         *[sum_or_zero(m).alias(m) for m in MONTH_COLUMNS],
         sum_or_zero("net_generation_mwh").alias("annual_mwh"))
@@ -129,10 +128,11 @@ def state_annual_from_totals(totals: DataFrame) -> DataFrame:
         for f in FUELS])
 
 
-def state_monthly_from_totals(totals: DataFrame) -> DataFrame:
-    """Monthly MWh per state with one column per category; NULL where absent."""
-    long = _months_long(totals.filter(F.col("state").isNotNull()), ["state", "fuel_category"])
-    return long.groupBy("state", "date").agg(*[
+def state_monthly_from_totals(totals: DataFrame, *also: str) -> DataFrame:
+    """Monthly MWh per state (and the `also` columns) with one column per category; NULL
+    where absent."""
+    long = _months_long(totals.filter(F.col("state").isNotNull()), [*also, "state", "fuel_category"])
+    return long.groupBy(*also, "state", "date").agg(*[
         F.max(F.when(F.col("fuel_category") == f, F.col("units_mwh"))).alias(f) for f in FUELS])
 
 

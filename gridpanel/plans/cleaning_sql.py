@@ -14,7 +14,7 @@ def _category_case() -> str:
 
 
 def _month_value(m: str) -> str:
-    return (f"CASE WHEN {m} IS NULL THEN NULL WHEN trim({m}) = '.' THEN 0.0 "
+    return (f"CASE WHEN {m} IS NULL THEN NULL WHEN {m} = '.' THEN 0.0 "
             f"ELSE CAST(trim({m}) AS DOUBLE) END AS {m}")
 
 

@@ -41,22 +41,21 @@ def plant_histories(lines: DataFrame) -> DataFrame:
     return plants.withColumn("converted", F.col("first_code") != F.col("last_code"))
 
 
-def yearly_real_price(prices: DataFrame, inflation: DataFrame) -> DataFrame:
-    """Revenue per kWh sold to all sectors, in real cents, per state and year and for the
-    nation; a year without an inflation factor fails the job."""
+def yearly_price(prices: DataFrame) -> DataFrame:
+    """Revenue per kWh sold to all sectors, in nominal cents, per state and year and for the
+    nation."""
     sold = prices.filter((F.col("sector") == "all sectors") & F.col("revenue").isNotNull() & F.col("sales").isNotNull())
-    sums = (sold.select(F.explode(F.array("state", F.lit(NATION))).alias("state"), F.year("date").alias("year"),
+    return (sold.select(F.explode(F.array("state", F.lit(NATION))).alias("state"), F.year("date").alias("year"),
                         "revenue", "sales")
-            .groupBy("state", "year").agg(F.sum("revenue").alias("revenue"), F.sum("sales").alias("sales")))
-    nominal = sums.withColumn("price", ratio(100 * F.col("revenue"), F.col("sales")))
-    return deflate(nominal, inflation, F.col("year"), "price", "real_price").select("state", "year", "real_price")
+            .groupBy("state", "year").agg(ratio(100 * F.sum("revenue"), F.sum("sales")).alias("price")))
 
 
 def state_yearbook(panel: DataFrame, prices: DataFrame, inflation: DataFrame) -> DataFrame:
     """Generation, non-fossil share, population, use per person and real price of every
     state and year, and of the nation (state 'US').
 
-    Use per person adds up the months; months without population are left out.
+    Use per person adds up the months; months without population are left out. A year without
+    an inflation factor fails the job.
     """
     months = panel.select(F.explode(F.array("state", F.lit(NATION))).alias("state"), "date",
                           row_total(FUELS).alias("mwh"), row_total(NONFOSSIL).alias("nonfossil"), "population")
@@ -66,7 +65,8 @@ def state_yearbook(panel: DataFrame, prices: DataFrame, inflation: DataFrame) ->
         ratio(F.sum("nonfossil"), F.sum("mwh")).alias("nonfossil_share"),
         F.avg("population").alias("population"),
         sum_or_zero(ratio(1000 * F.col("mwh"), F.col("population"))).alias("kwh_per_person"))
-    return yearly.join(yearly_real_price(prices, inflation), ["state", "year"], "left")
+    priced = yearly.join(yearly_price(prices), ["state", "year"], "left")
+    return deflate(priced, inflation, F.col("year"), "price", "real_price").drop("price")
 
 
 def nonfossil_growth_and_price(state_monthly: DataFrame, real_prices: DataFrame,

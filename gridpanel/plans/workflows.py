@@ -13,11 +13,12 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpanel.constants import FIRST_YEAR, FUELS, LAST_YEAR, SECTORS
-from gridpanel.plans import cleaning, model as price_model, panels, prices, scenarios
+from gridpanel.constants import FIRST_YEAR, FUELS, LAST_YEAR, NUMERIC_FEATURES, SECTORS
+from gridpanel.plans import cleaning, model as price_model, panels, prices, scenarios, state_models
 from gridpanel.sources.model_store import save_model
 from gridpanel.sources.panel_files import write_panel_csv
-from gridpanel.sources.published import Table, change, current, new_folder, write_tables, written
+from gridpanel.sources.published import (Table, change, current, new_folder, read_output, write_tables,
+                                          written)
 from gridpanel.sources.sinks import materialize
 
 # Names of the written tables.
@@ -142,6 +143,23 @@ def compare_label_policies(inputs: panels.PanelInputs, root: str,
     return results[0].unionByName(results[1])
 
 
+STATE_MODELS = "state_price_models"
+
+
+def train_state_models(table: DataFrame, linear: price_model.PriceModel, out_root: str,
+                       seed: str = price_model.DEFAULT_SEED) -> DataFrame:
+    """Fit curved price models per state on the training rows, save them under `out_root`, and
+    set their predictions for the test rows beside those of the linear model."""
+    weights = state_models.fit_state_models(table.filter(~price_model.split_flag(seed)))
+    write_tables({STATE_MODELS: weights.coalesce(1)}, out_root)
+    entries = [F.struct(F.lit(t).alias("target"), F.col(t).alias("actual"), linear.prediction(t).alias("linear_predicted"))
+               for t in linear.targets]
+    test = table.filter(price_model.split_flag(seed)).select("state", "date", *NUMERIC_FEATURES, F.inline(F.array(*entries)))
+    saved = read_output(table.sparkSession, out_root, STATE_MODELS)
+    return state_models.with_state_predictions(test, saved, "linear_predicted").select(
+        "state", "date", "target", "actual", "linear_predicted", "predicted")
+
+
 def run_scenario_report(requests: DataFrame, codes: DataFrame, model: price_model.PriceModel,
                         history: DataFrame, price_panel: DataFrame, out_root: str) -> DataFrame:
     """Answer a batch of what-if requests with a fitted model and the current panels.

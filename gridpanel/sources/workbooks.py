@@ -1,12 +1,11 @@
 """Ingest of the yearly generation workbooks (`.xlsx`) into raw generation lines.
 
 Files are read with Spark's `binaryFile` source; one task decodes one workbook (a
-zip archive cannot be split) with a streaming XML parser and emits its cells as
-Arrow batches, so a large workbook never sits in memory as a whole. Everything else
-is DataFrame work: the year comes from the file name, the header row of each year
-comes from the sheet layout table, headers are normalised with the same expressions
-as `header_normalization`, and the kept columns are pivoted into one row per sheet
-row.
+zip archive cannot be split) with a streaming XML parser, so a large workbook never sits in
+memory as cells. The files are listed first and only those of the wanted years are read. A
+first pass reads each workbook's header row, found through the sheet layout table; its few
+headers are normalised with the same expressions as `header_normalization`. The second pass
+picks the columns found that way and emits one row per sheet row, so no cell is shuffled.
 
 Legacy binary `.xls` workbooks are not decoded; convert them to `.xlsx` first.
 """
@@ -14,6 +13,7 @@ Legacy binary `.xls` workbooks are not decoded; convert them to `.xlsx` first.
 from __future__ import annotations
 
 import io
+import itertools
 import posixpath
 import re
 import sys
@@ -29,9 +29,12 @@ from pyspark.sql import functions as F
 from gridpanel.constants import MONTH_ABBREVIATIONS, MONTH_COLUMNS
 from gridpanel.functions.dates import month_number
 from gridpanel.functions.text import is_kept_header, normalize_header
+from gridpanel.operators.guards import fail_when
 
 GENERATION_SHEET = "Page 1 Generation and Fuel Data"
 
+LINE_FIELDS = ("plant_id", "plant_state", "aer_fuel_code", *MONTH_COLUMNS, "net_generation_mwh")
+
 CELL_SCHEMA = "path string, sheet_row int, position int, value string"
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -39,6 +42,7 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 _BATCH_CELLS = 50_000
+_BATCH_ROWS = 5_000
 
 
 def _column_number(letters: str) -> int:
@@ -117,34 +121,43 @@ def _decode(batches: Iterator[pd.DataFrame], sheet: str) -> Iterator[pd.DataFram
                 yield pd.DataFrame({"path": path, "sheet_row": rows, "position": cols, "value": values})
 
 
-def _decode_with_header(batches: Iterator[pd.DataFrame], sheet: str) -> Iterator[pd.DataFrame]:
-    """Data cells of each file below its header row, labelled with the header text.
-
-    Cells arrive in sheet order, so the header row is seen before any data row;
-    rows above it (the preamble) are skipped.
-    """
+def _decode_headers(batches: Iterator[pd.DataFrame], sheet: str) -> Iterator[pd.DataFrame]:
+    """Cells of each file's header row; the file is not read further."""
     for batch in batches:
         for path, content, header_row in zip(batch["path"], batch["content"], batch["header_row"]):
-            header: dict[int, str] = {}
-            rows, heads, values = [], [], []
+            cells = itertools.takewhile(lambda cell: cell[0] <= header_row, workbook_cells(bytes(content), sheet))
+            found = [(path, c, v) for r, c, v in cells if r == header_row]
+            yield pd.DataFrame(found, columns=["path", "position", "header"])
+
+
+def _decode_lines(batches: Iterator[pd.DataFrame], sheet: str) -> Iterator[pd.DataFrame]:
+    """One row of LINE_FIELDS for each sheet row below the header that has any of them."""
+    def frame(path: str, rows: list[int], lines: list[dict]) -> pd.DataFrame:
+        table = pd.DataFrame(lines, columns=list(LINE_FIELDS), dtype=object)
+        table.insert(0, "path", path)
+        table.insert(1, "sheet_row", rows)
+        return table.where(table.notna(), None)
+
+    for batch in batches:
+        for path, content, header_row, fields in zip(*(batch[c] for c in ("path", "content", "header_row", "fields"))):
+            field_at = {f["position"]: f["field"] for f in fields}
+            rows, lines = [], []
             for r, c, v in workbook_cells(bytes(content), sheet):
-                if r == header_row:
-                    header[c] = v
-                elif r > header_row and c in header:
+                if r <= header_row or c not in field_at:
+                    continue
+                if not rows or rows[-1] != r:
+                    if len(rows) >= _BATCH_ROWS:
+                        yield frame(path, rows, lines)
+                        rows, lines = [], []
                     rows.append(r)
-                    heads.append(header[c])
-                    values.append(v)
-                    if len(rows) >= _BATCH_CELLS:
-                        yield pd.DataFrame({"path": path, "sheet_row": rows, "header": heads, "value": values})
-                        rows, heads, values = [], [], []
+                    lines.append({})
+                lines[-1][field_at[c]] = v
             if rows:
-                yield pd.DataFrame({"path": path, "sheet_row": rows, "header": heads, "value": values})
+                yield frame(path, rows, lines)
 
 
 def read_cells(spark: SparkSession, path_glob: str, sheet: str = GENERATION_SHEET) -> DataFrame:
     """Every non-empty cell of sheet `sheet` of the `.xlsx` files matching the glob."""
-    # The decoder uses only the standard library and pandas; shipping it with the task
-    # lets executors run it without this package on their Python path.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
     return files.mapInPandas(lambda it: _decode(it, sheet), CELL_SCHEMA)
@@ -156,28 +169,17 @@ def _with_year(df: DataFrame) -> DataFrame:
         "report_year", F.regexp_extract("source_file", r"((?:19|20)[0-9]{2})", 1).cast("int"))
 
 
-def read_labelled_cells(spark: SparkSession, path_glob: str, layouts: DataFrame,
-                        sheet: str = GENERATION_SHEET, first_year: int | None = None,
-                        last_year: int | None = None) -> DataFrame:
-    """Data cells of each workbook with their header text (path, sheet_row, header,
-    value). The header row of each file is its report year's row in `layouts`; a
-    file whose year has no layout fails the job. first_year and last_year (inclusive)
-    select files by the year in their name before any file is decoded."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = _with_year(spark.read.format("binaryFile").load(path_glob).select("path", "content"))
-    if first_year is not None:
-        files = files.filter(F.col("report_year") >= first_year)
-    if last_year is not None:
-        files = files.filter(F.col("report_year") <= last_year)
-    header_rows = layouts.select("report_year", "header_row").distinct()
-    located = files.join(header_rows, "report_year", "left")
-    checked = located.withColumn("header_row", F.coalesce(
-        F.when(F.col("header_row").isNull(),
-               F.raise_error(F.concat(F.lit("no sheet layout for "), F.col("source_file")))).cast("int"),
-        F.col("header_row")))
-    return checked.select("path", "content", "header_row").mapInPandas(
-        lambda it: _decode_with_header(it, sheet),
-        "path string, sheet_row int, header string, value string")
+def workbooks_of_years(spark: SparkSession, path_glob: str, first_year: int | None = None,
+                       last_year: int | None = None) -> DataFrame:
+    """path, source_file, report_year and content of the matching files, only of years
+    first_year..last_year by the year in their name. Other files are listed but not read."""
+    files = _with_year(spark.read.format("binaryFile").load(path_glob).select("path"))
+    wanted = files.filter((F.col("report_year") >= first_year if first_year is not None else F.lit(True))
+                          & (F.col("report_year") <= last_year if last_year is not None else F.lit(True)))
+    paths = [re.sub(r"([][{}*?,\\])", r"\\\1", r.path) for r in wanted.select("path").collect()]
+    if not paths:
+        return spark.createDataFrame([], "path string, content binary, source_file string, report_year int")
+    return _with_year(spark.read.format("binaryFile").load(paths).select("path", "content"))
 
 
 def _canonical(name):
@@ -195,34 +197,39 @@ def _canonical(name):
             .when(name == "plant id", F.lit("plant_id")))
 
 
-def generation_lines(cells: DataFrame) -> DataFrame:
-    """Raw generation lines from labelled workbook cells (see `read_labelled_cells`).
-
-    Headers are normalised and the kept ones mapped to line columns; the cells of one
-    sheet row are gathered into a small map (a hash aggregate) and read out per
-    column. Columns: source_file, report_year, sheet_row, plant_id, plant_state,
-    aer_fuel_code, the twelve month texts and net_generation_mwh.
-    """
-    named = _with_year(cells).withColumn("column_name", normalize_header("header"))
-    kept = named.filter(is_kept_header("column_name") | (F.col("column_name") == "plant id")) \
-                .withColumn("field", _canonical(F.col("column_name"))) \
-                .filter(F.col("field").isNotNull())
-    rows = kept.groupBy("source_file", "report_year", "sheet_row").agg(
-        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("cells"))
-    def get(field: str):
-        return F.try_element_at(F.col("cells"), F.lit(field))
-
-    return rows.select(
-        "source_file", "report_year", "sheet_row",
-        get("plant_id").cast("long").alias("plant_id"), get("plant_state").alias("plant_state"),
-        get("aer_fuel_code").alias("aer_fuel_code"), *[get(m).alias(m) for m in MONTH_COLUMNS],
-        get("net_generation_mwh").cast("double").alias("net_generation_mwh"))
+def _line_columns(headers: DataFrame) -> DataFrame:
+    """Per workbook the position of each line field; two headers for one field fail the job."""
+    named = headers.withColumn("column_name", normalize_header("header"))
+    kept = named.filter(is_kept_header("column_name") | (F.col("column_name") == "plant id")).select(
+        "path", "position", _canonical(F.col("column_name")).alias("field")).filter(F.col("field").isNotNull())
+    found = kept.groupBy("path").agg(F.collect_list(F.struct("position", "field")).alias("fields"),
+                                     F.count_distinct("field").alias("distinct"))
+    twice = F.when(F.size("fields") > F.col("distinct"), F.concat(F.lit("two columns for one field in "), "path"))
+    return fail_when(found, twice).select("path", "fields")
 
 
 def ingest_workbooks(spark: SparkSession, path_glob: str, layouts: DataFrame,
                      sheet: str = GENERATION_SHEET, first_year: int | None = None,
                      last_year: int | None = None) -> DataFrame:
     """Raw generation lines of the `.xlsx` workbooks matching `path_glob`, optionally
-    only those of report years first_year..last_year."""
-    return generation_lines(read_labelled_cells(spark, path_glob, layouts, sheet,
-                                                first_year, last_year))
+    only those of report years first_year..last_year.
+
+    The header row of each file is its report year's row in `layouts`; a file whose year has
+    no layout fails the job. Columns: source_file, report_year, sheet_row, plant_id,
+    plant_state, aer_fuel_code, the twelve month texts and net_generation_mwh.
+    """
+    # The decoder uses only the standard library and pandas; shipping it with the task
+    # lets executors run it without this package on their Python path.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    files = workbooks_of_years(spark, path_glob, first_year, last_year)
+    header_rows = layouts.select("report_year", "header_row").distinct()
+    located = files.join(F.broadcast(header_rows), "report_year", "left")
+    checked = fail_when(located, F.when(F.col("header_row").isNull(), F.concat(F.lit("no sheet layout for "), "source_file")))
+    headers = checked.select("path", "content", "header_row").mapInPandas(
+        lambda it: _decode_headers(it, sheet), "path string, position int, header string")
+    # One small row per workbook; the other side holds the files themselves.
+    lines = checked.join(F.broadcast(_line_columns(headers)), "path").select(
+        "path", "content", "header_row", "fields").mapInPandas(
+        lambda it: _decode_lines(it, sheet), f"path string, sheet_row int, {', '.join(f'{f} string' for f in LINE_FIELDS)}")
+    numbers = {"plant_id": F.col("plant_id").cast("long"), "net_generation_mwh": F.col("net_generation_mwh").cast("double")}
+    return _with_year(lines).withColumns(numbers).select("source_file", "report_year", "sheet_row", *LINE_FIELDS)

@@ -20,13 +20,13 @@ def one_col(spark, values, schema="v string"):
 
 
 def test_placeholder_numbers(spark):
-    df = one_col(spark, [".", " .", "12.5", "-3", None, " 8953.626", "1e3", ".5", "5.", "+2E-1"])
+    df = one_col(spark, [".", "12.5", "-3", None, " 8953.626", "1e3", ".5", "5.", "+2E-1"])
     out = df.select(placeholder_or_decimal("v").alias("ok"), placeholder_number("v").alias("x")).collect()
     assert all(r.ok for r in out)
-    assert [r.x for r in out] == [0.0, 0.0, 12.5, -3.0, None, 8953.626, 1000.0, 0.5, 5.0, 0.2]
+    assert [r.x for r in out] == [0.0, 12.5, -3.0, None, 8953.626, 1000.0, 0.5, 5.0, 0.2]
 
 
-@pytest.mark.parametrize("bad", ["abc", "", "NaN", "Infinity", "1d", "0x10", "1.2.3", "--5", "1e", "n/a"])
+@pytest.mark.parametrize("bad", ["abc", "", "NaN", "Infinity", "1d", "0x10", "1.2.3", "--5", "1e", "n/a", " .", ". "])
 def test_non_numbers_are_rejected(spark, bad):
     assert not one_col(spark, [bad]).select(placeholder_or_decimal("v")).first()[0]
 

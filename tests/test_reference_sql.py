@@ -11,6 +11,7 @@ import pytest
 
 from gridpanel import jobs
 from gridpanel.plans import cleaning_sql as C
+from gridpanel.plans import markets_sql as M
 from gridpanel.plans import panels_sql as P
 
 TABLES = ("generation_records", "retail_prices", "state_codes", "inflation_factors",
@@ -50,6 +51,11 @@ CASES = {
     "price_rank_extremes_residential": (jobs.price_rank_extremes_residential, P.PRICE_RANK_EXTREMES_RESIDENTIAL_SQL),
     "describe_price_panel": (jobs.describe_price_panel, P.DESCRIBE_PRICE_PANEL_SQL),
     "typical_values": (jobs.typical_values, P.TYPICAL_VALUES_SQL),
+    "market_concentration": (jobs.market_concentration, M.MARKET_CONCENTRATION_SQL),
+    "power_balance": (jobs.power_balance, M.POWER_BALANCE_SQL),
+    "sector_yearbook": (jobs.sector_yearbook, M.SECTOR_YEARBOOK_SQL),
+    "repair_prices": (jobs.repair_prices, M.REPAIR_PRICES_SQL),
+    "publish_releases": (jobs.publish_releases, M.PUBLISH_RELEASES_SQL),
     "split_assignment": (jobs.split_assignment, P.SPLIT_ASSIGNMENT_SQL),
 }
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import zipfile
 
+import pytest
+
 from gridpanel.sources.workbooks import GENERATION_SHEET, ingest_workbooks, read_cells
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -62,3 +64,15 @@ def test_ingest_reads_header_row_and_mixed_cells(spark, tmp_path):
     assert b.plant_state is None and b.aer_fuel_code == "WND" and b.netgen_jan == "3"
     assert ingest_workbooks(spark, str(folder / "*.xlsx"), layouts, first_year=2016).count() == 0
     assert ingest_workbooks(spark, str(folder / "*.xlsx"), layouts, first_year=2001, last_year=2015).count() == 2
+    # A damaged workbook of another year is listed, but not read.
+    (folder / "gen_2017_[a].xlsx").write_bytes(b"not a workbook")
+    assert ingest_workbooks(spark, str(folder / "*.xlsx"), layouts, last_year=2015).count() == 2
+    with pytest.raises(Exception, match="no sheet layout for gen_2017"):
+        ingest_workbooks(spark, str(folder / "*.xlsx"), layouts).collect()
+
+
+def test_two_columns_for_one_field_fail(spark, tmp_path):
+    write_xlsx(str(tmp_path / "gen_2015.xlsx"), {6: [("A", "s", 0), ("B", "s", 1)], 7: [("A", "n", 1)]}, ["State", "Plant State"])
+    layouts = spark.createDataFrame([(2015, 6)], "report_year int, header_row int")
+    with pytest.raises(Exception, match="two columns for one field"):
+        ingest_workbooks(spark, str(tmp_path / "*.xlsx"), layouts).collect()
