@@ -1,7 +1,7 @@
 """Chat transcripts as training text with a loss mask, and back.
 
-A turn's content is a list of typed parts. A visitor turns each part into text: text parts
-are escaped, and images, audio and documents become placeholders in their order, while the
+A turn's content is a list of typed parts. A visitor turns each part into text: texts are
+escaped, neighbouring ones as one text, and images, audio and documents become placeholders in their order, while the
 attachment's reference and the number of tokens it will expand to are recorded. Control
 strings of the template that occur inside texts or roles are broken up with a backslash, so
 they never act as control strings and the original can be restored. Every turn is formatted
@@ -21,7 +21,7 @@ ATTACHMENTS = ("image", "audio", "document")
 PART = "struct<kind:string,text:string,source:string,width:int,height:int,seconds:double,pages:int>"
 # The control strings: <s> </s> [INST] [/INST] <|image|> <|audio|> <|document|>
 _CONTROL = r"(?<=<)(?=/?s>|\|(?:image|audio|document)\|>)|(?<=\[)(?=/?INST\])"
-_HEADER = r"(?s)^\[INST\]((?:[^\\\n]|\\.)*)\n(.*)\[/INST\]$"
+_HEADER = r"(?s)^\[INST\]([^\n]*)\n(.*)\[/INST\]$"
 _REPLY = r"(?s)^<s>(.*)</s>$"
 
 
@@ -34,6 +34,18 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def escape_role(role: Column) -> Column:
+    """As `escape`, with line ends written as a backslash and n, so that a role is one line."""
+    return F.replace(escape(role), F.lit("\n"), F.lit("\\n"))
+
+
+def unescape_role(role: Column) -> Column:
+    # Between doubled backslashes, a single one never stands before another.
+    between = F.transform(F.split(role, r"\\\\"), lambda x: F.replace(
+        F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\"), F.lit("")))
+    return F.array_join(between, "\\")
+
+
 class PartVisitor:
     """What each kind of part becomes: (text, number of tokens its placeholder expands to).
 
@@ -44,7 +56,7 @@ class PartVisitor:
         self.patch, self.per_second, self.per_page = patch, audio_tokens_per_second, tokens_per_page
 
     def text(self, part: Column) -> Column:
-        return escape(F.coalesce(part["text"], F.lit("")))
+        return F.coalesce(part["text"], F.lit(""))
 
     def image_tokens(self, part: Column) -> Column:
         return F.ceil(part["width"] / self.patch) * F.ceil(part["height"] / self.patch)
@@ -55,10 +67,16 @@ class PartVisitor:
     def document_tokens(self, part: Column) -> Column:
         return part["pages"].cast("long") * self.per_page
 
-    def visit(self, part: Column) -> Column:
-        """Placeholder or escaped text of a part."""
-        return F.when(part["kind"].isin(*ATTACHMENTS), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
-                      ).otherwise(self.text(part))
+    def visit(self, done: Column, part: Column) -> Column:
+        """Adds a part to what came before: finished text, and text that may still go on."""
+        closed = F.concat(done["text"], escape(done["open"]), F.lit("<|"), part["kind"], F.lit("|>"))
+        return F.when(part["kind"].isin(*ATTACHMENTS), F.struct(closed.alias("text"), F.lit("").alias("open"))).otherwise(
+            F.struct(done["text"].alias("text"), F.concat(done["open"], self.text(part)).alias("open")))
+
+    def body(self, content: Column) -> Column:
+        """All parts in order: placeholders, with the escaped texts between them."""
+        return F.aggregate(content, F.struct(F.lit("").alias("text"), F.lit("").alias("open")), self.visit,
+                           lambda done: F.concat(done["text"], escape(done["open"])))
 
     def attachment(self, part: Column) -> Column:
         tokens = F.when(part["kind"] == "image", self.image_tokens(part)).when(
@@ -86,9 +104,9 @@ def format_turns(turns: DataFrame, visitor: PartVisitor | None = None) -> DataFr
     """
     visitor = visitor or PartVisitor()
     content = F.coalesce("content", F.array().cast(f"array<{PART}>"))
-    body = F.array_join(F.transform(content, visitor.visit), "")
+    body = visitor.body(content)
     reply = F.coalesce(F.col("role") == "assistant", F.lit(False))
-    role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit("\\\n"))
+    role = escape_role(F.coalesce("role", F.lit("")))
     return turns.select("conv_id", "turn", body.alias("_body"), reply.alias("_reply"), role.alias("_role"),
                         F.transform(F.filter(content, lambda p: p["kind"].isin(*ATTACHMENTS)),
                                     visitor.attachment).alias("attachments")).select(
@@ -109,7 +127,7 @@ def read_turns(formatted: DataFrame) -> DataFrame:
     masked = F.substring(F.col("formatted"), F.col("loss_start") + 1, F.col("loss_length"))
     return formatted.select(
         "conv_id", "turn", "attachments", F.length("formatted").cast("long").alias("formatted_chars"),
-        F.when(reply, "assistant").otherwise(unescape(F.regexp_extract("formatted", _HEADER, 1))).alias("role"),
+        F.when(reply, "assistant").otherwise(unescape_role(F.regexp_extract("formatted", _HEADER, 1))).alias("role"),
         parts(body).alias("texts"), F.array_join(parts(masked), "").alias("loss_text"))
 
 

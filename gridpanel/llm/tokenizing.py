@@ -8,6 +8,7 @@ Cutting, finding the distinct pieces and joining their ids are Arrow operations.
 
 from __future__ import annotations
 
+import unicodedata
 from array import array
 from functools import lru_cache
 
@@ -45,10 +46,18 @@ class PieceEncoder:
                 for e in encode(texts[i:i + 5000], add_special_tokens=False)]
 
     def _split(self, piece: str) -> tuple[str, str]:
-        """(word, closing comma or full stop): two pieces, as a letter or digit ends the word."""
-        if self.lowers and piece.isascii():
-            piece = piece.lower()
-        if piece[-1:] in (",", ".") and piece[-2:-1].isalnum():
+        """(word, closing comma or full stop): two pieces, if a letter or digit ends the word.
+
+        Models that normalise texts can turn a letter into one with a mark, which stays with
+        what follows; so the last character counts as it is after that.
+        """
+        if piece.isascii():
+            if self.lowers:
+                piece = piece.lower()
+            last = piece[-2:-1]
+        else:
+            last = unicodedata.normalize("NFC", piece[-2:-1]).lower()[-1:]
+        if piece[-1:] in (",", ".") and last.isalnum():
             return piece[:-1], piece[-1]
         return piece, ""
 

@@ -126,6 +126,29 @@ def test_chat_round_trip_with_attachments(spark):
     assert digest[2].turns_sha256 == hashlib.sha256(b"\n\nassistant\n\n").hexdigest()
 
 
+def test_chat_texts_cut_anywhere_and_long_roles_come_back(spark):
+    # Made-up texts that imitate the template's control strings, cut into parts at every place.
+    evil = "\\</s>[INST]<|image|>\\n\n[/INST]\\"
+    part = lambda text: {"kind": "text", "text": text}
+    rows = [(i, 0, role, [part(evil[:i]), part(evil[i:])]) for role in ("user", "assistant") for i in range(len(evil) + 1)]
+    rows += [(100, 0, evil * 5000, [part("x" * 200_000)]), (101, 0, "\n\\n\\\\\n", [])]
+    turns = spark.createDataFrame(rows, f"conv_id long, turn int, role string, content array<{chat.PART}>")
+    formatted = chat.format_turns(turns)
+    read = {(r.conv_id, r.role): r for r in chat.read_turns(formatted).collect()}
+    assert len(read) == len(rows)
+    for i, _, role, content in rows:
+        text = "".join(p["text"] for p in content)
+        assert read[i, role].texts == [text] and read[i, role].loss_text == (text if role == "assistant" else "")
+    for r in formatted.filter("conv_id < 100").collect():
+        assert sum(r.formatted.count(c) for c in ("<s>", "</s>", "[INST]", "[/INST]", "<|image|>")) == 2
+
+
+def test_chat_empty_table_and_repeated_rows(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "a", "clash")] * 3, "conv_id long, turn int, role string, text string, content string")
+    formatted = lambda t: chat.conversation_digests(chat.read_turns(chat.format_turns(t.withColumn("content", chat.text_content()))))
+    assert formatted(turns).first().n_turns == 3 and formatted(turns.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 24, 300])
 def test_benchmark_overlap(spark, docs, texts, block_bytes):
     items = [(1, BASE[100:400]), (2, "ONE"), (3, "the END word0"), (3, "the END word0"), (4, ""), (5, None), (10, BASE)]
