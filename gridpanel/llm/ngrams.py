@@ -100,7 +100,7 @@ class Trie:
 
     @classmethod
     def pack(cls, words: np.ndarray, pointers: np.ndarray, contexts: np.ndarray, values: np.ndarray) -> bytes:
-        """words: sorted distinct hashes; contexts: 32-bit hashes, sorted within the range
+        """words: sorted distinct hashes; contexts: 32-bit numbers, sorted within the range
         pointers[i] to pointers[i + 1] of each word."""
         owner = np.repeat(np.arange(len(words), dtype=np.uint64), np.diff(pointers))
         least = float(values.min(initial=0))
@@ -160,8 +160,8 @@ def _tokens(run: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _pair(word: np.ndarray, context: np.ndarray) -> np.ndarray:
-    """Hash of each word with the 32 bits of its context that the trie keeps."""
-    return mix(word ^ mix(context & np.uint64(0xFFFFFFFF)))
+    """Hash of each word with its context."""
+    return mix(word ^ mix(context))
 
 
 def _totals(docs: DataFrame, keys: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -232,8 +232,9 @@ def _unplanes(data: bytes) -> np.ndarray:
 def _spread(docs: DataFrame, corpus: Corpus, shards: int) -> DataFrame:
     """Token occurrences by shard, as one packed row per shard and run of texts.
 
-    Equal pairs of a text are one entry with the number of times it occurs. An owner is twice the text's number in its run, plus one for a learning text. Only the
-    first row of a run carries its document ids and token counts.
+    Equal pairs of a text are one entry with the number of times it occurs. An owner is twice
+    the text's number in its run, plus one for a learning text. Only the first row of a run
+    carries its document ids and token counts.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,19 +251,21 @@ def _spread(docs: DataFrame, corpus: Corpus, shards: int) -> DataFrame:
                 common = find(corpus.hot_pairs, pair) < len(corpus.hot_pairs)
                 key[hot] = np.where(common, mix(pair ^ mix(np.array([number], np.uint64))), pair)
                 shard = (key % np.uint64(shards)).astype(np.int64)
-                place = (doc.astype(np.uint64) << np.uint64(32)) | (context & np.uint64(0xFFFFFFFF))
+                # Brings equal pairs of a text together; which ones are equal, the full hashes say.
+                place = (doc.astype(np.uint64) << np.uint64(32)) | (context >> np.uint64(32))
                 order = np.lexsort((place, word, shard))
-                word, place, shard = word[order], place[order], shard[order]
-                new = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (place[1:] != place[:-1])))
+                word, place, context, shard = word[order], place[order], context[order], shard[order]
+                new = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (place[1:] != place[:-1])
+                                               | (context[1:] != context[:-1])))
                 times = np.diff(np.append(new, len(word)))
-                word, context, shard, doc = word[new], place[new], shard[new], doc[order[new]]
+                word, context, shard, doc = word[new], context[new], shard[new], doc[order[new]]
                 owner = 2 * doc + learn[first + doc]
                 starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
                 for a, b in zip(starts, np.append(starts[1:], len(shard))):
                     start = np.flatnonzero(np.append(True, word[a + 1:b] != word[a:b - 1]))
                     rows.append((int(shard[a]), number, *(about if a == 0 else (None, None)),
                                  word[a:b][start].tobytes(), _planes(np.diff(np.append(start, b - a))),
-                                 context[a:b].astype("<u4").tobytes(), _planes(owner[a:b]), _planes(times[a:b])))
+                                 context[a:b].tobytes(), _planes(owner[a:b]), _planes(times[a:b])))
                 kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 5]
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                       names=["shard", "run", "docs", "lengths", "words", "repeats", "contexts", "owners",
@@ -277,7 +280,7 @@ def _score_shard(table: pa.Table, corpus: Corpus, prior: float) -> pa.RecordBatc
     rows = table.select(["words", "repeats", "contexts", "owners", "times"]).to_pydict()
     word = np.concatenate([np.repeat(np.frombuffer(w, np.uint64), _unplanes(n))
                            for w, n in zip(rows["words"], rows["repeats"])])
-    context = np.frombuffer(b"".join(rows["contexts"]), "<u4").astype(np.uint64)
+    context = np.frombuffer(b"".join(rows["contexts"]), np.uint64)
     owners = [_unplanes(o) for o in rows["owners"]]
     texts, codes = zip(*(np.unique(o >> 1, return_inverse=True) for o in owners))
     sizes = [len(t) for t in texts]
@@ -300,9 +303,11 @@ def _score_shard(table: pa.Table, corpus: Corpus, prior: float) -> pa.RecordBatc
     kept = pairs > 0
     has = np.bincount(owner[kept], minlength=len(words)) > 0
     pointers = np.append(0, np.cumsum(np.bincount(owner[kept], minlength=len(words))[has]))
-    trie = Trie(Trie.pack(words[has], pointers, context[new_pair][kept],
+    # The trie keeps small numbers for the shard's contexts, in the order of their hashes.
+    number = np.unique(context[new_pair], return_inverse=True)[1].astype(np.uint64)
+    trie = Trie(Trie.pack(words[has], pointers, number[kept],
                           np.log10(pairs[kept] + prior * share[owner[kept]])))
-    found = trie.lookup(words[owner], context[new_pair])
+    found = trie.lookup(words[owner], number)
     above = np.where(np.isnan(found), np.log10(prior * share[owner]), found)
     score = above[of_pair] - np.log10(counts + prior)[of_word]
 

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -261,11 +262,26 @@ def test_no_shard_holds_a_common_word_pair_whole(spark, monkeypatch):
         F.col("id").alias("doc_id"), F.lit(True).alias("learn"),
         F.concat(F.repeat(F.lit("again "), 50), F.lit("and over "), F.col("id")).alias("text"))
     corpus = ngrams._count(docs)
-    shards = ngrams._spread(docs, corpus, 22).groupBy("shard").agg(F.sum(F.octet_length("contexts") / 4).alias("n"))
+    shards = ngrams._spread(docs, corpus, 22).groupBy("shard").agg(F.sum(F.octet_length("contexts") / 8).alias("n"))
     assert corpus.everywhere == 800 * 54
     assert max(r.n for r in shards.collect()) < 800
 
 
+@pytest.mark.parametrize("shift", [0, 32])
+def test_contexts_that_share_half_of_their_hash_stay_apart(shift):
+    """One word after two contexts: once in the first text, twice in the second."""
+    none = np.zeros(0, np.uint64)
+    corpus = ngrams.Corpus(3, 1, 3, none, none, none, none)
+    contexts = np.array([5 << shift, (5 << shift) + (1 << (32 - shift))], np.uint64)
+    row = {"run": [1], "docs": [[8, 9]], "lengths": [[1, 2]], "words": [np.array([77], np.uint64).tobytes()],
+           "repeats": [ngrams._planes(np.array([2]))], "contexts": [contexts.tobytes()],
+           "owners": [ngrams._planes(np.array([1, 3]))], "times": [ngrams._planes(np.array([1, 2]))]}
+    sums = ngrams._score_shard(pa.table(row), corpus, 1.0)["sums"][0].as_py()
+    share = float(corpus.unigram(np.array([3]))[0])
+    expected = [n * math.log10((n + share) / 4) for n in (1, 2)]
+    assert np.frombuffer(sums[-8:], "<f4") == pytest.approx(expected, abs=0.002)
+
+
 def test_trie_reads_a_memory_map(tmp_path):
     words = np.sort(np.random.default_rng(0).integers(0, 1 << 63, 50, dtype=np.uint64))
     contexts = np.concatenate([np.arange(i + 1) * 7 for i in range(50)]).astype(np.uint64)
