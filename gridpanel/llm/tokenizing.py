@@ -51,14 +51,14 @@ class PieceEncoder:
         Models that normalise texts can turn a letter into one with a mark, which stays with
         what follows; so the last character counts as it is after that.
         """
-        if piece.isascii():
-            if self.lowers:
-                piece = piece.lower()
+        if self.lowers and piece.isascii():
+            piece = piece.lower()
+        if piece[-1:] in (",", "."):
             last = piece[-2:-1]
-        else:
-            last = unicodedata.normalize("NFC", piece[-2:-1]).lower()[-1:]
-        if piece[-1:] in (",", ".") and last.isalnum():
-            return piece[:-1], piece[-1]
+            if not last.isascii():
+                last = unicodedata.normalize("NFC", last).lower()[-1:]
+            if last.isalnum():
+                return piece[:-1], piece[-1]
         return piece, ""
 
     def _of_pieces(self, pieces: list[str]) -> pa.Array:
