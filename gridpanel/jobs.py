@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridpanel.operators.ordering import preview, sort_rows
 from gridpanel.plans import (audit, cleaning, markets, panels, prices, quarantine, releases, reports, scenarios,
                              studies, workflows)
 from gridpanel.plans import model as price_model
@@ -137,6 +138,12 @@ def record_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return audit.record_value_quantiles(Tables(spark, root).generation_records)
 
 
+def preview_generation_lines(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The raw lines loaded last, to look at new workbooks before they are cleaned."""
+    return preview(Tables(spark, root).generation_records, ["loaded_at", "source_file", "sheet_row"], n,
+                   [True, False, False])
+
+
 def etl_results(spark: SparkSession, root: str) -> DataFrame:
     """Run the cleaning job, replacing its four tables; row count per table."""
     t = Tables(spark, root)
@@ -354,7 +361,7 @@ def state_yearbook(spark, root):
     t, out = Tables(spark, root), os.path.join(output_root(spark, root), "yearbook")
     book = studies.state_yearbook(_panel(spark, root), prices.clean_prices(t.retail_prices, t.state_codes),
                                   t.inflation_factors)
-    write_tables({"state_yearbook": book.orderBy("state", "year")}, out)
+    write_tables({"state_yearbook": sort_rows(book, ["state", "year"])}, out)
     return read_output(spark, out, "state_yearbook")
 
 

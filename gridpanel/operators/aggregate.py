@@ -20,11 +20,6 @@ def sum_by(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFr
     return df.groupBy(*keys).agg(*[sum_or_zero(c).alias(c) for c in columns])
 
 
-def mean_by(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Unweighted mean of many columns by keys."""
-    return df.groupBy(*keys).agg(*[F.avg(c).alias(c) for c in columns])
-
-
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of each column.
 

@@ -17,6 +17,6 @@ def sort_rows(df: DataFrame, keys: Sequence[str], descending: Sequence[bool] | N
     return df.orderBy(*order)
 
 
-def preview(df: DataFrame, keys: Sequence[str], n: int = 5) -> DataFrame:
+def preview(df: DataFrame, keys: Sequence[str], n: int = 5, descending: Sequence[bool] | None = None) -> DataFrame:
     """The first n rows in key order (a top-n, planned without a full sort)."""
-    return sort_rows(df, keys).limit(n)
+    return sort_rows(df, keys, descending).limit(n)

@@ -1,7 +1,7 @@
 """Cleaning of the monthly retail price sheet and inflation adjustment.
 
-The price sheet and the lookups are small and of fixed size; each lookup is broadcast
-after a size check, so these jobs never shuffle the price rows for a join.
+The price sheet and the lookups are small and of fixed size. Joins carry no hint: Spark
+broadcasts a lookup when its measured size allows it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridpanel.constants import PRICE_END_YEAR, SECTOR_NAMES
 from gridpanel.functions.dates import month_start
-from gridpanel.operators.lookups import deflate, unknown_keys
+from gridpanel.operators.lookups import deflate, recode, unknown_keys
 from gridpanel.operators.reshape import pivot_unique
 
 CLEAN_PRICE_COLUMNS = ("state", "date", "sector", "customers", "price", "revenue", "sales")
@@ -27,13 +27,10 @@ def clean_prices(retail: DataFrame, codes: DataFrame, end_year: int = PRICE_END_
     Keeps rows whose area equals a state name exactly (regional roll-ups and the
     national total go) and whose year is below end_year. Prices stay nominal.
     """
-    lookup = codes.select(F.col("State").alias("stateDescription"),
-                                            F.col("shorthand").alias("state"))
-    return (retail.filter(F.col("year") < end_year)
-            .join(lookup, "stateDescription", "inner")
-            .select("state", month_start("year", "month").alias("date"),
-                    F.col("sectorName").alias("sector"),
-                    "customers", "price", "revenue", "sales"))
+    kept = recode(retail.filter(F.col("year") < end_year), "stateDescription", codes, "State", "shorthand",
+                  out="state", keep_unmatched=False)
+    return kept.select("state", month_start("year", "month").alias("date"), F.col("sectorName").alias("sector"),
+                       "customers", "price", "revenue", "sales")
 
 
 def unknown_price_areas(retail: DataFrame, codes: DataFrame) -> DataFrame:
@@ -66,5 +63,5 @@ def price_series(prices: DataFrame, codes: DataFrame, state: str = "New York",
     wanted = lookup.filter((F.col("shorthand") == state) | (F.col("State") == state)) \
                    .select(F.col("shorthand").alias("state"))
     return (prices.filter(F.col("sector").isin(*sectors))
-            .join(F.broadcast(wanted), "state", "left_semi")
+            .join(wanted, "state", "left_semi")
             .select("date", "sector", "price"))

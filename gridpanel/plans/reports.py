@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.constants import FUELS, NUMERIC_FEATURES, SECTORS
@@ -18,7 +18,7 @@ from gridpanel.functions.numeric import ratio, row_total, sum_or_zero
 from gridpanel.operators.aggregate import (abs_correlation_matrix, describe_columns,
                                            sum_by, typical_values)
 from gridpanel.operators.reshape import melt, pivot_unique
-from gridpanel.operators.windows import dense_rank_within, rank_extremes
+from gridpanel.operators.windows import dense_rank_within, rank_extremes, scale_to_max, standardize
 from gridpanel.plans.panels import zero_filled
 
 PANEL_MEASURES = (*FUELS, "population", *SECTORS)
@@ -46,10 +46,8 @@ def _month_sums(panel: DataFrame, after_year: int) -> DataFrame:
 
 
 def _per_fuel_scaled(sums: DataFrame, scale) -> DataFrame:
-    """Apply `scale(value, window)` to each fuel over the months, per fuel."""
-    long = melt(sums, ["month"], FUELS, "fuel", "s")
-    w = Window.partitionBy("fuel")
-    scaled = long.withColumn("v", scale(F.col("s"), w))
+    """Each fuel scaled over the months by a window operator (`standardize`, `scale_to_max`)."""
+    scaled = scale(melt(sums, ["month"], FUELS, "fuel", "v"), ["fuel"], ["v"])
     return scaled.groupBy("month").agg(*[
         F.max(F.when(F.col("fuel") == f, F.col("v"))).alias(f) for f in FUELS])
 
@@ -59,16 +57,12 @@ def seasonality_zscore(panel: DataFrame, after_year: int = 2010) -> DataFrame:
 
     Sample standard deviation; a fuel whose std is 0 or undefined gets NULLs.
     """
-    def z(s, w):
-        sd = F.stddev_samp(s).over(w)
-        return F.when(sd > 0, (s - F.avg(s).over(w)) / sd)
-    return _per_fuel_scaled(_month_sums(panel, after_year), z)
+    return _per_fuel_scaled(_month_sums(panel, after_year), standardize)
 
 
 def seasonality_of_peak(panel: DataFrame, after_year: int = 2010) -> DataFrame:
     """Calendar-month totals after `after_year` divided by the fuel's peak month."""
-    return _per_fuel_scaled(_month_sums(panel, after_year),
-                            lambda s, w: ratio(s, F.max(s).over(w)))
+    return _per_fuel_scaled(_month_sums(panel, after_year), scale_to_max)
 
 
 def per_capita_monthly(panel: DataFrame) -> DataFrame:

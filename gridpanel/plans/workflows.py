@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpanel.constants import FIRST_YEAR, FUELS, LAST_YEAR, NUMERIC_FEATURES, SECTORS
+from gridpanel.operators.reshape import append_by_name
 from gridpanel.plans import cleaning, model as price_model, panels, prices, scenarios, state_models
 from gridpanel.sources.model_store import save_model
 from gridpanel.sources.panel_files import write_panel_csv
@@ -140,7 +141,7 @@ def compare_label_policies(inputs: panels.PanelInputs, root: str,
         scores = price_model.evaluate(price_model.predictions_long(table.filter("complete"), fitted, seed))
         results.append(scores.select(F.lit(policy).alias("policy"), "target",
                                      F.lit(rows.count()).cast("long").alias("train_rows"), "test_rows", "rmse", "r2"))
-    return results[0].unionByName(results[1])
+    return append_by_name(results)
 
 
 STATE_MODELS = "state_price_models"

@@ -122,3 +122,11 @@ def test_record_quantiles_are_close_to_exact(spark, medium):
             exact_rank = max(1, math.ceil(p * n))
             lo, hi = max(1, exact_rank - int(0.01 * n) - 1), min(n, exact_rank + int(0.01 * n) + 1)
             assert vals[lo - 1] <= r[name] <= vals[hi - 1]
+
+
+def test_annual_totals_shuffle_no_month_columns(spark, small):
+    """Months are validated where lines are read, and dropped before repeats are removed."""
+    plan = cleaning.state_annual(Tables(spark, small).generation_records)._jdf.queryExecution().executedPlan().toString()
+    assert "first(net_generation_mwh" in plan and "first(netgen_jan" not in plan
+    monthly = cleaning.state_monthly(Tables(spark, small).generation_records)._jdf.queryExecution().executedPlan().toString()
+    assert "first(netgen_jan" in monthly and "first(net_generation_mwh" not in monthly
