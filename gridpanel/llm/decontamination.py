@@ -195,11 +195,6 @@ def contamination(overlap: DataFrame, share: float = 0.05) -> DataFrame:
         "contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * round(1 / share) >= F.col("n_words")))
 
 
-def items_digest(items: str) -> F.Column:
-    """SHA-256 of an array of ids joined by commas."""
-    return F.sha2(F.array_join(items, ","), 256)
-
-
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of docs that are not contaminated, with all their columns."""
     return (contamination(benchmark_overlap(docs, benchmark)).filter(~F.col("contaminated"))
