@@ -41,7 +41,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents in sequences of 2048 tokens, with their token ids."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(docs, vocabulary, keep_ids=True)
+    return packing.document_pieces(packing.pack_documents(docs, vocabulary), keep_ids=True)
 
 
 STAGES = [

@@ -27,8 +27,9 @@ def _remainder(of: int) -> Column:
 
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """Documents packed into sequences of 2048 tokens, one row per piece."""
-    return packing.pack_documents(read_table(spark, root, "documents"), _vocabulary("byte_bpe_50k.json"))
+    """Documents packed into sequences of 2048 tokens, one row per piece, read from there."""
+    return packing.document_pieces(
+        packing.pack_documents(read_table(spark, root, "documents"), _vocabulary("byte_bpe_50k.json")))
 
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:
@@ -95,8 +96,10 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Words, tokens and log probability of every document under a unigram subword model."""
-    return tokencounts.token_counts(read_table(spark, root, "documents"), _vocabulary("piece_bpe_32k.model"))
+    """Words, tokens and log probability of every document under a unigram subword model
+    whose probabilities are learned from all documents."""
+    docs = read_table(spark, root, "documents")
+    return tokencounts.token_counts(docs, tokencounts.learn_unigram(docs, _vocabulary("piece_bpe_32k.model")))
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

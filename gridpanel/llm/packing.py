@@ -3,26 +3,27 @@
 All documents form one long run of token ids, cut every `length` ids. Positions in that run
 come from a two-pass prefix sum: the first pass encodes the documents and counts ids within
 each partition, the second adds the ids of all earlier partitions. Only one total per
-partition passes through the driver. Sequences that lie inside one task are complete there;
-those that cross a border are joined from boundary records.
+partition passes through the driver. A task of the second pass writes the sequences that it
+holds whole; of those that cross its borders it writes boundary records, which one small
+shuffle joins.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.llm.staging import staged, text_slices
 from gridpanel.llm.tokenizing import encoder
 
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-          "sequence_id long, offset long")
+PIECE = ["doc_id", "start", "length", "doc_tokens", "offset"]
+RUNS = ("sequence_id long, offset long, n_ids long, ids binary, "
+        f"pieces array<struct<{', '.join(f'{c}: bigint' for c in PIECE)}>>")
 
 
 def encoded_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
@@ -44,78 +45,97 @@ def encoded_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFram
         encode, "doc_id long, part int, start long, n_ids long, ids binary")
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1,
-                   keep_ids: bool = False) -> DataFrame:
-    """Pack every document of docs(doc_id, text) into sequences of `length` ids.
+def _runs(run: DataFrame, before: dict[int, int], length: int) -> DataFrame:
+    """The ids of encoded documents cut at every `length`-th place of the whole run.
 
-    One row per piece of a document: start (its document's ids before it), length,
-    ids_crc32 (of the ids as little-endian unsigned 32-bit integers), doc_tokens, and its
-    place (sequence_id, offset); keep_ids adds the ids themselves. Only the last sequence
-    can be short. A NULL or empty text is the end id alone; repeated rows and rows with a
-    NULL doc_id are packed like all others; an empty table gives no rows; other columns
-    are ignored. Needs a checkpoint folder.
+    A row is a whole sequence or the part of one that a task holds (a boundary record),
+    with the pieces of documents in it.
     """
-    run = staged(encoded_documents(docs, vocabulary, end_id))
-    totals = run.groupBy("part").agg(F.sum("n_ids").alias("n")).orderBy("part").collect()
-    before = dict(zip([r.part for r in totals], np.cumsum([0, *[r.n for r in totals]]).tolist()))
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out, pieces = [], []
+        out: list[tuple] = []
+        first = end = 0  # places of the open sequence's part in the whole run
+        held, pieces = [], []
+
+        def close() -> None:
+            nonlocal first, held, pieces
+            if held:
+                out.append((first // length, first % length, end - first, b"".join(held), pieces))
+            first, held, pieces = end, [], []
+
+        for batch in text_slices(batches, "ids"):
             for doc, part, start, n, ids in zip(*(c.to_pylist() for c in batch.columns)):
-                at, done = before[part] + start, 0
-                while done < n:
-                    offset = (at + done) % length
+                at = before[part] + start
+                if at != end:
+                    close()
+                    first = end = at
+                while end < at + n:
+                    done, offset = end - at, end % length
                     take = min(n - done, length - offset)
-                    piece = ids[4 * done:4 * (done + take)]
-                    out.append((doc, done, take, zlib.crc32(piece), n, (at + done) // length, offset))
-                    if keep_ids:
-                        pieces.append(piece)
-                    done += take
-            columns = [pa.array(c, pa.int64()) for c in zip(*out)] or [pa.array([], pa.int64())] * 7
-            names = [c.split()[0] for c in PIECES.split(", ")]
-            if keep_ids:
-                columns, names = [*columns, pa.array(pieces, pa.binary())], [*names, "ids"]
-            yield pa.record_batch(columns, names=names)
+                    held.append(ids[4 * done:4 * (done + take)])
+                    pieces.append((doc, done, take, n, offset))
+                    end += take
+                    if end % length == 0:
+                        close()
+            yield _records(out)
+            out.clear()
+        close()
+        yield _records(out)
 
-    return run.mapInArrow(cut, PIECES + ", ids binary" * keep_ids)
+    return run.mapInArrow(cut, RUNS)
 
 
-def packed_sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Sequences (sequence_id, n_ids, ids) of pieces with ids, the last one padded.
+def _records(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [[]] * 5
+    flat = list(zip(*(p for pieces in columns[4] for p in pieces))) or [[]] * len(PIECE)
+    ends = np.cumsum([0, *map(len, columns[4])])
+    pieces = pa.ListArray.from_arrays(
+        pa.array(ends, pa.int32()),
+        pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in flat], names=PIECE))
+    return pa.record_batch([*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary()), pieces],
+                           names=["sequence_id", "offset", "n_ids", "ids", "pieces"])
+
 
-    Each task joins the pieces that follow one another in its input; only sequences that
-    cross a task's border are shuffled, as boundary records.
+def pack_documents(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1,
+                   pad_id: int = 0) -> DataFrame:
+    """Pack every document of docs(doc_id, text) into sequences of `length` ids.
+
+    One row per sequence: sequence_id, n_ids, ids (little-endian unsigned 32-bit integers)
+    and pieces, the documents in it: doc_id, start (the document's ids before it), length,
+    doc_tokens and offset (in the sequence). Only the last sequence can hold fewer than
+    `length` ids; it is padded. A NULL or empty text is the end id alone; repeated rows and
+    rows with a NULL doc_id are packed like all others; an empty table gives no rows; other
+    columns are ignored. Fails if a part of a sequence is missing. Needs a checkpoint folder.
     """
+    run = staged(encoded_documents(docs, vocabulary, end_id))
+    totals = run.groupBy("part").agg(F.sum("n_ids").alias("n")).orderBy("part").collect()
+    ends = np.cumsum([0, *[r.n for r in totals]]).tolist()
+    return join_runs(staged(_runs(run, dict(zip([r.part for r in totals], ends)), length)), ends[-1], length, pad_id)
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence, offset, end, held = None, 0, 0, []
-        for batch in batches:
-            out = []
-            for s, o, n, ids in zip(*(batch[c].to_pylist() for c in ("sequence_id", "offset", "length", "ids"))):
-                if s != sequence or o != end:
-                    if held:
-                        out.append((sequence, offset, end - offset, b"".join(held)))
-                    sequence, offset, end, held = s, o, o, []
-                held.append(ids)
-                end += n
-            yield _records(out)
-        yield _records([(sequence, offset, end - offset, b"".join(held))] if held else [])
 
-    runs = pieces.mapInArrow(join, "sequence_id long, offset long, n_ids long, ids binary")
+def join_runs(runs: DataFrame, total: int, length: int, pad_id: int = 0) -> DataFrame:
+    """Whole sequences of a run of `total` ids; boundary records are joined, the others pass."""
+    n_ids = F.when(F.col("sequence_id") == total // length, total % length).otherwise(length)
+    pad = np.array([pad_id], "<u4").tobytes().hex()
     border = (runs.filter(F.col("n_ids") < length).groupBy("sequence_id")
               .agg(F.sum("n_ids").alias("n_ids"),
-                   F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("runs"))
-              .select("sequence_id", "n_ids",
-                      F.aggregate("runs", F.lit(b""), lambda a, r: F.concat(a, r["ids"])).alias("ids")))
-    pad = np.array([pad_id], "<u4").tobytes()
-    filler = F.unhex(F.repeat(F.lit(pad.hex()), (F.lit(length) - F.col("n_ids")).cast("int")))
-    return (runs.filter(F.col("n_ids") == length).select("sequence_id", "n_ids", "ids")
-            .unionByName(border.withColumn("ids", F.concat("ids", filler))))
-
-
-def _records(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [[], [], [], []]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],
-                           names=["sequence_id", "offset", "n_ids", "ids"])
+                   F.array_sort(F.collect_list(F.struct("offset", "ids", "pieces"))).alias("runs"))
+              .select("sequence_id",
+                      F.when(F.col("n_ids") == n_ids, F.col("n_ids")).otherwise(F.raise_error(F.concat(
+                          F.lit("boundary records are missing in sequence "), "sequence_id"))).alias("n_ids"),
+                      F.concat(F.aggregate("runs", F.lit(b""), lambda a, r: F.concat(a, r["ids"])),
+                               F.unhex(F.repeat(F.lit(pad), (length - F.col("n_ids")).cast("int")))).alias("ids"),
+                      F.flatten("runs.pieces").alias("pieces")))
+    return runs.filter(F.col("n_ids") == length).select(border.columns).unionByName(border)
+
+
+def document_pieces(sequences: DataFrame, keep_ids: bool = False) -> DataFrame:
+    """One row per piece of a document in packed sequences, with its place and ids_crc32, read
+    from the sequence's ids there; keep_ids adds the ids themselves."""
+
+    def described(piece: Column) -> Column:
+        ids = F.substring("ids", (4 * piece["offset"] + 1).cast("int"), (4 * piece["length"]).cast("int"))
+        return F.struct(*[piece[c].alias(c) for c in ("doc_id", "start", "length")], F.crc32(ids).alias("ids_crc32"),
+                        piece["doc_tokens"].alias("doc_tokens"), F.col("sequence_id").alias("sequence_id"),
+                        piece["offset"].alias("offset"), *[ids.alias("ids")] * keep_ids)
+
+    return sequences.select(F.inline(F.transform("pieces", described)))

@@ -1,14 +1,21 @@
-"""Token counts of texts under a unigram subword model, without tokenizing every word.
+"""Token counts of texts under a unigram subword model learned from the documents.
 
 A unigram model cuts a word into the pieces whose log probabilities have the largest sum.
-The best sum for the first characters of a word does not depend on what follows, so the
-distinct words of a batch are put in a trie and each trie node, that is each shared prefix,
-is scored once. The nodes where words end hold the words' token counts.
+The best sum for the first characters of a word does not depend on what follows, so distinct
+words are put in a trie and each trie node, that is each shared prefix, is scored once. The
+nodes where words end hold the words' token counts.
+
+The pieces come from a vocabulary file, their probabilities from the documents: the first
+estimate counts the pieces into which the file's own tokenizer cuts all words; each further
+pass counts those of the best cuts under the estimate before it, which makes the documents
+more likely. Passes run over the distinct words with their frequencies; only one count per
+piece of the vocabulary reaches the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,45 +23,46 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridpanel.llm.staging import text_slices
+from gridpanel.llm.staging import staged, text_slices
 
 SPACE = "▁"
+BYTE = ""  # stands for all byte tokens among counted pieces
 
 
 class UnigramModel:
-    """Pieces with log probabilities; a character no piece covers counts as its UTF-8 bytes.
+    """Pieces with log probabilities; a character that is no piece counts as its UTF-8 bytes,
+    each with log probability `byte`.
 
     Ties go to fewer tokens, then to the longer last piece.
     """
 
-    def __init__(self, pieces: dict[str, float]):
-        self.pieces = pieces
+    def __init__(self, pieces: dict[str, float], byte: float):
+        self.pieces, self.byte = pieces, byte
         self.longest = max(map(len, pieces), default=1)
-        self.byte = min(pieces.values(), default=0.0) - 10.0
 
     @classmethod
-    def from_vocabulary(cls, path: str) -> UnigramModel:
-        """Pieces of a sentencepiece file, by its order: the r-th piece has probability
-        proportional to 1 / r, the usual law of word frequencies."""
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
-        found = [i for i in range(model.get_piece_size())
-                 if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        found.sort(key=lambda i: (-model.get_score(i), i))
-        total = np.log(sum(1 / r for r in range(1, len(found) + 1)))
-        return cls({model.id_to_piece(i): float(-np.log(r) - total) for r, i in enumerate(found, 1)})
+    def from_counts(cls, vocabulary: list[str], counts: dict[str, int]) -> UnigramModel:
+        """Probabilities in proportion to counts, those of BYTE shared by the 256 bytes.
 
-    def count(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """(tokens, log probability) of each of the words, which must be distinct.
+        What was never counted is e**10 times less likely than the rarest piece.
+        """
+        total = np.log(max(sum(counts.values()), 1))
+        unseen = float(np.log(min(counts.values(), default=1)) - total - 10)
+        known = {p: float(np.log(n) - total) for p, n in counts.items()}
+        return cls({p: known.get(p, unseen) for p in vocabulary}, known.get(BYTE, unseen) - float(np.log(256)))
+
+    def _paths(self, words: list[str]) -> Iterator[tuple[int, list[tuple[float, int, int]]]]:
+        """Index of each word and its best cut: for every prefix (log probability, minus
+        tokens, minus start of the last piece). Words must be distinct.
 
         The trie is walked in sorted order: the scores of the current path stay on a stack
         and a word starts from the prefix it shares with the word before it.
         """
-        order = sorted(range(len(words)), key=words.__getitem__)
-        tokens, scores = np.zeros(len(words), np.int64), np.zeros(len(words))
-        path: list[tuple[float, int]] = [(0.0, 0)]
+        path = [(0.0, 0, 0)]
         before, get, longest = "", self.pieces.get, self.longest
-        for i in order:
+        for i in sorted(range(len(words)), key=words.__getitem__):
             word = words[i]
             shared = 0
             for a, b in zip(word, before):
@@ -63,43 +71,141 @@ class UnigramModel:
                 shared += 1
             del path[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-                score, n = path[end - 1]
-                best = (score + size * self.byte, -n - size)
+                best = None
                 for start in range(max(0, end - longest), end):
                     piece = get(word[start:end])
                     if piece is not None:
-                        score, n = path[start]
-                        best = max(best, (score + piece, -n - 1))
-                path.append((best[0], -best[1]))
-            scores[i], tokens[i] = path[len(word)]
+                        score, n, _ = path[start]
+                        found = (score + piece, n - 1, -start)
+                        if best is None or found > best:
+                            best = found
+                if word[end - 1] not in self.pieces:
+                    size = len(word[end - 1].encode("utf-8", "surrogatepass"))
+                    score, n, _ = path[end - 1]
+                    found = (score + size * self.byte, n - size, 1 - end)
+                    best = found if best is None else max(best, found)
+                path.append(best)
+            yield i, path
             before = word
+
+    def count(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(tokens, log probability) of each of the words, which must be distinct."""
+        tokens, scores = np.zeros(len(words), np.int64), np.zeros(len(words))
+        for i, path in self._paths(words):
+            scores[i], n, _ = path[len(words[i])]
+            tokens[i] = -n
         return tokens, scores
 
+    def cuts(self, words: list[str]) -> Iterator[tuple[int, list[str]]]:
+        """Index and pieces (in reverse) of each of the distinct words; BYTE for each byte."""
+        for i, path in self._paths(words):
+            word, end, pieces = words[i], len(words[i]), []
+            while end:
+                start = -path[end][2]
+                piece = word[start:end]
+                pieces += [piece] if piece in self.pieces else [BYTE] * (path[start][1] - path[end][1])
+                end = start
+            yield i, pieces
+
 
 @lru_cache(maxsize=2)
-def _model(path: str) -> UnigramModel:
-    return UnigramModel.from_vocabulary(path)
+def _tokenizer(path: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=path)
+
+
+def vocabulary_pieces(path: str) -> list[str]:
+    """The pieces of a sentencepiece file that stand for text, byte tokens left out."""
+    model = _tokenizer(path)
+    return [model.id_to_piece(i) for i in range(model.get_piece_size())
+            if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+
+
+def _own_cuts(path: str, words: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """Like UnigramModel.cuts, by the file's own tokenizer. A word without a blank before it
+    is cut behind a line end, which joins no piece and is taken off again."""
+    model = _tokenizer(path)
+    inner = [not w.startswith(SPACE) for w in words]
+    found = model.encode(["\n" + w if i else w[1:] for i, w in zip(inner, words)], num_threads=1)
+    for i, ids in enumerate(found):
+        if inner[i]:
+            ids = ids[2:]  # the blank that the tokenizer puts first, and the line end
+        elif words[i] == SPACE:
+            yield i, [SPACE]
+            continue
+        yield i, [BYTE if model.is_byte(t) or model.is_unknown(t) else model.id_to_piece(t) for t in ids]
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Each text's words, a new one at every blank and line end, which it begins with.
+
+    The tokenizer puts a blank before a text. NUL marks the cuts; one in a text is replaced
+    by another character that is a single byte token, too.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    blank, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    texts = pc.if_else(pc.equal(texts, nothing), nothing, pc.binary_join_element_wise(blank, texts, nothing))
+    texts = pc.replace_substring(pc.replace_substring(texts, "\0", "\1"), "\n", "\0\n")
+    return pc.split_pattern(pc.replace_substring(texts, " ", "\0" + SPACE), "\0")
+
+
+def word_frequencies(docs: DataFrame) -> DataFrame:
+    """word and n, its occurrences, of all texts of docs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, limit=16 << 20):
+            found = pc.value_counts(_words(batch["text"]).flatten())
+            yield pa.record_batch([found.field(0).cast(pa.string()), found.field(1)], names=["word", "n"])
+
+    return (docs.select("text").mapInArrow(count, "word string, n long")
+            .filter("word <> ''").groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def _piece_counts(words: DataFrame, cuts: Callable[[list[str]], Iterator[tuple[int, list[str]]]]) -> dict[str, int]:
+    """Occurrences of each piece in the given cuts of all words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used: Counter[str] = Counter()
+        for batch in batches:
+            n = batch["n"].to_pylist()
+            for i, pieces in cuts(batch["word"].to_pylist()):
+                for piece in pieces:
+                    used[piece] += n[i]
+        yield pa.record_batch([pa.array(used.keys(), pa.string()), pa.array(used.values(), pa.int64())],
+                              names=["piece", "n"])
+
+    rows = words.mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    return {r.piece: r.n for r in rows.collect()}
+
+
+def learn_unigram(docs: DataFrame, vocabulary: str, passes: int = 1) -> UnigramModel:
+    """Unigram model of the pieces of a sentencepiece file, fitted to all texts of docs.
+
+    passes counts the estimates after the first one. More of them raise the likelihood and
+    lead away from the cuts of the file's own tokenizer. Needs a checkpoint folder.
+    """
+    words, pieces = staged(word_frequencies(docs)), vocabulary_pieces(vocabulary)
+    model = UnigramModel.from_counts(pieces, _piece_counts(words, lambda some: _own_cuts(vocabulary, some)))
+    for _ in range(passes):
+        model = UnigramModel.from_counts(pieces, _piece_counts(words, model.cuts))
+    return model
 
 
-def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
+def token_counts(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """doc_id, n_words, n_tokens and log_probability of every text of docs(doc_id, text).
 
-    Words are the text between single blanks and line ends, each counted with the blank
-    before it, as the model stores word starts. NULL and empty texts have no words and no
-    tokens. Repeated rows and rows with a NULL doc_id are counted like all others; other
-    columns are ignored. One pass over the table, no shuffle.
+    Words are the text between blanks and line ends. A blank belongs to the word after it, as
+    the model stores word starts; a line end is a token of its own. NULL and empty texts have
+    no words and no tokens. Repeated rows and rows with a NULL doc_id are counted like all
+    others; other columns are ignored. One pass over the table, no shuffle.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(vocabulary)
         for batch in text_slices(batches, limit=16 << 20):
-            texts = pc.fill_null(batch["text"].cast(pa.large_string()), "")
-            lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+            lists = _words(batch["text"])
             words = lists.flatten().dictionary_encode()
             distinct = words.dictionary.to_pylist()
-            tokens, scores = model.count([SPACE + w if w else "" for w in distinct])
-            real = np.array([bool(w) for w in distinct], np.int64)
+            tokens, scores = model.count(distinct)
+            real = np.array([len(w) > 1 for w in distinct], np.int64)
             codes, ends = np.asarray(words.indices), np.asarray(lists.offsets)
             sums = [np.concatenate([[0], np.cumsum(x[codes])])[ends - ends[0]] for x in (real, tokens, scores)]
             yield pa.record_batch([batch["doc_id"], *(pa.array(np.diff(s)) for s in sums)],

@@ -13,10 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from gridpanel.llm import (chat, chunking, decontamination, groups, neardup, ngrams, packing, quality, tokencounts,
                            toxicity, wavelet)
+from gridpanel.sources.tables import read_table
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 BASE = " ".join(f"word{i} of the{i % 7}" for i in range(60))
@@ -52,8 +54,8 @@ def crc(ids: list[int]) -> int:
 def test_packing_covers_every_token_once(docs, texts):
     model = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     ids = {i: [*model.encode(t, add_special_tokens=False).ids, 1] for i, t in texts.items()}
-    packed = packing.pack_documents(docs, vocabulary("byte_bpe_50k.json"), length=64, keep_ids=True).cache()
-    rows = sorted(packed.collect(), key=lambda r: (r.sequence_id, r.offset))
+    packed = packing.pack_documents(docs.repartition(5), vocabulary("byte_bpe_50k.json"), length=64).cache()
+    rows = sorted(packing.document_pieces(packed).collect(), key=lambda r: (r.sequence_id, r.offset))
     at = 0
     for r in rows:
         assert r.sequence_id * 64 + r.offset == at
@@ -61,11 +63,20 @@ def test_packing_covers_every_token_once(docs, texts):
         assert r.doc_tokens == len(ids[r.doc_id])
         at += r.length
     assert at == sum(map(len, ids.values()))
-    run = b"".join(bytes(r.ids) for r in rows)
-    whole = sorted(packing.packed_sequences(packed, length=64).collect())
+    run = b"".join(bytes(r.ids) for r in sorted(packing.document_pieces(packed, keep_ids=True).collect(),
+                                                key=lambda r: (r.sequence_id, r.offset)))
+    whole = sorted(packed.collect())
     assert [r.sequence_id for r in whole] == list(range(-(-at // 64)))
-    assert b"".join(bytes(r.ids) for r in whole)[:4 * at] == run
-    assert {len(r.ids) for r in whole} == {256}
+    assert b"".join(bytes(r.ids) for r in whole) == run.ljust(256 * len(whole), b"\0")
+
+
+def test_packing_fails_without_a_boundary_record(spark):
+    runs = spark.createDataFrame([(0, 0, 2, b"aaaabbbb", []), (0, 2, 2, b"ccccdddd", []), (1, 0, 1, b"eeee", [])],
+                                 packing.RUNS)
+    found = {r.sequence_id: bytes(r.ids) for r in packing.join_runs(runs, 5, 4).collect()}
+    assert found == {0: b"aaaabbbbccccdddd", 1: b"eeee" + b"\0" * 12}
+    with pytest.raises(Exception, match="boundary records are missing in sequence 0"):
+        packing.join_runs(runs.filter("offset < 2"), 5, 4).collect()
 
 
 def test_token_files_round_trip(spark, docs, texts, tmp_path):
@@ -293,15 +304,53 @@ def test_trie_reads_a_memory_map(tmp_path):
     assert np.isnan(trie.lookup(words[:2], np.array([1, 14], np.uint64))).all()
 
 
-def test_token_counts_equal_a_unigram_tokenizer(docs, texts):
+def words_of(text: str) -> list[str]:
+    return re.findall("▁[^▁\n]*|\n[^▁\n]*", "▁" + text.replace(" ", "▁")) if text else []
+
+
+def test_token_counts_follow_probabilities_learned_from_the_documents(docs, texts):
     path = vocabulary("piece_bpe_32k.model")
-    pieces = tokencounts.UnigramModel.from_vocabulary(path).pieces
-    model = Tokenizer(models.Unigram([("<unk>", -100.0), *pieces.items()], unk_id=0))
-    plain = {i: t for i, t in texts.items() if t.isascii() and "\0" not in t and "\t" not in t}
-    for r in tokencounts.token_counts(docs, path).collect():
-        if r.doc_id in plain:
-            words = [w for w in re.split("[ \n]", plain[r.doc_id]) if w]
-            assert (r.n_words, r.n_tokens) == (len(words), sum(len(model.encode("▁" + w).ids) for w in words))
+    plain = {i: t for i, t in texts.items() if t.isascii() and "\0" not in t and "  " not in t and t[:1] != " "}
+    some = docs.filter(F.col("doc_id").isin(*plain))
+    own = SentencePieceProcessor(model_file=path)
+    counts = Counter(p for t in plain.values() for p in own.encode(t, out_type=str))
+    first = tokencounts.learn_unigram(some, path, passes=0)
+    for piece, n in counts.items():
+        if not piece.startswith("<0x"):
+            assert first.pieces[piece] == pytest.approx(math.log(n / counts.total()))
+    unigram = Tokenizer(models.Unigram([("<unk>", -100.0), *first.pieces.items()], unk_id=0))
+    expected = {i: [unigram.encode(w).ids for w in words_of(t)] for i, t in plain.items()}
+    for r in tokencounts.token_counts(some, first).collect():
+        words = [w for w in words_of(plain[r.doc_id]) if len(w) > 1]
+        assert (r.n_words, r.n_tokens) == (len(words), sum(map(len, expected[r.doc_id])))
+
+
+def test_each_pass_makes_the_documents_more_likely(spark, small):
+    docs = read_table(spark, small, "documents")
+    fitted = [tokencounts.learn_unigram(docs, vocabulary("piece_bpe_32k.model"), n) for n in range(3)]
+    likely = [tokencounts.token_counts(docs, m).agg(F.sum("log_probability")).first()[0] for m in fitted]
+    assert likely == sorted(set(likely))
+
+
+@pytest.mark.parametrize("word", ["abcab", "▁abéc", "\nab", "ccc", "日a"])
+def test_unigram_cuts_equal_all_cuts_tried(word):
+    pieces = {"a": -3.0, "b": -3.0, "c": -2.0, "ab": -4.0, "bc": -4.5, "cc": -4.0, "▁ab": -5.0, "▁": -2.0}
+    model = tokencounts.UnigramModel(pieces, -9.0)
+
+    def best(text: str) -> tuple[float, int]:
+        if not text:
+            return 0.0, 0
+        options = [(pieces[text[:k]], -1, text[k:]) for k in range(1, len(text) + 1) if text[:k] in pieces]
+        if text[0] not in pieces:
+            size = len(text[0].encode())
+            options.append((-9.0 * size, -size, text[1:]))
+        return max((p + best(rest)[0], n + best(rest)[1]) for p, n, rest in options)
+
+    tokens, scores = model.count([word, "ab"])
+    assert (scores[0], -tokens[0]) == best(word)
+    cut = dict(model.cuts([word, "ab"]))[0]
+    assert len(cut) == tokens[0]
+    assert sum(model.byte if p == tokencounts.BYTE else pieces[p] for p in cut) == scores[0]
 
 
 def test_quality_network_learns_and_scores_empty_texts(spark):
@@ -339,5 +388,5 @@ def test_empty_table(spark, docs):
     assert ngrams.language_model_scores(none, F.lit(True)).count() == 0
     assert decontamination.benchmark_overlap(none, benchmark).count() == 0
     assert decontamination.benchmark_overlap(docs, benchmark).count() == docs.count()
-    assert tokencounts.token_counts(none, vocabulary("piece_bpe_32k.model")).count() == 0
+    assert tokencounts.token_counts(none, tokencounts.learn_unigram(none, vocabulary("piece_bpe_32k.model"))).count() == 0
     assert toxicity.with_toxicity(docs, toxicity.ClassifierChain.fit([], np.zeros((0, 1)), ["toxic"])).count() == docs.count()
