@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridpanel.llm.groups import with_totals
 from gridpanel.llm.staging import staged, text_slices
 
 _BLANK = bytes([9, 10, 11, 12, 13, 32])
@@ -102,11 +103,9 @@ def exact_copies(docs: DataFrame, size: int = 16) -> DataFrame:
     Other columns are ignored. Needs a checkpoint folder.
     """
     rows = staged(verified_recipes(docs, size).withColumn("recipe", F.sha2("recipe", 512)))
-    groups = rows.groupBy("recipe").agg(
-        F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id")).alias("best"),
-        F.count("*").alias("group_size"))
+    best = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id")
     keep = F.col("best.doc_id")
-    return rows.join(groups, "recipe").select(
+    return with_totals(rows, "recipe", "doc_id", best=(F.min, best), group_size=(F.sum, F.lit(1))).select(
         "doc_id", keep.alias("keep_id"), "group_size",
         F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256")
 

@@ -1,16 +1,18 @@
-"""Streaming over grouped rows, and connected components of a table of links."""
+"""Streaming over grouped rows, totals of groups of any size, and connected components of a table of links."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpanel.llm.staging import staged
 
+PARTS = 1024
+
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup the Arrow batches of a task, sorted by key, so that no key is cut in two."""
@@ -31,6 +33,22 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
+def with_totals(rows: DataFrame, key: str, spread: str,
+                **totals: tuple[Callable[[Column], Column], Column]) -> DataFrame:
+    """rows with totals over all rows of the same key, each given as (aggregate, value).
+
+    The aggregates must be ones that also combine their own results, such as F.sum or F.min.
+    A group is dealt over up to PARTS parts by the hash of the column `spread`, and its totals
+    are repeated once for each part that has rows, so no task gets a large group whole.
+    """
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64(spread), F.lit(PARTS)).cast("int"))
+    parts = rows.groupBy(key, "_part").agg(*[total(value).alias(name) for name, (total, value) in totals.items()])
+    whole = parts.groupBy(key).agg(*[total(F.col(name)).alias(name) for name, (total, _) in totals.items()],
+                                   F.collect_list("_part").alias("_parts"))
+    return (rows.join(whole.withColumn("_part", F.explode("_parts")).drop("_parts"), [key, "_part"])
+            .drop("_part"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """node and component (its smallest node) for every node of links(a, b).
 

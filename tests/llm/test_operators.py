@@ -243,6 +243,24 @@ def test_dart_signatures_estimate_weighted_similarity():
     assert abs((sign[0] == sign[1]).mean() - expected) < 0.05
 
 
+def test_totals_of_a_large_group_meet_its_rows_in_parts(spark):
+    rows = spark.range(6000).selectExpr("id", "if(id < 5000, 'large', cast(id as string)) key")
+    found = groups.with_totals(rows, "key", "id", n=(F.sum, F.lit(1)), least=(F.min, F.col("id")))
+    assert found.filter("key = 'large' and n = 5000 and least = 0").count() == 5000
+    assert found.filter("key <> 'large' and n = 1 and least = id").count() == 1000
+    # As on large tables: no broadcast and no merging of small partitions.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        parts = found.filter("key = 'large'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert max(r["count"] for r in parts) < 1000
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(30)] + [(50, 40), (41, 50), (60, 60)]
     found = groups.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
