@@ -40,7 +40,7 @@ class UnigramModel:
 
     def __init__(self, pieces: dict[str, float], byte: float):
         self.pieces, self.byte = pieces, byte
-        self.longest = max(map(len, pieces), default=1)
+        self.beginnings = {p[:k] for p in pieces for k in range(1, len(p))}
 
     @classmethod
     def from_counts(cls, vocabulary: list[str], counts: dict[str, int]) -> UnigramModel:
@@ -53,15 +53,16 @@ class UnigramModel:
         known = {p: float(np.log(n) - total) for p, n in counts.items()}
         return cls({p: known.get(p, unseen) for p in vocabulary}, known.get(BYTE, unseen) - float(np.log(256)))
 
-    def _paths(self, words: list[str]) -> Iterator[tuple[int, list[tuple[float, int, int]]]]:
-        """Index of each word and its best cut: for every prefix (log probability, minus
-        tokens, minus start of the last piece). Words must be distinct.
+    def _paths(self, words: list[str]) -> Iterator[tuple[int, list[float], list[int], list[int]]]:
+        """Index of each of the distinct words and its best cut: for every prefix the log
+        probability, the tokens and the start of the last piece.
 
-        The trie is walked in sorted order: the scores of the current path stay on a stack
+        The trie is walked in sorted order: the results of the current path stay on stacks
         and a word starts from the prefix it shares with the word before it.
         """
-        path = [(0.0, 0, 0)]
-        before, get, longest = "", self.pieces.get, self.longest
+        scores, tokens, starts = [0.0], [0], [0]
+        open_: list[list[int]] = [[]]  # for each prefix, where pieces start that can go on
+        before, get, beginnings = "", self.pieces.get, self.beginnings
         for i in sorted(range(len(words)), key=words.__getitem__):
             word = words[i]
             shared = 0
@@ -69,41 +70,47 @@ class UnigramModel:
                 if a != b:
                     break
                 shared += 1
-            del path[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                best = None
-                for start in range(max(0, end - longest), end):
-                    piece = get(word[start:end])
+            for stack in (scores, tokens, starts, open_):
+                del stack[shared + 1:]
+            for last in range(shared, len(word)):
+                letter = word[last]
+                piece, size = get(letter), 1
+                if piece is None:
+                    size = len(letter.encode("utf-8", "surrogatepass"))
+                    piece = size * self.byte
+                best, n, at = scores[last] + piece, tokens[last] + size, last
+                going = [last] if letter in beginnings else []
+                for start in open_[last]:
+                    part = word[start:last + 1]
+                    piece = get(part)
                     if piece is not None:
-                        score, n, _ = path[start]
-                        found = (score + piece, n - 1, -start)
-                        if best is None or found > best:
-                            best = found
-                if word[end - 1] not in self.pieces:
-                    size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-                    score, n, _ = path[end - 1]
-                    found = (score + size * self.byte, n - size, 1 - end)
-                    best = found if best is None else max(best, found)
-                path.append(best)
-            yield i, path
+                        score = scores[start] + piece
+                        if score > best or score == best and (tokens[start] + 1, start) < (n, at):
+                            best, n, at = score, tokens[start] + 1, start
+                    if part in beginnings:
+                        going.append(start)
+                scores.append(best)
+                tokens.append(n)
+                starts.append(at)
+                open_.append(going)
+            yield i, scores, tokens, starts
             before = word
 
     def count(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(tokens, log probability) of each of the words, which must be distinct."""
-        tokens, scores = np.zeros(len(words), np.int64), np.zeros(len(words))
-        for i, path in self._paths(words):
-            scores[i], n, _ = path[len(words[i])]
-            tokens[i] = -n
-        return tokens, scores
+        counts, sums = np.zeros(len(words), np.int64), np.zeros(len(words))
+        for i, scores, tokens, _ in self._paths(words):
+            counts[i], sums[i] = tokens[-1], scores[-1]
+        return counts, sums
 
     def cuts(self, words: list[str]) -> Iterator[tuple[int, list[str]]]:
         """Index and pieces (in reverse) of each of the distinct words; BYTE for each byte."""
-        for i, path in self._paths(words):
+        for i, _, tokens, starts in self._paths(words):
             word, end, pieces = words[i], len(words[i]), []
             while end:
-                start = -path[end][2]
+                start = starts[end]
                 piece = word[start:end]
-                pieces += [piece] if piece in self.pieces else [BYTE] * (path[start][1] - path[end][1])
+                pieces += [piece] if piece in self.pieces else [BYTE] * (tokens[end] - tokens[start])
                 end = start
             yield i, pieces
 
