@@ -7,6 +7,9 @@ grams, and a whole chunk equals the gram at its own place or, after an insertion
 place on. Of all grams only these can match, so only these are sent. What lies beside a shared
 chunk holds the edit, so the same holds there again: it is cut into two chunks as well, which
 keeps groups small where many words share a half. Candidates are then verified.
+
+Joins of words ask for a merge join: a stored word takes a few bytes, but many times that in a
+broadcast table, and all the more with its chunks.
 """
 
 from __future__ import annotations
@@ -53,7 +56,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
                          F.col("word").alias("b"), F.col("n").alias("b_n"))
     ordered = (F.length("a") < F.length("b")) | ((F.length("a") == F.length("b")) & (F.col("a") < F.col("b")))
     near = F.levenshtein(F.col("a"), F.col("b"), 1) == 1
-    return chunks.join(grams, "key").filter(ordered & near).select("a", "a_n", "b", "b_n").distinct()
+    return chunks.hint("merge").join(grams, "key").filter(ordered & near).select("a", "a_n", "b", "b_n").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     links = forms.select("word", F.col("form").alias("root"))
     while True:
         further = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        links = staged(links.join(further, "root", "left").select(
+        links = staged(links.join(further.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         if links.filter("moved").isEmpty():
             return links.select("word", "root")
@@ -91,9 +94,9 @@ def spelling_variants(runs: DataFrame, min_length: int = 7, min_count: int = 2,
         F.struct(F.col("b").alias("word"), F.struct((-F.col("a_n")).alias("n"), F.col("a").alias("word")).alias("near"))))
     near = pairs.select(both).groupBy("word").agg(F.count("*").alias("n_near"), F.min("near").alias("best"))
     best = F.when(-F.col("best.n") >= times * F.col("n"), F.col("best"))
-    found = staged(words.join(near, "word", "left").select(
+    found = staged(words.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         best["word"].alias("form"), (-best["n"]).alias("form_n")))
     roots = _roots(found.filter(F.col("form").isNotNull()))
-    return found.join(roots, "word", "left").select(
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

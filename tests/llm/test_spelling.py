@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 from gridpanel.llm import spelling
+from gridpanel.llm.staging import staged
 
 
 def near(a: str, b: str) -> bool:
@@ -47,3 +48,9 @@ def test_word_runs(spark):
     found = [tuple(r) for r in spelling.word_runs(docs).collect()]
     assert found == [(0, "generation"), (0, "generated"), (0, "ÉlectricitÉ"), (0, "cdefghij"), (4, "x" * 300_000)]
     assert spelling.spelling_variants(spelling.word_runs(docs.limit(0))).count() == 0
+
+
+def test_stored_words_are_not_broadcast(spark):
+    words = staged(spark.range(1000).selectExpr("concat('generation', id) word", "id n"))
+    plan = spelling.near_pairs(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
