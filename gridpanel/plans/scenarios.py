@@ -3,7 +3,8 @@
 A batch of typed requests goes in; per-request tables come out. Parsing and scoring
 are column expressions. The search joins each request to its state's history: the
 history is one row per state and month, so each request meets a bounded number of
-candidate months and the join output grows linearly with the requests. These joins carry
+candidate months. They come as one array per state, from which each request keeps only its
+best, so that the pairs of requests and months are never sorted or spilled. These joins carry
 no hint: adaptive execution measures the history (about a megabyte, whatever the number of
 generation lines) and broadcasts it, and splits a hot state's requests where it cannot.
 """
@@ -139,10 +140,17 @@ def similar_periods(parsed: DataFrame, panel: DataFrame, k: int = 5,
     req = _with_z(requests.join(stats, "state"), "", "z_")
     req = with_unit_profile(req, [f"z_{f}" for f in NUMERIC_FEATURES], "r")
     req = req.select("request_id", "state", *[f"r{i}" for i in range(n)]).repartition("request_id")
-    pairs = req.join(candidates, "state")
-    scored = pairs.select("request_id", "state", "date",
-                          dot([F.col(f"r{i}") for i in range(n)],
-                              [F.col(f"c{i}") for i in range(n)]).alias("score"))
+    months = candidates.groupBy("state").agg(
+        F.collect_list(F.struct("date", *[f"c{i}" for i in range(n)])).alias("months"))
+
+    def by_score(month: Column) -> Column:
+        score = dot([F.col(f"r{i}") for i in range(n)], [month[f"c{i}"] for i in range(n)])
+        return F.struct(F.bround(score, SCORE_DIGITS).alias("__rounded"), (-F.unix_date(month["date"])).alias("__before"),
+                        month["date"].alias("date"), score.alias("score"))
+
+    best = F.slice(F.sort_array(F.transform("months", by_score), asc=False), 1, k)
+    scored = req.join(months, "state").select("request_id", "state", F.inline(best)).select(
+        "request_id", "state", "date", "score")
     out = _ranked(scored, k)
     return out if with_state else out.drop("state")
 
@@ -153,14 +161,20 @@ def similar_periods_by_population(parsed: DataFrame, panel: DataFrame, k: int =
     months of the state nearest the request's population (ties to the earlier month).
     """
     n = len(NUMERIC_FEATURES)
-    history = search_history(panel)
+    history = search_history(panel).groupBy("state").agg(
+        F.collect_list(F.struct("date", *NUMERIC_FEATURES)).alias("months"))
     requests = parsed.filter(F.col("valid")).select(
         "request_id", "state", *[F.col(f).alias(f"q_{f}") for f in NUMERIC_FEATURES]) \
         .repartition("request_id")
-    pairs = requests.join(history, "state")
-    near = top_k(pairs.withColumn("__gap", F.abs(F.col("population").cast("double")
-                                                  - F.col("q_population"))),
-                 ["request_id"], [F.col("__gap").asc(), F.col("date").asc()], pool, "__near")
+
+    def by_gap(month: Column) -> Column:
+        gap = F.abs(month["population"].cast("double") - F.col("q_population"))
+        return F.struct(gap.alias("__gap"), month["date"].alias("date"), month.alias("month"))
+
+    nearest = F.slice(F.array_sort(F.transform("months", by_gap)), 1, pool)
+    pairs = requests.join(history, "state").select(*requests.columns, F.inline(nearest)).select(
+        *requests.columns, "__gap", "date", *[F.col(f"month.{f}").alias(f) for f in NUMERIC_FEATURES])
+    near = top_k(pairs, ["request_id"], [F.col("__gap").asc(), F.col("date").asc()], pool, "__near")
     w = Window.partitionBy("request_id")
     with_stats = near.withColumns({
         **{f"mean_{f}": F.avg(F.col(f).cast("double")).over(w) for f in NUMERIC_FEATURES},

@@ -76,6 +76,14 @@ def test_search_matches_brute_force(spark, medium, pool):
         assert np.allclose([s for s, _ in expected], got.score, atol=1e-9)
 
 
+@pytest.mark.parametrize("search", [S.similar_periods, S.similar_periods_by_population])
+def test_pairs_are_cut_before_they_are_sorted(spark, search):
+    numbers = ", ".join(f"1D {f}" for f in NUMERIC_FEATURES)
+    parsed = spark.sql(f"select 1L request_id, true valid, 'TX' state, {numbers}")
+    plan = search(parsed, spark.sql(f"select 'TX' state, date'2001-01-01' date, {numbers}"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("Generate inline") < plan.index("Join")
+
+
 def test_history_row_scores_one_against_itself(spark, medium):
     panel = jobs.generation_panel(spark, medium)
     row = S.search_history(panel).filter((F.col("state") == "TX") & (F.col("date") == dt.date(2013, 6, 1))).first()
