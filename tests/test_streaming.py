@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from gridpanel.constants import MONTH_COLUMNS
 from gridpanel.plans import cleaning
 from gridpanel.sources.published import current
 from gridpanel.sources.tables import Tables
@@ -36,3 +37,15 @@ def test_replay_after_a_stop_gives_the_batch_result(spark, small, tmp_path):
     values = [c for c in got.columns if c not in key]
     assert ((got[values] - expected[values]).abs().fillna(0) < 1e-3).all().all()
     assert (got[values].isna() == expected[values].isna()).all().all()
+
+
+def test_the_writing_task_does_not_join_all_partitions(spark, tmp_path, monkeypatch):
+    months = ", ".join(f"1D {m}" for m in MONTH_COLUMNS)
+    totals = spark.sql(f"select 'TX' state, 2001 report_year, 'wind' fuel_category, {months}")
+    plans, write = [], stream.written
+    monkeypatch.setattr(stream, "written", lambda rows, *where: plans.append(
+        rows._jdf.queryExecution().optimizedPlan().toString()) or write(rows, *where))
+    for batch in range(2):
+        stream.StateMonthlySink(str(tmp_path), "lines")(totals, batch)
+    assert stream.read_state_monthly(spark, str(tmp_path)).count() == 12
+    assert len(plans) == 2 and all(p.startswith("Repartition 1, true") for p in plans)
