@@ -33,14 +33,19 @@ def staged(df: DataFrame, codec: str = "zstd") -> DataFrame:
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about `limit` bytes of text or one row."""
+    """Cut Arrow batches so that each holds about `limit` bytes of text or one row.
+
+    Memory that Arrow keeps after a batch is given back, as other workers share the executor's.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_pylist()
         start = total = 0
         for i, size in enumerate(sizes):
             if i > start and total + size > limit:
                 yield batch.slice(start, i - start)
+                pa.default_memory_pool().release_unused()
                 start, total = i, 0
             total += size
         if start < len(sizes):
             yield batch.slice(start)
+            pa.default_memory_pool().release_unused()

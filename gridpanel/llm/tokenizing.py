@@ -8,6 +8,7 @@ Cutting, finding the distinct pieces and joining their ids are Arrow operations.
 
 from __future__ import annotations
 
+import os
 import unicodedata
 from array import array
 from functools import lru_cache
@@ -17,7 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED = 900_000
+# Words met since the last change of generations; those of the generation before are kept too.
+MAX_REMEMBERED = 300_000
 # White space next to white space, in the widest reading, or the cut mark itself.
 _UNSAFE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}|\x00"
 
@@ -38,6 +40,7 @@ class PieceEncoder:
         self.drops_blanks = "behavior=Removed, invert=True" in described and r"[^\s" in described
         self.lowers = self.drops_blanks and "Lowercase()" in str(self.tokenizer.normalizer)
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encode = getattr(self.tokenizer, "encode_batch_fast", self.tokenizer.encode_batch)
@@ -64,10 +67,12 @@ class PieceEncoder:
     def _of_pieces(self, pieces: list[str]) -> pa.Array:
         split = [self._split(p) for p in pieces]
         wanted = {",", ".", *(word for word, _ in split)}
-        known = self.known
-        new = [p for p in wanted if p not in known]
-        if len(known) + len(new) > MAX_REMEMBERED:
-            known = self.known = {p: known[p] for p in wanted if p in known}
+        if len(self.known) > MAX_REMEMBERED:
+            self.known, self.earlier = {}, self.known
+        known, earlier = self.known, self.earlier
+        missing = [p for p in wanted if p not in known]
+        known.update((p, earlier[p]) for p in missing if p in earlier)
+        new = [p for p in missing if p not in known]
         known.update(zip(new, self._encode(new)))
         ends = {"": b"", ",": known[","], ".": known["."]}
         out = pa.array([known[word] + ends[end] for word, end in split], pa.large_binary())
@@ -105,5 +110,9 @@ class PieceEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> PieceEncoder:
-    """The encoder of a vocabulary file, kept for all tasks of a worker process."""
+    """The encoder of a vocabulary file, kept for all tasks of a worker process.
+
+    A task has one core, so the tokenizer starts no threads unless the environment asks for them.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return PieceEncoder(path)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from gridpanel.llm import tokenizing
 from gridpanel.llm.tokenizing import PieceEncoder
 
 # Letters that lower-casing or composing takes apart, marks, digits of other scripts, signs.
@@ -28,3 +31,25 @@ def test_ids_equal_the_library_for_random_texts(name):
     wrong = [t for t, ids, given in zip(texts, PieceEncoder(path).encode(pa.array(texts)), model.encode_batch(texts, add_special_tokens=False))
              if np.frombuffer(ids, "<u4").tolist() != given.ids]
     assert wrong == []
+
+
+def test_memory_of_words_is_bounded_and_keeps_frequent_ones(monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED", 100)
+    encoder = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    sent, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda words: sent.extend(words) or encode(words))
+    for i in range(40):
+        encoder.encode(pa.array([f"often {' '.join(f'w{i}x{k}' for k in range(20))} often"]))
+        assert len(encoder.known) + len(encoder.earlier) <= 2 * (100 + 25)
+    assert sent.count(" often") == 1
+
+
+def test_encoding_starts_no_threads():
+    code = ("import os, sys, pyarrow as pa; from gridpanel.llm.tokenizing import encoder; e = encoder(sys.argv[1]); "
+            "before = len(os.listdir('/proc/self/task')); e.encode(pa.array([' '.join(map(str, range(20000)))])); "
+            "print(len(os.listdir('/proc/self/task')) - before)")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    root = os.path.dirname(os.path.dirname(os.path.dirname(tokenizing.__file__)))
+    done = subprocess.run([sys.executable, "-c", code, path], env=env, cwd=root, capture_output=True, text=True, check=True)
+    assert done.stdout.strip() == "0"
