@@ -1,8 +1,8 @@
 """Ingest of the yearly generation workbooks (`.xlsx`) into raw generation lines.
 
 Files are read with Spark's `binaryFile` source; one task decodes one workbook (a
-zip archive cannot be split) with a streaming XML parser, so a large workbook never sits in
-memory as cells. The files are listed first and only those of the wanted years are read. A
+zip archive cannot be split) and parses its sheet some rows at a time, so a large workbook
+never sits in memory as cells. The files are listed first and only those of the wanted years are read. A
 first pass reads each workbook's header row, found through the sheet layout table; its few
 headers are normalised with the same expressions as `header_normalization`. The second pass
 picks the columns found that way and emits one row per sheet row, so no cell is shuffled.
@@ -18,7 +18,8 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
+from typing import IO
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -40,6 +41,9 @@ CELL_SCHEMA = "path string, sheet_row int, position int, value string"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_CELL, _VALUE, _TEXT = (f"{{{_NS['m']}}}{tag}" for tag in "cvt")
+_SHEET_DATA = re.compile(rb"<((?:[\w.-]+:)?)sheetData(?:\s[^>]*)?(?<!/)>")
+_BLOCK_BYTES = 1 << 20
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 _BATCH_CELLS = 50_000
 _BATCH_ROWS = 5_000
@@ -81,28 +85,61 @@ def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def workbook_cells(content: bytes, sheet: str) -> Iterator[tuple[int, int, str]]:
-    """(row, column, text) of every non-empty cell of one sheet of an `.xlsx` file."""
+def _sheet_parts(sheet: IO[bytes]) -> Iterator[ET.Element]:
+    """The worksheet as a series of small trees, each with some whole rows.
+
+    The XML is cut behind a row's end tag. Where it has comments or CDATA, which could hold
+    such a tag as text, the rest is parsed as one tree.
+    """
+    data, start = b"", None
+    while start is None and (block := sheet.read(_BLOCK_BYTES)):
+        data += block
+        start = _SHEET_DATA.search(data)
+    if start is None or b"<!" in data[:start.end()]:
+        yield ET.fromstring(data + sheet.read())
+        return
+    head, data, prefix = data[:start.end()], data[start.end():], start.group(1)
+    row_end, tail = b"</" + prefix + b"row>", b"</" + prefix + b"sheetData></" + prefix + b"worksheet>"
+    while b"<!" not in data and (block := sheet.read(_BLOCK_BYTES)):
+        cut = data.rfind(row_end) + len(row_end)
+        if cut >= len(row_end):
+            yield ET.fromstring(head + data[:cut] + tail)
+            data = data[cut:]
+        data += block
+    yield ET.fromstring(head + data + sheet.read())
+
+
+def _cell_text(cell: ET.Element, strings: list[str]) -> str | None:
+    kind = cell.get("t", "n")
+    if kind == "inlineStr":
+        if len(cell) == 1 and len(cell[0]) == 1 and cell[0][0].tag == _TEXT:
+            return cell[0][0].text or ""
+        return "".join(t.text or "" for t in cell.iter(_TEXT))
+    value = cell.find(_VALUE)
+    text = None if value is None else value.text
+    return strings[int(text)] if text is not None and kind == "s" else text
+
+
+def workbook_cells(content: bytes, sheet: str, columns: Container[int] | None = None) -> Iterator[tuple[int, int, str]]:
+    """(row, column, text) of every non-empty cell of one sheet of an `.xlsx` file,
+    or only of those in `columns`."""
+    column_of: dict[str, int] = {}
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         strings = _shared_strings(archive)
         with archive.open(_sheet_member(archive, sheet)) as fh:
-            for _, elem in ET.iterparse(fh):
-                if elem.tag == f"{{{_NS['m']}}}row":
-                    elem.clear()
-                if elem.tag != f"{{{_NS['m']}}}c":
-                    continue
-                ref = _CELL_REF.match(elem.get("r", ""))
-                kind = elem.get("t", "n")
-                if kind == "inlineStr":
-                    text = "".join(t.text or "" for t in elem.iter(f"{{{_NS['m']}}}t"))
-                else:
-                    v = elem.find("m:v", _NS)
-                    text = None if v is None else v.text
-                    if text is not None and kind == "s":
-                        text = strings[int(text)]
-                if ref and text is not None:
-                    yield int(ref.group(2)), _column_number(ref.group(1)), text
-                elem.clear()
+            for part in _sheet_parts(fh):
+                for cell in part.iter(_CELL):
+                    ref = cell.get("r", "")
+                    letters = ref.rstrip("0123456789")
+                    column = column_of.get(letters)
+                    if column is None:
+                        if not _CELL_REF.fullmatch(ref):
+                            continue
+                        column = column_of[letters] = _column_number(letters)
+                    if columns is None or column in columns:
+                        text = _cell_text(cell, strings)
+                        if text is not None:
+                            yield int(ref[len(letters):]), column, text
 
 
 def _decode(batches: Iterator[pd.DataFrame], sheet: str) -> Iterator[pd.DataFrame]:
@@ -132,25 +169,25 @@ def _decode_headers(batches: Iterator[pd.DataFrame], sheet: str) -> Iterator[pd.
 
 def _decode_lines(batches: Iterator[pd.DataFrame], sheet: str) -> Iterator[pd.DataFrame]:
     """One row of LINE_FIELDS for each sheet row below the header that has any of them."""
-    def frame(path: str, rows: list[int], lines: list[dict]) -> pd.DataFrame:
+    def frame(path: str, rows: list[int], lines: list[list]) -> pd.DataFrame:
         table = pd.DataFrame(lines, columns=list(LINE_FIELDS), dtype=object)
         table.insert(0, "path", path)
         table.insert(1, "sheet_row", rows)
-        return table.where(table.notna(), None)
+        return table
 
     for batch in batches:
         for path, content, header_row, fields in zip(*(batch[c] for c in ("path", "content", "header_row", "fields"))):
-            field_at = {f["position"]: f["field"] for f in fields}
+            field_at = {f["position"]: LINE_FIELDS.index(f["field"]) for f in fields}
             rows, lines = [], []
-            for r, c, v in workbook_cells(bytes(content), sheet):
-                if r <= header_row or c not in field_at:
+            for r, c, v in workbook_cells(bytes(content), sheet, field_at):
+                if r <= header_row:
                     continue
                 if not rows or rows[-1] != r:
                     if len(rows) >= _BATCH_ROWS:
                         yield frame(path, rows, lines)
                         rows, lines = [], []
                     rows.append(r)
-                    lines.append({})
+                    lines.append([None] * len(LINE_FIELDS))
                 lines[-1][field_at[c]] = v
             if rows:
                 yield frame(path, rows, lines)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import zipfile
 
 import pytest
 
+from gridpanel.sources import workbooks
 from gridpanel.sources.workbooks import GENERATION_SHEET, ingest_workbooks, read_cells
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -76,3 +78,14 @@ def test_two_columns_for_one_field_fail(spark, tmp_path):
     layouts = spark.createDataFrame([(2015, 6)], "report_year int, header_row int")
     with pytest.raises(Exception, match="two columns for one field"):
         ingest_workbooks(spark, str(tmp_path / "*.xlsx"), layouts).collect()
+
+
+@pytest.mark.parametrize("prefix, note", [("", ""), ("x:", ""), ("", "<!-- a row ends with </row> -->")])
+def test_sheet_is_parsed_some_rows_at_a_time(monkeypatch, prefix, note):
+    monkeypatch.setattr(workbooks, "_BLOCK_BYTES", 100)
+    p, name = prefix, f"xmlns:{prefix[:-1]}" if prefix else "xmlns"
+    rows = "".join(f'<{p}row r="{r}"><{p}c r="AB{r}"><{p}v>{r}</{p}v></{p}c>{note}</{p}row>' for r in range(1, 51))
+    sheet = f'<{p}worksheet {name}="{MAIN}"><{p}cols/><{p}sheetData>{rows}</{p}sheetData><{p}pageMargins/></{p}worksheet>'
+    parts = [[c.get("r") for c in part.iter(f"{{{MAIN}}}c")] for part in workbooks._sheet_parts(io.BytesIO(sheet.encode()))]
+    assert sum(parts, []) == [f"AB{r}" for r in range(1, 51)]
+    assert note or max(map(len, parts)) <= 5
