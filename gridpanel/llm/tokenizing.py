@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +21,7 @@ from tokenizers import Tokenizer
 
 # Words met since the last change of generations; those of the generation before are kept too.
 MAX_REMEMBERED = 300_000
+WORDS_PER_TEXT = 32
 # White space next to white space, in the widest reading, or the cut mark itself.
 _UNSAFE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}|\x00"
 
@@ -41,12 +43,29 @@ class PieceEncoder:
         self.lowers = self.drops_blanks and "Lowercase()" in str(self.tokenizer.normalizer)
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
+        # Tokens that begin with a blank, by id: each stands at the start of a word.
+        vocabulary = self.tokenizer.get_vocab() if self.keeps_blanks else {}
+        self.starts_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode_texts(self, texts: list[str]) -> Iterator[bytes]:
         encode = getattr(self.tokenizer, "encode_batch_fast", self.tokenizer.encode_batch)
-        return [array("I", e.ids).tobytes()
-                for i in range(0, len(texts), 5000)
-                for e in encode(texts[i:i + 5000], add_special_tokens=False)]
+        for i in range(0, len(texts), 5000):
+            for e in encode(texts[i:i + 5000], add_special_tokens=False):
+                yield array("I", e.ids).tobytes()
+
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece; those with a blank in front are encoded as one text and cut again."""
+        joined = [p for p in pieces if p[:1] == " " and len(p) > 1] if self.keeps_blanks else []
+        groups = [joined[i:i + WORDS_PER_TEXT] for i in range(0, len(joined), WORDS_PER_TEXT)]
+        found = {}
+        for group, ids in zip(groups, self._encode_texts(["".join(g) for g in groups])):
+            cuts = [*(4 * np.flatnonzero(self.starts_word[np.frombuffer(ids, np.uint32)])).tolist(), len(ids)]
+            if len(cuts) == len(group) + 1 and cuts[0] == 0:
+                found.update(zip(group, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
+        alone = [p for p in pieces if p not in found]
+        found.update(zip(alone, self._encode_texts(alone)))
+        return [found[p] for p in pieces]
 
     def _split(self, piece: str) -> tuple[str, str]:
         """(word, closing comma or full stop): two pieces, if a letter or digit ends the word.
@@ -65,21 +84,24 @@ class PieceEncoder:
         return piece, ""
 
     def _of_pieces(self, pieces: list[str]) -> pa.Array:
-        split = [self._split(p) for p in pieces]
-        wanted = {",", ".", *(word for word, _ in split)}
+        split = [self._split(p) for p in pieces] if self.drops_blanks else []
+        words = [word for word, _ in split] or pieces
         if len(self.known) > MAX_REMEMBERED:
             self.known, self.earlier = {}, self.known
         known, earlier = self.known, self.earlier
-        missing = [p for p in wanted if p not in known]
+        missing = [p for p in ({",", ".", *words} if split else pieces) if p not in known]
         known.update((p, earlier[p]) for p in missing if p in earlier)
         new = [p for p in missing if p not in known]
         known.update(zip(new, self._encode(new)))
-        ends = {"": b"", ",": known[","], ".": known["."]}
-        out = pa.array([known[word] + ends[end] for word, end in split], pa.large_binary())
+        ids = [known[word] for word in words]
+        if split:
+            ends = {"": b"", ",": known[","], ".": known["."]}
+            ids = [word + ends[end] for word, (_, end) in zip(ids, split)]
         for p in new:
             if len(p) > 200:
                 del known[p]
-        return out
+        at = np.cumsum([0, *map(len, ids)], dtype=np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(at), pa.py_buffer(b"".join(ids))])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text; NULL counts as empty."""
@@ -92,15 +114,15 @@ class PieceEncoder:
             marked = pc.replace_substring(pc.replace_substring(texts, "\n", "\0\n\0"), " ", "\0 ")
             mark = "\0"
         else:
-            return self._encode(texts.to_pylist())
+            return list(self._encode_texts(texts.to_pylist()))
         if whole.any():
             out = np.empty(len(texts), object)
-            out[whole] = self._encode(texts.filter(pa.array(whole)).to_pylist())
+            out[whole] = list(self._encode_texts(texts.filter(pa.array(whole)).to_pylist()))
             out[~whole] = self.encode(texts.filter(pa.array(~whole)))
             return out.tolist()
         lists = pc.split_pattern(marked, mark)
         pieces = lists.flatten().dictionary_encode()
-        ids = self._of_pieces(pieces.dictionary.to_pylist()).take(pieces.indices)
+        ids = self._of_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()).take(pieces.indices)
         data, at = ids.buffers()[2], np.frombuffer(ids.buffers()[1], np.int64)
         at = at[ids.offset:ids.offset + len(ids) + 1]
         ends = at[np.asarray(lists.offsets) - lists.offsets[0].as_py()].tolist()

@@ -6,6 +6,7 @@ import os
 import random
 import subprocess
 import sys
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,16 @@ def test_memory_of_words_is_bounded_and_keeps_frequent_ones(monkeypatch):
     assert sent.count(" often") == 1
 
 
+def test_new_words_are_encoded_many_to_a_text():
+    encoder, sent = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+    model, text = encoder.tokenizer, "".join(f" w{i}é, <|endoftext|>{i}" for i in range(1000))
+    encode = lambda texts, **options: sent.extend(texts) or model.encode_batch(texts, **options)
+    encoder.tokenizer = SimpleNamespace(encode_batch=encode, encode_batch_fast=encode)
+    ids = np.frombuffer(encoder.encode(pa.array([text]))[0], "<u4")
+    assert ids.tolist() == model.encode(text, add_special_tokens=False).ids
+    assert len(sent) < 100
+
+
 def test_encoding_starts_no_threads():
     code = ("import os, sys, pyarrow as pa; from gridpanel.llm.tokenizing import encoder; e = encoder(sys.argv[1]); "
             "before = len(os.listdir('/proc/self/task')); e.encode(pa.array([' '.join(map(str, range(20000)))])); "
