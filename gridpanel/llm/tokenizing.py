@@ -43,10 +43,11 @@ class PieceEncoder:
         self.lowers = self.drops_blanks and "Lowercase()" in str(self.tokenizer.normalizer)
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
-        # Tokens that begin with a blank, by id: each stands at the start of a word.
-        vocabulary = self.tokenizer.get_vocab() if self.keeps_blanks else {}
-        self.starts_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self.starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        # Tokens at the border of a word, by id: with the blank before it, or the mark of its end.
+        vocabulary = self.tokenizer.get_vocab()
+        self.at_border = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.at_border[[i for token, i in vocabulary.items()
+                        if (token.endswith("</w>") if self.drops_blanks else token.startswith("Ġ"))]] = True
 
     def _encode_texts(self, texts: list[str]) -> Iterator[bytes]:
         encode = getattr(self.tokenizer, "encode_batch_fast", self.tokenizer.encode_batch)
@@ -54,18 +55,26 @@ class PieceEncoder:
             for e in encode(texts[i:i + 5000], add_special_tokens=False):
                 yield array("I", e.ids).tobytes()
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece; those with a blank in front are encoded as one text and cut again."""
-        joined = [p for p in pieces if p[:1] == " " and len(p) > 1] if self.keeps_blanks else []
+    def _joins(self, piece: str) -> bool:
+        """Whether a piece has one border at most, so that its ids can be told from its neighbours'."""
+        if self.drops_blanks:
+            return piece.lower().isalpha() and unicodedata.is_normalized("NFC", piece)
+        return piece[:1] == " " and len(piece) > 1
+
+    def _encode(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of each piece; words are encoded many to a text, which is cut at their borders."""
+        joined = [p for p in pieces if self._joins(p)]
         groups = [joined[i:i + WORDS_PER_TEXT] for i in range(0, len(joined), WORDS_PER_TEXT)]
-        found = {}
-        for group, ids in zip(groups, self._encode_texts(["".join(g) for g in groups])):
-            cuts = [*(4 * np.flatnonzero(self.starts_word[np.frombuffer(ids, np.uint32)])).tolist(), len(ids)]
-            if len(cuts) == len(group) + 1 and cuts[0] == 0:
+        blank, found = " " if self.drops_blanks else "", {}
+        for group, ids in zip(groups, self._encode_texts([blank.join(g) for g in groups])):
+            borders = np.flatnonzero(self.at_border[np.frombuffer(ids, np.uint32)]) + self.drops_blanks
+            cuts = (4 * borders).tolist()
+            cuts = [0, *cuts] if self.drops_blanks else [*cuts, len(ids)]
+            if len(cuts) == len(group) + 1 and cuts[0] == 0 and cuts[-1] == len(ids):
                 found.update(zip(group, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
         alone = [p for p in pieces if p not in found]
         found.update(zip(alone, self._encode_texts(alone)))
-        return [found[p] for p in pieces]
+        return found
 
     def _split(self, piece: str) -> tuple[str, str]:
         """(word, closing comma or full stop): two pieces, if a letter or digit ends the word.
@@ -92,7 +101,7 @@ class PieceEncoder:
         missing = [p for p in ({",", ".", *words} if split else pieces) if p not in known]
         known.update((p, earlier[p]) for p in missing if p in earlier)
         new = [p for p in missing if p not in known]
-        known.update(zip(new, self._encode(new)))
+        known.update(self._encode(new))
         ids = [known[word] for word in words]
         if split:
             ends = {"": b"", ",": known[","], ".": known["."]}

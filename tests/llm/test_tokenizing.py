@@ -45,9 +45,10 @@ def test_memory_of_words_is_bounded_and_keeps_frequent_ones(monkeypatch):
     assert sent.count(" often") == 1
 
 
-def test_new_words_are_encoded_many_to_a_text():
-    encoder, sent = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
-    model, text = encoder.tokenizer, "".join(f" w{i}é, <|endoftext|>{i}" for i in range(1000))
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_are_encoded_many_to_a_text(name):
+    encoder, sent = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name)), []
+    model, text = encoder.tokenizer, "".join(f" é{chr(97 + i // 26)}{chr(97 + i % 26)}q," for i in range(676))
     encode = lambda texts, **options: sent.extend(texts) or model.encode_batch(texts, **options)
     encoder.tokenizer = SimpleNamespace(encode_batch=encode, encode_batch_fast=encode)
     ids = np.frombuffer(encoder.encode(pa.array([text]))[0], "<u4")
